@@ -279,3 +279,240 @@ def readings_outside_fitted_band(spark: SparkSession, data_dir: str) -> DataFram
             .where(high | low)
             .select("deviceId", "timestamp", "temperature", "sensor_type", "fitted_min", "fitted_max",
                     F.when(high, F.lit("high")).otherwise(F.lit("low")).alias("direction")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The same reports stated in DuckDB SQL over the raw tables, each registered as a
+# view under its table name. Tests run both and compare the results.
+
+def _minute(col: str, seconds: int) -> str:
+    m = seconds * 1_000_000
+    return f"timezone('UTC', make_timestamp(epoch_us({col}) - (((epoch_us({col}) % {m}) + {m}) % {m})))"
+
+
+_PARSED_CTE = r"""
+raw AS (
+  SELECT *, decode(data) AS payload FROM sensor_messages
+), obj AS (
+  SELECT *, CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS pj FROM raw
+), parsed AS (
+  SELECT seq_no, shard_id, partition_key, arrival_time, data, payload,
+    CASE WHEN json_type(pj, '$.timestamp') = 'VARCHAR'
+          AND regexp_full_match(json_extract_string(pj, '$.timestamp'),
+                                '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+         THEN timezone('UTC', try_cast(json_extract_string(pj, '$.timestamp') AS TIMESTAMP)) END AS "timestamp",
+    CASE WHEN json_type(pj, '$.deviceId') IN ('BIGINT', 'UBIGINT')
+         THEN try_cast(json_extract(pj, '$.deviceId') AS INTEGER) END AS deviceId,
+    CASE WHEN json_type(pj, '$.temperature') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN try_cast(json_extract(pj, '$.temperature') AS DOUBLE)
+         WHEN json_type(pj, '$.temperature') = 'VARCHAR' AND json_extract_string(pj, '$.temperature') = 'NaN'
+         THEN 'NaN'::DOUBLE END AS temperature,
+    pj IS NULL AS unparseable,
+    pj IS NOT NULL AND json_type(pj, '$.temperature') IS NULL AS no_temperature_key
+  FROM obj
+), bronze AS (
+  SELECT "timestamp", deviceId, temperature FROM parsed WHERE temperature IS NOT NULL
+)"""
+
+_SILVER_CTE = _PARSED_CTE + r""", band AS (
+  SELECT st_id, sensor_type, manufacturer,
+         temp_mu - 2.3263478740408408 * temp_sigma AS min_accept_temp,
+         temp_mu + 2.3263478740408408 * temp_sigma AS max_accept_temp
+  FROM sensor_types
+), sensors AS (
+  SELECT d.device_id AS deviceId, d.l_id, b.sensor_type, b.manufacturer, b.min_accept_temp, b.max_accept_temp
+  FROM devices d JOIN band b ON d.s_st_id = b.st_id
+), silver AS (
+  SELECT s.l_id, r.deviceId, r."timestamp", r.temperature, s.sensor_type, s.manufacturer,
+         s.min_accept_temp, s.max_accept_temp, p.name, p.city, p.latitude, p.longitude,
+         r.temperature > s.max_accept_temp AS temp_high_alert,
+         r.temperature < s.min_accept_temp AS temp_low_alert
+  FROM bronze r JOIN sensors s ON r.deviceId = s.deviceId JOIN plants p ON s.l_id = p.l_id
+)"""
+
+_GOLD_SELECT = f"""
+SELECT {_minute('"timestamp"', 60)} AS "start",
+       {_minute('"timestamp"', 60)} + INTERVAL 60 SECONDS AS "end",
+       deviceId, name, latitude, longitude,
+       avg(temperature) AS mean_temp, count(*)::BIGINT AS event_no,
+       sum(CAST(temp_high_alert OR temp_low_alert AS INTEGER))::BIGINT AS alert_no,
+       sum(CAST(temp_high_alert OR temp_low_alert AS INTEGER))::DOUBLE / count(*) AS alert_share
+FROM silver WHERE "timestamp" IS NOT NULL
+GROUP BY ALL"""
+
+PARSE_SQL = "WITH" + _PARSED_CTE + """
+SELECT seq_no, arrival_time, payload, "timestamp", deviceId, temperature FROM parsed"""
+
+BRONZE_SQL = "WITH" + _PARSED_CTE + "\nSELECT * FROM bronze"
+
+SILVER_SQL = "WITH" + _SILVER_CTE + "\nSELECT * FROM silver"
+
+GOLD_BATCH_SQL = "WITH" + _SILVER_CTE + _GOLD_SELECT
+
+CLOSED_GOLD_SQL = "WITH" + _SILVER_CTE + ", gold AS (" + _GOLD_SELECT + """
+)
+SELECT * FROM gold
+WHERE "end" <= (SELECT max("timestamp") FROM silver) - INTERVAL 60 SECONDS"""
+
+DEDUP_MESSAGES_SQL = """
+SELECT seq_no, shard_id, partition_key, arrival_time, data FROM (
+  SELECT *, row_number() OVER (PARTITION BY partition_key, data ORDER BY seq_no) AS rn FROM sensor_messages
+) WHERE rn = 1"""
+
+GOLD_DEDUP_SQL = GOLD_BATCH_SQL.replace(
+    "SELECT *, decode(data) AS payload FROM sensor_messages",
+    "SELECT *, decode(data) AS payload FROM (" + DEDUP_MESSAGES_SQL + ")")
+
+DEVICE_STATS_SQL = "WITH" + _PARSED_CTE + """
+SELECT deviceId, min(temperature) AS min, max(temperature) AS max, avg(temperature) AS mean
+FROM parsed GROUP BY deviceId ORDER BY deviceId ASC NULLS FIRST"""
+
+SENSOR_TYPE_BAND_SQL = """
+SELECT st_id, sensor_type, manufacturer,
+       temp_mu - 2.3263478740408408 * temp_sigma AS min_accept_temp,
+       temp_mu + 2.3263478740408408 * temp_sigma AS max_accept_temp
+FROM sensor_types"""
+
+SENSORS_DIMENSION_SQL = """
+SELECT d.device_id AS deviceId, d.l_id, t.sensor_type AS Sensor_Type, t.manufacturer AS Manufacturer,
+       t.temp_mu - 2.3263478740408408 * t.temp_sigma AS min_accept_temp,
+       t.temp_mu + 2.3263478740408408 * t.temp_sigma AS max_accept_temp
+FROM devices d JOIN sensor_types t ON d.s_st_id = t.st_id
+ORDER BY deviceId"""
+
+PLANTS_DIMENSION_SQL = "SELECT l_id, name AS Name, city AS City, latitude, longitude FROM plants"
+
+ALERTING_WINDOWS_SQL = "WITH" + _SILVER_CTE + ", gold AS (" + _GOLD_SELECT + """
+)
+SELECT * FROM gold WHERE alert_share >= 0.5 ORDER BY "start", deviceId"""
+
+TOP_ALERTING_DEVICES_SQL = "WITH" + _SILVER_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY alerts DESC, deviceId) AS INTEGER) AS rank, deviceId, alerts, readings
+FROM (SELECT deviceId, count(*) FILTER (WHERE temp_high_alert OR temp_low_alert)::BIGINT AS alerts,
+             count(*)::BIGINT AS readings FROM silver GROUP BY deviceId)
+ORDER BY alerts DESC, deviceId LIMIT 10"""
+
+DEVICE_LATEST_READING_SQL = "WITH" + _SILVER_CTE + """
+SELECT deviceId, "timestamp", temperature, temp_high_alert, temp_low_alert, l_id, name FROM (
+  SELECT *, row_number() OVER (PARTITION BY deviceId ORDER BY "timestamp" DESC, temperature DESC, l_id) AS rn
+  FROM silver WHERE "timestamp" IS NOT NULL
+) WHERE rn = 1"""
+
+HOT_DEVICES_SQL = "WITH" + _SILVER_CTE + """
+SELECT deviceId, sensor_type, max_accept_temp, count(*)::BIGINT AS readings, avg(temperature) AS mean_temp
+FROM silver WHERE NOT isnan(temperature)
+GROUP BY deviceId, sensor_type, max_accept_temp
+HAVING avg(temperature) > max_accept_temp"""
+
+REPORTING_GAPS_SQL = "WITH" + _PARSED_CTE + """, pts AS (
+  SELECT DISTINCT deviceId, "timestamp" FROM bronze WHERE deviceId IS NOT NULL AND "timestamp" IS NOT NULL
+), pairs AS (
+  SELECT deviceId, lag("timestamp") OVER (PARTITION BY deviceId ORDER BY "timestamp") AS gap_start,
+         "timestamp" AS gap_end FROM pts
+)
+SELECT deviceId, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
+FROM pairs WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 > 300"""
+
+ARRIVAL_LAG_SQL = "WITH" + _PARSED_CTE + f"""
+SELECT shard_id, {_minute('arrival_time', 60)} AS minute_start, count(*)::BIGINT AS records,
+       avg((epoch_us(arrival_time) - epoch_us("timestamp")) / 1e6) AS mean_lag,
+       max((epoch_us(arrival_time) - epoch_us("timestamp")) / 1e6) AS max_lag,
+       count(*) FILTER (WHERE (epoch_us(arrival_time) - epoch_us("timestamp")) / 1e6 > 60)::BIGINT AS late_records
+FROM parsed WHERE "timestamp" IS NOT NULL GROUP BY ALL"""
+
+SHARD_THROUGHPUT_SQL = f"""
+SELECT shard_id, {_minute('arrival_time', 60)} AS minute_start, count(*)::BIGINT AS records,
+       sum(octet_length(data))::BIGINT AS payload_bytes, count(DISTINCT partition_key)::BIGINT AS senders
+FROM sensor_messages GROUP BY ALL"""
+
+GOLD_HOURLY_BY_PLANT_SQL = "WITH" + _SILVER_CTE + f"""
+SELECT l_id, name, {_minute('"timestamp"', 3600)} AS hour_start, count(*)::BIGINT AS readings,
+       count(*) FILTER (WHERE temp_high_alert OR temp_low_alert)::BIGINT AS alerts,
+       (count(*) FILTER (WHERE temp_high_alert OR temp_low_alert))::DOUBLE / count(*) AS alert_share,
+       avg(temperature) AS mean_temp
+FROM silver WHERE "timestamp" IS NOT NULL GROUP BY ALL"""
+
+PLANT_ALERT_RATE_PER_MINUTE_SQL = "WITH" + _SILVER_CTE + f"""
+SELECT l_id, name, {_minute('"timestamp"', 60)} AS "start", count(*)::BIGINT AS readings,
+       count(*) FILTER (WHERE temp_high_alert OR temp_low_alert)::BIGINT AS alerts,
+       (count(*) FILTER (WHERE temp_high_alert OR temp_low_alert))::DOUBLE / count(*) AS alert_share,
+       count(DISTINCT deviceId)::BIGINT AS devices, avg(temperature) AS mean_temp
+FROM silver WHERE "timestamp" IS NOT NULL GROUP BY ALL"""
+
+FITTED_SENSOR_BAND_SQL = "WITH" + _SILVER_CTE + """
+SELECT sensor_type, count(*)::BIGINT AS readings, avg(temperature) AS fitted_mu,
+       stddev_samp(temperature) AS fitted_sigma,
+       avg(temperature) - 2.3263478740408408 * stddev_samp(temperature) AS fitted_min,
+       avg(temperature) + 2.3263478740408408 * stddev_samp(temperature) AS fitted_max
+FROM silver WHERE NOT isnan(temperature) GROUP BY sensor_type"""
+
+READINGS_OUTSIDE_FITTED_BAND_SQL = "WITH" + _SILVER_CTE + """, fitted AS (
+  SELECT sensor_type,
+         avg(temperature) - 2.3263478740408408 * stddev_samp(temperature) AS fitted_min,
+         avg(temperature) + 2.3263478740408408 * stddev_samp(temperature) AS fitted_max
+  FROM silver WHERE NOT isnan(temperature) GROUP BY sensor_type
+)
+SELECT s.deviceId, s."timestamp", s.temperature, s.sensor_type, f.fitted_min, f.fitted_max,
+       CASE WHEN isnan(s.temperature) OR s.temperature > f.fitted_max THEN 'high' ELSE 'low' END AS direction
+FROM silver s JOIN fitted f ON s.sensor_type = f.sensor_type
+WHERE isnan(s.temperature) OR s.temperature > f.fitted_max OR s.temperature < f.fitted_min"""
+
+SILENT_DEVICES_SQL = "WITH" + _PARSED_CTE + """
+SELECT device_id, min(l_id) AS l_id, count(*)::BIGINT AS registrations FROM devices
+WHERE device_id NOT IN (SELECT deviceId FROM bronze WHERE deviceId IS NOT NULL)
+GROUP BY device_id"""
+
+PLANT_DEVICE_INVENTORY_SQL = "WITH" + _SILVER_CTE + """
+SELECT p.l_id, p.name,
+       coalesce((SELECT count(DISTINCT d.device_id) FROM devices d WHERE d.l_id = p.l_id), 0)::BIGINT AS registered,
+       coalesce((SELECT count(DISTINCT s.deviceId) FROM silver s WHERE s.l_id = p.l_id), 0)::BIGINT AS reporting,
+       coalesce((SELECT count(*) FROM silver s WHERE s.l_id = p.l_id), 0)::BIGINT AS readings
+FROM plants p"""
+
+QUARANTINE_RATE_PER_MINUTE_SQL = "WITH" + _PARSED_CTE + f"""
+SELECT {_minute('arrival_time', 60)} AS minute_start, count(*)::BIGINT AS records,
+       count(*) FILTER (WHERE temperature IS NULL)::BIGINT AS quarantined,
+       (count(*) FILTER (WHERE temperature IS NULL))::DOUBLE / count(*) AS quarantine_share
+FROM parsed GROUP BY ALL"""
+
+QUARANTINE_BY_SENDER_SQL = "WITH" + _PARSED_CTE + """
+SELECT partition_key, count(*)::BIGINT AS records,
+       count(*) FILTER (WHERE temperature IS NULL)::BIGINT AS quarantined,
+       (count(*) FILTER (WHERE temperature IS NULL))::DOUBLE / count(*) AS quarantine_share
+FROM parsed GROUP BY partition_key"""
+
+QUARANTINE_REASONS_SQL = "WITH" + _PARSED_CTE + """
+SELECT CASE WHEN unparseable THEN 'unparseable' WHEN no_temperature_key THEN 'missing_temperature'
+            ELSE 'bad_temperature' END AS reason,
+       count(*)::BIGINT AS records, count(DISTINCT partition_key)::BIGINT AS senders
+FROM parsed WHERE temperature IS NULL GROUP BY 1"""
+
+UNKNOWN_DEVICE_READINGS_SQL = "WITH" + _PARSED_CTE + """, status AS (
+  SELECT d.device_id, bool_or(p.l_id IS NOT NULL) AS has_plant
+  FROM devices d LEFT JOIN plants p ON d.l_id = p.l_id GROUP BY d.device_id
+), tagged AS (
+  SELECT b.*, CASE WHEN s.device_id IS NULL THEN 'no_device' WHEN NOT s.has_plant THEN 'no_plant' END AS reason
+  FROM bronze b LEFT JOIN status s ON b.deviceId = s.device_id
+)
+SELECT deviceId, reason, count(*)::BIGINT AS readings, min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM tagged WHERE reason IS NOT NULL GROUP BY deviceId, reason"""
+
+DEVICE_ALERT_SUMMARY_SQL = "WITH" + _SILVER_CTE + """
+SELECT deviceId, count(*)::BIGINT AS readings,
+       count(*) FILTER (WHERE temp_high_alert)::BIGINT AS high_alerts,
+       count(*) FILTER (WHERE temp_low_alert)::BIGINT AS low_alerts,
+       (count(*) FILTER (WHERE temp_high_alert OR temp_low_alert))::DOUBLE / count(*) AS alert_share,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM silver GROUP BY deviceId"""
+
+LATE_READINGS_SQL = "WITH" + _PARSED_CTE + f""", readings AS (
+  SELECT seq_no, arrival_time, deviceId, "timestamp", temperature FROM parsed
+  WHERE temperature IS NOT NULL AND "timestamp" IS NOT NULL
+), marked AS (
+  SELECT *, max("timestamp") OVER (ORDER BY arrival_time, seq_no
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP) - INTERVAL 60 SECONDS AS watermark,
+         {_minute('"timestamp"', 60)} AS window_start
+  FROM readings
+)
+SELECT seq_no, arrival_time, deviceId, "timestamp", temperature, window_start, watermark
+FROM marked WHERE window_start + INTERVAL 60 SECONDS <= watermark"""
