@@ -72,9 +72,12 @@ def events_table(events: DataFrame) -> DataFrame:
     return events.select(*EVENT_COLUMNS)
 
 
-def dedup_events(events: DataFrame) -> DataFrame:
+def dedup_events(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Drop repeated events: one row per ``eventID``, the copy from the earliest delivered file.
 
+    ``columns`` limits the output to those event columns, so only they travel
+    through the shuffle (all columns when omitted).
+
     Redelivered files and an event repeated at the start of the next file carry
     the same ``eventID``. Among copies, the one delivered first wins, then the
     smaller file path, line and array position, so the choice is deterministic.
@@ -86,8 +89,9 @@ def dedup_events(events: DataFrame) -> DataFrame:
     own_key = F.concat_ws("\u0001", F.lit("\u0002"), "file_path", F.col("line_no").cast("string"),
                           F.col("record_no").cast("string"))
     key = F.coalesce(F.concat(F.lit("\u0003"), F.col("eventID")), own_key)
+    keep = columns or events.columns
     return (events.groupBy(key.alias("_event_key"))
-            .agg(F.min_by(F.struct(*events.columns), order).alias("_e"))
+            .agg(F.min_by(F.struct(*keep), order).alias("_e"))
             .select("_e.*"))
 
 

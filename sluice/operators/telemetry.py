@@ -23,15 +23,24 @@ def decode_payload(messages: DataFrame) -> DataFrame:
     return messages.withColumn("payload", F.col("data").cast("string"))
 
 
-def parsed_reading(payload: Column) -> Column:
-    """Parse a payload to ``struct<timestamp, deviceId, temperature>``.
+# Explicit parser options. A non-empty option map also keeps Catalyst from splitting
+# one from_json into a separate one-field parse per accessed field.
+JSON_OPTIONS = {"mode": "PERMISSIVE"}
+
+
+def raw_reading(payload: Column) -> Column:
+    """The payload parsed once against the as-read schema (time still text)."""
+    return F.from_json(payload, schemas.PAYLOAD_AS_READ, JSON_OPTIONS)
+
+
+def clean_reading(raw: Column, payload: Column) -> Column:
+    """``struct<timestamp, deviceId, temperature>`` from the as-read struct.
 
     One JSON object with case-sensitive keys. A bad field nulls only itself: the
     time must be ``yyyy-MM-dd HH:mm:ss[.ffffff]`` (read as UTC), the device a JSON
     integer, the temperature a JSON number or the string ``"NaN"``. Text that is
     not one complete object gives null or a struct of nulls. Other keys are ignored.
     """
-    raw = F.from_json(payload, schemas.PAYLOAD_AS_READ)
     temperature = raw["temperature"]
     # The JSON reader also turns the strings "Infinity"/"INF" into infinities; only "NaN" is accepted.
     temperature = F.when(temperature.isin(INFINITY, -INFINITY) & payload.rlike(QUOTED_TEMPERATURE),
@@ -43,8 +52,15 @@ def parsed_reading(payload: Column) -> Column:
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Source columns, plus ``payload`` (text) and ``json`` (the parsed reading)."""
-    return decode_payload(messages).withColumn("json", parsed_reading(F.col("payload")))
+    """Source columns, plus ``payload`` (text) and ``json`` (the parsed reading).
+
+    The parse runs inside a one-element ``explode``: a generator is a barrier
+    that filters on the parsed fields are not pushed below, so each payload is
+    parsed exactly once however many fields and filters use it.
+    """
+    decoded = decode_payload(messages)
+    once = decoded.select("*", F.explode(F.array(raw_reading(F.col("payload")))).alias("_raw"))
+    return once.withColumn("json", clean_reading(F.col("_raw"), F.col("payload"))).drop("_raw")
 
 
 def parsed_view(parsed: DataFrame) -> DataFrame:

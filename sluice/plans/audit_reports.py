@@ -93,7 +93,7 @@ def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, service and action: events, failed events and read-only events."""
-    ev = inputs.audit_dedup_events(spark, data_dir).where(F.col("timestamp").isNotNull())
+    ev = inputs.audit_dedup_events(spark, data_dir, "timestamp", "eventSource", "eventName", "errorCode", "readOnly").where(F.col("timestamp").isNotNull())
     return (ev.groupBy(floor_time(F.col("timestamp"), SECONDS_PER_HOUR).alias("hour_start"), "eventSource", "eventName")
             .agg(F.count(F.lit(1)).alias("events"), count_if(_error()).alias("errors"),
                  count_if(F.col("readOnly")).alias("read_only")))
@@ -101,14 +101,14 @@ def events_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def errors_by_principal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed events per caller and error code."""
-    ev = inputs.audit_dedup_events(spark, data_dir).where(_error())
+    ev = inputs.audit_dedup_events(spark, data_dir, "timestamp", "userIdentity", "errorCode", "eventName").where(_error())
     return (ev.groupBy(_arn().alias("arn"), "errorCode")
             .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("eventName").alias("actions"), *_first_last()))
 
 
 def top_denied_principals(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` callers with the most access-denied events, ranked."""
-    ev = inputs.audit_dedup_events(spark, data_dir).where((F.col("errorCode") == "AccessDenied") & _arn().isNotNull())
+    ev = inputs.audit_dedup_events(spark, data_dir, "userIdentity", "errorCode").where((F.col("errorCode") == "AccessDenied") & _arn().isNotNull())
     per = ev.groupBy(_arn().alias("arn")).agg(F.count(F.lit(1)).alias("denied"))
     order = [F.col("denied").desc(), F.col("arn").asc()]
     best = per.orderBy(*order).limit(n)
@@ -117,7 +117,7 @@ def top_denied_principals(spark: SparkSession, data_dir: str, n: int = 10) -> Da
 
 def writes_without_mfa(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful writes by sessions that did not authenticate with a second factor."""
-    ev = inputs.audit_dedup_events(spark, data_dir)
+    ev = inputs.audit_dedup_events(spark, data_dir, "eventID", "timestamp", "userIdentity", "eventSource", "eventName", "sourceIPAddress", "readOnly", "errorCode")
     cond = ((F.col("readOnly") == F.lit(False)) & F.col("errorCode").isNull()
             & (F.col("userIdentity.sessionContext.attributes.mfaAuthenticated") == "false"))
     return ev.where(cond).select("eventID", "timestamp", _arn().alias("arn"), "eventSource", "eventName",
@@ -126,7 +126,7 @@ def writes_without_mfa(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_ip_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source address: events, callers, accounts, errors, first and last seen."""
-    ev = inputs.audit_dedup_events(spark, data_dir)
+    ev = inputs.audit_dedup_events(spark, data_dir, "timestamp", "sourceIPAddress", "userIdentity", "recipientAccountId", "errorCode")
     return (ev.groupBy("sourceIPAddress")
             .agg(F.count(F.lit(1)).alias("events"), F.countDistinct(_arn()).alias("principals"),
                  F.countDistinct("recipientAccountId").alias("accounts"), count_if(_error()).alias("errors"),
@@ -135,14 +135,14 @@ def source_ip_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_principals_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct callers, and exact events, per account and UTC day."""
-    ev = inputs.audit_dedup_events(spark, data_dir).where(F.col("timestamp").isNotNull())
+    ev = inputs.audit_dedup_events(spark, data_dir, "timestamp", "recipientAccountId", "userIdentity").where(F.col("timestamp").isNotNull())
     return (ev.groupBy("recipientAccountId", utc_day(F.col("timestamp")).alias("day"))
             .agg(F.count(F.lit(1)).alias("events"), F.approx_count_distinct(_arn(), rsd).alias("principals")))
 
 
 def principal_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of each caller: events, first and last seen, distinct addresses, regions, actions."""
-    ev = inputs.audit_dedup_events(spark, data_dir).where(_arn().isNotNull())
+    ev = inputs.audit_dedup_events(spark, data_dir, "timestamp", "userIdentity", "sourceIPAddress", "awsRegion", "eventName").where(_arn().isNotNull())
     return (ev.groupBy(_arn().alias("arn"))
             .agg(F.count(F.lit(1)).alias("events"), *_first_last(),
                  F.countDistinct("sourceIPAddress").alias("addresses"), F.countDistinct("awsRegion").alias("regions"),
@@ -151,7 +151,7 @@ def principal_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def console_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Console sign-ins with their outcome and whether a second factor was used."""
-    ev = inputs.audit_dedup_events(spark, data_dir).where(F.col("eventName") == "ConsoleLogin")
+    ev = inputs.audit_dedup_events(spark, data_dir, "eventID", "timestamp", "eventName", "userIdentity", "sourceIPAddress", "responseElements", "additionalEventData").where(F.col("eventName") == "ConsoleLogin")
     return ev.select("eventID", "timestamp", F.col("userIdentity.userName").alias("user_name"), _arn().alias("arn"),
                      "sourceIPAddress", F.col("responseElements").getItem("ConsoleLogin").alias("outcome"),
                      F.get_json_object("additionalEventData", "$.MFAUsed").alias("mfa_used"))
@@ -160,7 +160,7 @@ def console_logins(spark: SparkSession, data_dir: str) -> DataFrame:
 def access_key_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage per access key: events, callers, addresses, regions, first and last use."""
     key = F.col("userIdentity.accessKeyId")
-    ev = inputs.audit_dedup_events(spark, data_dir).where(key.isNotNull())
+    ev = inputs.audit_dedup_events(spark, data_dir, "timestamp", "userIdentity", "sourceIPAddress", "awsRegion").where(key.isNotNull())
     return (ev.groupBy(key.alias("access_key_id"))
             .agg(F.count(F.lit(1)).alias("events"), F.countDistinct(_arn()).alias("principals"),
                  F.countDistinct("sourceIPAddress").alias("addresses"), F.countDistinct("awsRegion").alias("regions"),
@@ -170,7 +170,7 @@ def access_key_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_account_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events where a caller from one account acted in another."""
     caller = F.col("userIdentity.accountId")
-    ev = inputs.audit_dedup_events(spark, data_dir)
+    ev = inputs.audit_dedup_events(spark, data_dir, "eventID", "timestamp", "userIdentity", "recipientAccountId", "eventSource", "eventName")
     return (ev.where(caller.isNotNull() & F.col("recipientAccountId").isNotNull()
                      & (caller != F.col("recipientAccountId")))
             .select("eventID", "timestamp", caller.alias("caller_account"), "recipientAccountId", _arn().alias("arn"),
@@ -179,7 +179,7 @@ def cross_account_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resource_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per touched resource: distinct events and callers, first and last seen."""
-    touched = _resources(inputs.audit_dedup_events(spark, data_dir)).where(F.col("r.ARN").isNotNull())
+    touched = _resources(inputs.audit_dedup_events(spark, data_dir, "eventID", "timestamp", "eventName", "recipientAccountId", "userIdentity", "resources")).where(F.col("r.ARN").isNotNull())
     return (touched.groupBy(F.col("r.ARN").alias("resource_arn"))
             .agg(F.countDistinct("eventID").alias("events"), F.countDistinct(_arn()).alias("principals"),
                  *_first_last()))
@@ -187,14 +187,14 @@ def resource_access(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def root_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every action taken with the account root identity."""
-    ev = inputs.audit_dedup_events(spark, data_dir).where(F.col("userIdentity.type") == "Root")
+    ev = inputs.audit_dedup_events(spark, data_dir, "eventID", "timestamp", "recipientAccountId", "eventSource", "eventName", "sourceIPAddress", "errorCode", "userIdentity").where(F.col("userIdentity.type") == "Root")
     return ev.select("eventID", "timestamp", "recipientAccountId", "eventSource", "eventName", "sourceIPAddress",
                      "errorCode")
 
 
 def account_region_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account, region and UTC day: events, read-only share and errors."""
-    ev = inputs.audit_dedup_events(spark, data_dir).where(F.col("timestamp").isNotNull())
+    ev = inputs.audit_dedup_events(spark, data_dir, "timestamp", "recipientAccountId", "awsRegion", "readOnly", "errorCode").where(F.col("timestamp").isNotNull())
     return (ev.groupBy("recipientAccountId", "awsRegion", utc_day(F.col("timestamp")).alias("day"))
             .agg(F.count(F.lit(1)).alias("events"), count_if(F.col("readOnly")).alias("_ro"),
                  count_if(_error()).alias("errors"))
@@ -204,7 +204,184 @@ def account_region_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user agent string: events, distinct callers and errors."""
-    ev = inputs.audit_dedup_events(spark, data_dir)
+    ev = inputs.audit_dedup_events(spark, data_dir, "userAgent", "userIdentity", "errorCode")
     return (ev.groupBy("userAgent")
             .agg(F.count(F.lit(1)).alias("events"), F.countDistinct(_arn()).alias("principals"),
                  count_if(_error()).alias("errors")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The same reports stated in DuckDB SQL over the raw tables, each registered as a
+# view under its table name. Lines split as the line reader splits them; a line
+# yields events only when it is one JSON object whose "Records" is an array;
+# string fields keep non-string JSON values as JSON text; readOnly must be a
+# JSON boolean.
+
+def _bucket(col: str, seconds: int) -> str:
+    m = seconds * 1_000_000
+    return f"timezone('UTC', make_timestamp(epoch_us({col}) - (((epoch_us({col}) % {m}) + {m}) % {m})))"
+
+
+def _s(path: str) -> str:
+    return f"json_extract_string(r, '$.{path}')"
+
+
+_EVENTS_CTE = rf"""
+split AS (
+  SELECT file_path, delivered_at, body, regexp_split_to_array(body, '\r\n|\r|\n') AS parts FROM audit_log_files
+), lines AS (
+  SELECT file_path, delivered_at, unnest(parts) AS line, unnest(generate_series(0, len(parts) - 1)) AS line_no
+  FROM split
+), docs AS (
+  SELECT * FROM lines
+  WHERE trim(line) <> '' AND json_valid(line) AND json_type(line) = 'OBJECT'
+    AND json_type(line, '$.Records') = 'ARRAY' AND json_array_length(line, '$.Records') > 0
+), recs AS (
+  SELECT file_path, delivered_at, line_no, unnest(json_extract(line, '$.Records[*]')) AS r,
+         unnest(generate_series(0, CAST(json_array_length(line, '$.Records') AS BIGINT) - 1)) AS record_no
+  FROM docs
+), events AS (
+  SELECT file_path, delivered_at, line_no, record_no, r,
+    CASE WHEN regexp_full_match({_s('eventTime')}, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}Z')
+         THEN timezone('UTC', try_strptime({_s('eventTime')}, '%Y-%m-%dT%H:%M:%SZ')) END AS "timestamp",
+    {_s('eventID')} AS eventID, {_s('eventTime')} AS eventTime, {_s('eventName')} AS eventName,
+    {_s('eventSource')} AS eventSource, {_s('awsRegion')} AS awsRegion, {_s('errorCode')} AS errorCode,
+    CASE WHEN json_type(r, '$.readOnly') = 'BOOLEAN' THEN {_s('readOnly')} = 'true' END AS readOnly,
+    {_s('recipientAccountId')} AS recipientAccountId, {_s('sourceIPAddress')} AS sourceIPAddress,
+    {_s('userAgent')} AS userAgent, {_s('additionalEventData')} AS additionalEventData,
+    {_s('userIdentity.type')} AS identity_type, {_s('userIdentity.principalId')} AS principal_id,
+    {_s('userIdentity.arn')} AS arn, {_s('userIdentity.accountId')} AS account_id,
+    {_s('userIdentity.userName')} AS user_name, {_s('userIdentity.accessKeyId')} AS access_key_id,
+    {_s('userIdentity.invokedBy')} AS invoked_by,
+    {_s('userIdentity.sessionContext.sessionIssuer.userName')} AS issuer_name,
+    {_s('userIdentity.sessionContext.attributes.mfaAuthenticated')} AS mfa_authenticated,
+    {_s('userIdentity.webIdFederationData.federatedProvider')} AS federated_provider
+  FROM recs
+), dedup AS (
+  SELECT * FROM events
+  QUALIFY eventID IS NULL
+       OR row_number() OVER (PARTITION BY eventID ORDER BY delivered_at, file_path, line_no, record_no) = 1
+)"""
+
+EVENT_COUNT_SQL = "WITH" + _EVENTS_CTE + "\nSELECT count(*)::BIGINT AS count FROM events"
+
+IDENTITY_FLAT_SQL = "WITH" + _EVENTS_CTE + """
+SELECT eventID, "timestamp", identity_type, principal_id, arn, account_id, user_name, access_key_id,
+       invoked_by, issuer_name, mfa_authenticated, federated_provider
+FROM events"""
+
+RESOURCES_SQL = "WITH" + _EVENTS_CTE + """, touched AS (
+  SELECT eventID, "timestamp", eventName, recipientAccountId, arn AS caller,
+         unnest(json_extract(r, '$.resources[*]')) AS x
+  FROM events WHERE json_type(r, '$.resources') = 'ARRAY'
+)
+SELECT eventID, "timestamp", eventName, recipientAccountId,
+       json_extract_string(x, '$.ARN') AS resource_arn, json_extract_string(x, '$.accountId') AS resource_account,
+       json_extract_string(x, '$.type') AS resource_type
+FROM touched"""
+
+REQUEST_PARAMETERS_SQL = "WITH" + _EVENTS_CTE + """, params AS (
+  SELECT eventID, eventSource, eventName, r, unnest(json_keys(r, '$.requestParameters')) AS param_key
+  FROM events WHERE json_type(r, '$.requestParameters') = 'OBJECT'
+)
+SELECT eventID, eventSource, eventName, param_key,
+       json_extract_string(json_extract(r, '$.requestParameters'), '$."' || replace(param_key, '"', '\\"') || '"')
+         AS param_value
+FROM params"""
+
+BAD_EVENT_TIME_SQL = "WITH" + _EVENTS_CTE + """
+SELECT file_path, eventID, eventTime, eventName FROM events WHERE "timestamp" IS NULL"""
+
+EMPTY_FILES_SQL = "WITH" + _EVENTS_CTE + """, per_line AS (
+  SELECT file_path, line,
+         CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' AND json_type(line, '$.Records') = 'ARRAY'
+              THEN json_array_length(line, '$.Records') ELSE 0 END AS n
+  FROM lines WHERE trim(line) <> ''
+), per_file AS (
+  SELECT file_path, count(*) AS nonblank, coalesce(sum(n), 0) AS yielded, min(line) AS only_line
+  FROM per_line GROUP BY file_path
+)
+SELECT f.file_path, f.delivered_at, octet_length(encode(f.body))::BIGINT AS bytes,
+  CASE WHEN p.nonblank = 1 AND json_valid(p.only_line) AND json_type(p.only_line) = 'OBJECT' THEN
+         CASE WHEN NOT list_contains(json_keys(p.only_line), 'Records') THEN 'no_records_key'
+              WHEN json_type(p.only_line, '$.Records') = 'NULL'
+                OR (json_type(p.only_line, '$.Records') = 'ARRAY' AND json_array_length(p.only_line, '$.Records') = 0)
+              THEN 'empty_records'
+              ELSE 'unreadable' END
+       ELSE 'unreadable' END AS reason
+FROM audit_log_files f LEFT JOIN per_file p ON f.file_path = p.file_path
+WHERE coalesce(p.yielded, 0) = 0"""
+
+EVENTS_PER_HOUR_SQL = "WITH" + _EVENTS_CTE + f"""
+SELECT {_bucket('"timestamp"', 3600)} AS hour_start, eventSource, eventName, count(*)::BIGINT AS events,
+       count(errorCode)::BIGINT AS errors, count(*) FILTER (WHERE readOnly)::BIGINT AS read_only
+FROM dedup WHERE "timestamp" IS NOT NULL GROUP BY ALL"""
+
+ERRORS_BY_PRINCIPAL_SQL = "WITH" + _EVENTS_CTE + """
+SELECT arn, errorCode, count(*)::BIGINT AS events, count(DISTINCT eventName)::BIGINT AS actions,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM dedup WHERE errorCode IS NOT NULL GROUP BY arn, errorCode"""
+
+TOP_DENIED_PRINCIPALS_SQL = "WITH" + _EVENTS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY denied DESC, arn) AS INTEGER) AS rank, arn, denied FROM (
+  SELECT arn, count(*)::BIGINT AS denied FROM dedup
+  WHERE errorCode = 'AccessDenied' AND arn IS NOT NULL GROUP BY arn
+) ORDER BY denied DESC, arn LIMIT 10"""
+
+WRITES_WITHOUT_MFA_SQL = "WITH" + _EVENTS_CTE + """
+SELECT eventID, "timestamp", arn, eventSource, eventName, sourceIPAddress FROM dedup
+WHERE readOnly = false AND errorCode IS NULL AND mfa_authenticated = 'false'"""
+
+SOURCE_IP_ACTIVITY_SQL = "WITH" + _EVENTS_CTE + """
+SELECT sourceIPAddress, count(*)::BIGINT AS events, count(DISTINCT arn)::BIGINT AS principals,
+       count(DISTINCT recipientAccountId)::BIGINT AS accounts, count(errorCode)::BIGINT AS errors,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM dedup GROUP BY sourceIPAddress"""
+
+PRINCIPAL_ACTIVITY_SQL = "WITH" + _EVENTS_CTE + """
+SELECT arn, count(*)::BIGINT AS events, min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+       count(DISTINCT sourceIPAddress)::BIGINT AS addresses, count(DISTINCT awsRegion)::BIGINT AS regions,
+       count(DISTINCT eventName)::BIGINT AS actions
+FROM dedup WHERE arn IS NOT NULL GROUP BY arn"""
+
+CONSOLE_LOGINS_SQL = "WITH" + _EVENTS_CTE + """
+SELECT eventID, "timestamp", user_name, arn, sourceIPAddress,
+       CASE WHEN json_type(r, '$.responseElements') = 'OBJECT'
+            THEN json_extract_string(r, '$.responseElements.ConsoleLogin') END AS outcome,
+       CASE WHEN json_valid(additionalEventData) THEN json_extract_string(additionalEventData, '$.MFAUsed') END
+         AS mfa_used
+FROM dedup WHERE eventName = 'ConsoleLogin'"""
+
+ACCESS_KEY_USAGE_SQL = "WITH" + _EVENTS_CTE + """
+SELECT access_key_id, count(*)::BIGINT AS events, count(DISTINCT arn)::BIGINT AS principals,
+       count(DISTINCT sourceIPAddress)::BIGINT AS addresses, count(DISTINCT awsRegion)::BIGINT AS regions,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM dedup WHERE access_key_id IS NOT NULL GROUP BY access_key_id"""
+
+CROSS_ACCOUNT_CALLS_SQL = "WITH" + _EVENTS_CTE + """
+SELECT eventID, "timestamp", account_id AS caller_account, recipientAccountId, arn, eventSource, eventName
+FROM dedup WHERE account_id IS NOT NULL AND recipientAccountId IS NOT NULL AND account_id <> recipientAccountId"""
+
+RESOURCE_ACCESS_SQL = "WITH" + _EVENTS_CTE + """, touched AS (
+  SELECT eventID, "timestamp", arn, json_extract_string(unnest(json_extract(r, '$.resources[*]')), '$.ARN') AS resource_arn
+  FROM dedup WHERE json_type(r, '$.resources') = 'ARRAY'
+)
+SELECT resource_arn, count(DISTINCT eventID)::BIGINT AS events, count(DISTINCT arn)::BIGINT AS principals,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM touched WHERE resource_arn IS NOT NULL GROUP BY resource_arn"""
+
+ROOT_ACTIVITY_SQL = "WITH" + _EVENTS_CTE + """
+SELECT eventID, "timestamp", recipientAccountId, eventSource, eventName, sourceIPAddress, errorCode
+FROM dedup WHERE identity_type = 'Root'"""
+
+ACCOUNT_REGION_DAILY_SQL = "WITH" + _EVENTS_CTE + """
+SELECT recipientAccountId, awsRegion, CAST(make_timestamp(epoch_us("timestamp")) AS DATE) AS day,
+       count(*)::BIGINT AS events,
+       (count(*) FILTER (WHERE readOnly))::DOUBLE / count(*) AS read_only_share,
+       count(errorCode)::BIGINT AS errors
+FROM dedup WHERE "timestamp" IS NOT NULL GROUP BY ALL"""
+
+USER_AGENTS_SQL = "WITH" + _EVENTS_CTE + """
+SELECT userAgent, count(*)::BIGINT AS events, count(DISTINCT arn)::BIGINT AS principals,
+       count(errorCode)::BIGINT AS errors
+FROM dedup GROUP BY userAgent"""

@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from sluice import schemas
 from sluice.operators import audit, telemetry
 from sluice.operators.joins import broadcast_if_small
-from sluice.sources.tables import read_table, table_path
+from sluice.sources.tables import read_table, spread_small_scan, table_path
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, "sensor_messages"), schemas.SENSOR_MESSAGES)
+    """Raw telemetry records; parsing them is the costliest step, so the scan is spread."""
+    return spread_small_scan(read_table(spark, table_path(data_dir, "sensor_messages"), schemas.SENSOR_MESSAGES))
 
 
 def audit_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, "audit_log_files"), schemas.AUDIT_LOG_FILES)
+    """Delivered audit files; parsing them is the costliest step, so the scan is spread."""
+    return spread_small_scan(read_table(spark, table_path(data_dir, "audit_log_files"), schemas.AUDIT_LOG_FILES))
 
 
 def devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +75,6 @@ def audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.events_from_files(audit_files(spark, data_dir))
 
 
-def audit_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingested audit events with repeated copies of one event removed."""
-    return audit.dedup_events(audit_events(spark, data_dir))
+def audit_dedup_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Ingested audit events with repeated copies of one event removed (only ``columns``, if given)."""
+    return audit.dedup_events(audit_events(spark, data_dir), list(columns) or None)

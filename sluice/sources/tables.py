@@ -24,6 +24,19 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a batch scan over the cluster's default parallelism when the
+    files arrive in fewer splits than that (a few large row groups), so that a
+    costly per-row step such as JSON parsing is not left to a handful of tasks.
+    A scan that already has enough splits is returned unchanged, with no shuffle.
+    """
+    spark = df.sparkSession
+    wanted = spark.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
