@@ -1,10 +1,12 @@
-"""Z-order (Morton) key over several columns, as one built-in expression.
-
-Each column is mapped to a ``bits``-wide bucket number over its observed range,
-then the bucket bits are interleaved so that rows close in every column get
-close keys. Sorting and range-partitioning on the key clusters a table on all
-the columns at once, which lets Parquet min/max statistics skip files for a
-filter on any of them.
+"""Z-order (Morton) key over several columns.
+
+Each column is mapped to a ``bits``-wide bucket number, then the bucket bits
+are interleaved so that rows close in every column get close keys. Sorting and
+range-partitioning on the key clusters a table on all the columns at once,
+which lets Parquet min/max statistics skip files for a filter on any of them.
+Buckets are equal-frequency (cut at approximate quantiles), so a few outlying
+values, such as readings from a clock that was reset, do not squash the bulk of
+a column into one bucket.
 """
 
 from __future__ import annotations
@@ -18,14 +20,10 @@ def as_long(c: Column, kind: str) -> Column:
     return F.unix_micros(c) if kind == "timestamp" else c.cast("long")
 
 
-def bucket(value: Column, low, high, bits: int) -> Column:
-    """Bucket ``value`` into 0 .. 2**bits - 1 linearly over [low, high]; null goes to bucket 0."""
-    top = (1 << bits) - 1
-    if low is None or high is None or high <= low:
-        return F.lit(0).cast("long")
-    span = float(high - low)
-    scaled = F.floor((value.cast("double") - F.lit(float(low))) / F.lit(span) * F.lit(float(top)))
-    return F.coalesce(F.least(F.greatest(scaled.cast("long"), F.lit(0)), F.lit(top)), F.lit(0).cast("long"))
+def quantile_splits(cuts: list[float] | None) -> list[float]:
+    """Bucket edges for a bucketizer: the distinct cut points between -inf and +inf."""
+    inner = sorted({float(c) for c in (cuts or []) if c is not None})
+    return [float("-inf")] + inner + [float("inf")]
 
 
 def interleave(buckets: list[Column], bits: int) -> Column:

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.functions.zorder import as_long, bucket, interleave
+from pyspark.ml.feature import Bucketizer
+
+from sluice.functions.zorder import as_long, interleave, quantile_splits
 
 ZORDER_KEY = "_zorder_key"
 
@@ -26,28 +28,39 @@ def clustered(df: DataFrame, by: list[str], files: int) -> DataFrame:
     return df.repartitionByRange(files, *by).sortWithinPartitions(*by)
 
 
-def zorder_key_column(df: DataFrame, by: list[str], bits: int | None = None):
-    """A Morton key over ``by``: each column bucketed over its observed min..max.
+def zorder_key(df: DataFrame, by: list[str], bits: int | None = None, accuracy: int = 10000) -> DataFrame:
+    """``df`` with a Morton key column over ``by``, built from equal-frequency buckets.
 
-    The min and max come from one small aggregate (a single row), so the bucket
-    edges are plain literals in the key expression.
+    One aggregate computes ``2**bits - 1`` approximate quantile cut points per
+    column (a bounded, small result); a JVM-side bucketizer then assigns each
+    value its bucket by binary search. A column with fewer distinct values than
+    buckets has its bucket numbers stretched over the whole ``bits`` range, so its
+    high bits still carry its order. Nulls go to bucket 0.
     """
-    bits = bits or max(1, 63 // len(by))
+    bits = bits or min(10, 63 // len(by))
+    n = 1 << bits
     kinds = {f.name: ("timestamp" if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)) else "number")
              for f in df.schema.fields}
-    longs = {c: as_long(F.col(c), kinds[c]) for c in by}
-    aggs = []
+    values = {c: f"_zv_{i}" for i, c in enumerate(by)}
+    staged = df.withColumns({values[c]: F.coalesce(as_long(F.col(c), kinds[c]).cast("double"),
+                                                   F.lit(float("-inf"))) for c in by})
+    probs = [i / n for i in range(1, n)]
+    cuts = staged.agg(*[F.percentile_approx(F.col(values[c]), probs, accuracy).alias(values[c]) for c in by]).first()
+    buckets = []
     for c in by:
-        aggs += [F.min(longs[c]).alias(f"lo_{c}"), F.max(longs[c]).alias(f"hi_{c}")]
-    edges = df.agg(*aggs).first()
-    buckets = [bucket(longs[c], edges[f"lo_{c}"], edges[f"hi_{c}"], bits) for c in by]
-    return interleave(buckets, bits)
+        out = f"{values[c]}_b"
+        splits = quantile_splits(cuts[values[c]])
+        staged = Bucketizer(splits=splits, inputCol=values[c], outputCol=out,
+                            handleInvalid="keep").transform(staged)
+        used = len(splits) - 1
+        buckets.append(F.floor(F.col(out) * F.lit(float(n) / used)).cast("long"))
+    keyed = staged.withColumn(ZORDER_KEY, interleave(buckets, bits))
+    return keyed.drop(*values.values(), *[f"{v}_b" for v in values.values()])
 
 
 def zordered(df: DataFrame, by: list[str], files: int, bits: int | None = None) -> DataFrame:
     """``df`` clustered on several columns at once by a Z-order key; the key is dropped."""
-    keyed = df.withColumn(ZORDER_KEY, zorder_key_column(df, by, bits))
-    return clustered(keyed, [ZORDER_KEY], files).drop(ZORDER_KEY)
+    return clustered(zorder_key(df, by, bits), [ZORDER_KEY], files).drop(ZORDER_KEY)
 
 
 def write_copy(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -57,6 +57,10 @@ def _canon_value(v):
         return float(f"{v:.9g}")
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
+    if isinstance(v, dict):
+        return tuple(sorted(((k, _canon_value(x)) for k, x in v.items()), key=repr))
+    if isinstance(v, (list, tuple)):
+        return tuple(_canon_value(x) for x in v)
     return v
 
 
@@ -74,6 +78,11 @@ def spark_rows(df: DataFrame) -> list[tuple]:
     return [tuple(_canon_value(v) for v in r) for r in df.select(*cols).collect()]
 
 
+def same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether two DataFrames hold the same multiset of rows."""
+    return Counter(spark_rows(left)) == Counter(spark_rows(right))
+
+
 def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], list[tuple]]:
     rel = con.sql(sql)
     names, types = rel.columns, [str(t) for t in rel.types]
