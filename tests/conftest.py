@@ -52,9 +52,7 @@ def _canon_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        if math.isinf(v):
-            return v
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
     if isinstance(v, dict):
@@ -101,13 +99,44 @@ def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], list
     return names, [tuple(_canon_value(v) for v in r) for r in rows]
 
 
+def _shape(row: tuple) -> tuple:
+    return tuple("<float>" if isinstance(v, float) else v for v in row)
+
+
+def _floats(row: tuple) -> tuple:
+    return tuple(v for v in row if isinstance(v, float))
+
+
+def _close(a: tuple, b: tuple, rel: float = 1e-9) -> bool:
+    return all(math.isclose(x, y, rel_tol=rel, abs_tol=1e-12) for x, y in zip(a, b))
+
+
+def rows_match(got: list[tuple], expected: list[tuple]) -> tuple[list, list]:
+    """Rows of ``expected`` with no partner in ``got`` and vice versa; exact on every field
+    except doubles, which match within a relative tolerance (summation order differs)."""
+    pending: dict[tuple, list[tuple]] = {}
+    for row in got:
+        pending.setdefault(_shape(row), []).append(_floats(row))
+    missing = []
+    for row in expected:
+        candidates = pending.get(_shape(row), [])
+        target = _floats(row)
+        hit = next((i for i, c in enumerate(candidates) if _close(c, target)), None)
+        if hit is None:
+            missing.append(row)
+        else:
+            candidates.pop(hit)
+    extra = [k for k, rest in pending.items() for _ in rest]
+    return missing, extra
+
+
 def assert_same_rows(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, ordered: bool = False) -> None:
     names, expected = duck_rows(con, sql)
     assert [n.lower() for n in df.columns] == [n.lower() for n in names], (df.columns, names)
     got = spark_rows(df)
     if ordered:
-        assert got == expected
+        assert len(got) == len(expected)
+        assert all(_shape(a) == _shape(b) and _close(_floats(a), _floats(b)) for a, b in zip(got, expected))
         return
-    missing = Counter(expected) - Counter(got)
-    extra = Counter(got) - Counter(expected)
-    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+    missing, extra = rows_match(got, expected)
+    assert not missing and not extra, f"missing {missing[:5]} extra {extra[:5]}"
