@@ -17,3 +17,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     small = df.limit(max_rows + 1).count() <= max_rows
     return (F.broadcast(df), True) if small else (df, False)
+
+
+def row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of stored tables. A Parquet count reads only row-group metadata."""
+    return {name: df.count() for name, df in frames.items()}

@@ -8,10 +8,11 @@ reach the Parquet readers.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice import schemas
 from sluice.operators import audit, telemetry
-from sluice.operators.joins import broadcast_if_small
+from sluice.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, row_counts
 from sluice.sources.tables import read_table, spread_small_scan, table_path
 
 
@@ -53,10 +54,26 @@ def sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.build_sensors(devices(spark, data_dir), bands)
 
 
-def dimensions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Sensor and plant dimensions, each marked for broadcast once its size is checked."""
-    sensor_dim, _ = broadcast_if_small(sensors(spark, data_dir))
-    locs, _ = broadcast_if_small(telemetry.locations(plants(spark, data_dir)))
+def dimensions(spark: SparkSession, data_dir: str,
+               max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Sensor and plant dimensions, each marked for broadcast once its size is checked.
+
+    The raw registry, sensor types and plants are counted (from Parquet
+    metadata). Sensor types are unique on their id, so the sensor dimension has
+    at most as many rows as the registry; a dimension over ``max_rows`` stays a
+    shuffled join side.
+    """
+    registry, types, plant_rows = devices(spark, data_dir), sensor_types(spark, data_dir), plants(spark, data_dir)
+    n = row_counts({"devices": registry, "types": types, "plants": plant_rows})
+    bands = telemetry.sensor_type_band(types)
+    if n["types"] <= max_rows:
+        bands = F.broadcast(bands)
+    sensor_dim = telemetry.build_sensors(registry, bands)
+    if n["devices"] <= max_rows:
+        sensor_dim = F.broadcast(sensor_dim)
+    locs = telemetry.locations(plant_rows)
+    if n["plants"] <= max_rows:
+        locs = F.broadcast(locs)
     return sensor_dim, locs
 
 

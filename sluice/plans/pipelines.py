@@ -27,7 +27,7 @@ DEFAULT_COPY_FILES = 4
 
 def _records_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     return stream_table(spark, table_path(data_dir, "sensor_messages"), schemas.SENSOR_MESSAGES,
-                        max_files_per_trigger=files_per_batch)
+                        max_files_per_trigger=files_per_batch, spread=True)
 
 
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -151,7 +151,7 @@ def gold_zorder(spark: SparkSession, data_dir: str, files: int = DEFAULT_COPY_FI
 def run_audit_ingest(spark: SparkSession, data_dir: str) -> str:
     """Stream every delivered audit file into the event table; publish it as ``logdata``."""
     root = new_run_dir(spark, "audit")
-    files = stream_table(spark, table_path(data_dir, "audit_log_files"), schemas.AUDIT_LOG_FILES)
+    files = stream_table(spark, table_path(data_dir, "audit_log_files"), schemas.AUDIT_LOG_FILES, spread=True)
     table = f"{root}/logdata"
     await_all([audit_streams.start_ingest(audit.events_from_files(files), table, f"{root}/_checkpoints/ingest")])
     register_table(spark, f"{database_for(spark, data_dir)}.logdata", table, schema=schemas.AUDIT_EVENTS)

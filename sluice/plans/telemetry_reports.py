@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sluice.functions.columns import (SECONDS_PER_HOUR, SECONDS_PER_MINUTE, count_if, floor_time, ratio,
                                       seconds_between, utf8_length)
 from sluice.operators import telemetry, timeseries
-from sluice.operators.joins import broadcast_if_small
+from sluice.operators.joins import DEFAULT_BROADCAST_ROWS
 from sluice.plans import inputs
 
 Z99 = telemetry.band_z(0.99)
@@ -128,7 +128,8 @@ def unknown_device_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     status = (inputs.devices(spark, data_dir).join(plant_ids, "l_id", "left")
               .groupBy(F.col("device_id").alias("_device"))
               .agg(F.max(F.coalesce(F.col("_plant"), F.lit(False))).alias("_has_plant")))
-    status, _ = broadcast_if_small(status)
+    if inputs.devices(spark, data_dir).count() <= DEFAULT_BROADCAST_ROWS:  # one status row per registered device
+        status = F.broadcast(status)
     readings = inputs.bronze(spark, data_dir)
     joined = readings.join(status, readings["deviceId"].cast("long") == status["_device"], "left")
     reason = (F.when(F.col("_device").isNull(), F.lit("no_device"))
@@ -271,7 +272,9 @@ def fitted_sensor_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_outside_fitted_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver readings outside the band fitted from the data, with the bounds used."""
     rows = inputs.silver(spark, data_dir)
-    bands, _ = broadcast_if_small(fitted_band_from(rows).select("sensor_type", "fitted_min", "fitted_max"))
+    bands = fitted_band_from(rows).select("sensor_type", "fitted_min", "fitted_max")
+    if inputs.sensor_types(spark, data_dir).count() <= DEFAULT_BROADCAST_ROWS:  # one band per sensor type
+        bands = F.broadcast(bands)
     t = F.col("temperature")
     high = F.isnan(t) | (t > F.col("fitted_max"))
     low = t < F.col("fitted_min")

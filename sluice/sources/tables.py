@@ -37,21 +37,50 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     return df.repartition(wanted)
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def _has_fewer_files(spark: SparkSession, path: str, wanted: int) -> bool:
+    """Whether ``path`` is one file or a folder holding fewer than ``wanted`` data files now."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return True
+    if fs.getFileStatus(hpath).isFile():
+        return True
+    count = 0
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isFile() and not name.startswith(("_", ".")):
+            count += 1
+            if count >= wanted:
+                return False
+    return True
+
+
 def stream_table(spark: SparkSession, path: str, schema: T.StructType, *,
                  max_files_per_trigger: int | None = None, fmt: str = "parquet",
-                 options: dict[str, str] | None = None) -> DataFrame:
+                 options: dict[str, str] | None = None, spread: bool = False) -> DataFrame:
     """Tail a stored table as a stream: the rows present now, then each file added later.
 
     A file stream watches a folder. A table that is a single file is streamed by
-    watching its folder with a filter on the file's name.
+    watching its folder with a filter on the file's name. With ``spread``, a
+    source that holds fewer files than the cluster's default parallelism is
+    round-robined over that many tasks, so a costly per-row step that follows is
+    not left to one task; a source with many files is read as it is.
     """
+    if spread:
+        wanted = spark.sparkContext.defaultParallelism
+        if _has_fewer_files(spark, path, wanted):
+            return stream_table(spark, path, schema, max_files_per_trigger=max_files_per_trigger, fmt=fmt,
+                                options=options).repartition(wanted)
     reader = spark.readStream.format(fmt).schema(schema)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
