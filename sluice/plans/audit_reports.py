@@ -33,6 +33,14 @@ def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.events_table(inputs.audit_events(spark, data_dir))
 
 
+def preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """A first look at the ingested table: ``n`` events, earliest first (by time, then id).
+
+    The limit runs as a top-k per partition and a merge, not a full sort.
+    """
+    return ingest(spark, data_dir).orderBy(F.col("timestamp").asc_nulls_last(), "eventID").limit(n)
+
+
 def event_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of ingested events, repeated ones included."""
     return inputs.audit_events(spark, data_dir).agg(F.count(F.lit(1)).alias("count"))

@@ -163,6 +163,17 @@ def audit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, run_audit_ingest(spark, data_dir), schemas.AUDIT_EVENTS)
 
 
+def audit_clustered(spark: SparkSession, data_dir: str, files: int = DEFAULT_COPY_FILES) -> DataFrame:
+    """A copy of the ingested event table in at most ``files`` files clustered by event time,
+    published as ``logdata_clustered``; the live table and its checkpoint are only read."""
+    table = run_audit_ingest(spark, data_dir)
+    copy_path = new_run_dir(spark, "logdata-clustered")
+    live = _read(spark, table, schemas.AUDIT_EVENTS)
+    layout.write_copy(layout.clustered(live, ["timestamp"], files), copy_path)
+    publish_copy(spark, f"{database_for(spark, data_dir)}.logdata_clustered", copy_path)
+    return _read(spark, copy_path, schemas.AUDIT_EVENTS)
+
+
 def table_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data files of the ingested audit table, with size and row count."""
     return layout.file_inventory(_read(spark, run_audit_ingest(spark, data_dir), schemas.AUDIT_EVENTS))

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice import schemas
 from sluice.functions.columns import conform, count_if
 from sluice.operators import audit
+from sluice.sources.audit_files import stream_audit_json
 from sluice.streaming.sinks import append_stream
 
 RATE_SCHEMA = schemas._struct(("start", schemas.TS), ("end", schemas.TS), ("eventSource", schemas.S),
@@ -23,16 +24,8 @@ RATE_SCHEMA = schemas._struct(("start", schemas.TS), ("end", schemas.TS), ("even
 
 def json_file_stream(spark: SparkSession, glob: str, multi_line: bool = False,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Audit JSON files (plain or gzipped) under a glob such as ``logs/*/audit/*/*/*/*``.
-
-    Lines are read with the declared envelope schema, so no inference pass runs
-    and the stream is valid before the first file arrives. ``multi_line`` reads
-    each file as one document, which also accepts pretty-printed files.
-    """
-    reader = spark.readStream.schema(schemas.AUDIT_ENVELOPE).option("multiLine", str(multi_line).lower())
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.json(glob)
+    """Audit JSON files (plain or gzipped) under a glob, as a stream of envelopes."""
+    return stream_audit_json(spark, glob, multi_line, max_files_per_trigger)
 
 
 def events_from_json_files(envelopes: DataFrame) -> DataFrame:

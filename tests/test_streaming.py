@@ -166,3 +166,20 @@ def test_dimensions_saved_once(spark, data_root):
 
 def test_source_table_path_helper():
     assert table_path("/data/", "plants") == "/data/plants.parquet"
+
+
+def test_audit_json_batch_reader_and_clustered_copy(spark, data_root):
+    from sluice.sources.audit_files import read_audit_json
+    root = tempfile.mkdtemp(prefix="run-")
+    os.makedirs(f"{root}/in")
+    # An audit document made up for the test.
+    with gzip.open(f"{root}/in/a.json.gz", "wt") as fh:
+        fh.write('{"Records":[{"eventID":"x","eventTime":"2024-03-04T10:00:00Z"}]}\n')
+    envelopes = read_audit_json(spark, f"{root}/in/*.json.gz")
+    assert envelopes.first()["file_path"].endswith("a.json.gz")
+    assert [r["eventID"] for r in audit_streams.events_from_json_files(envelopes).collect()] == ["x"]
+    path = f"{data_root}/sf0.001"
+    copy = pipelines.audit_clustered(spark, path, files=2)
+    assert same_rows(copy, audit_reports.ingest(spark, path))
+    assert copy.inputFiles() and len(copy.inputFiles()) <= 2
+    assert audit_reports.preview(spark, path).count() == 20
