@@ -2,88 +2,64 @@
 
 Reports that describe the ingested table as stored (counts, unnesting,
 validation) read every ingested row. Activity profiles read the de-duplicated
-events, so a redelivered file or an event repeated across files counts once.
+events, so a redelivered file or an event repeated across files counts once;
+only the columns a profile reads travel through the de-duplication shuffle.
+The report logic lives in :mod:`sluice.operators.audit_activity`, so the same
+reports run over a stored event table as well.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.columns import SECONDS_PER_HOUR, count_if, floor_time, ratio, utc_day, utf8_length
+from sluice.functions.columns import utf8_length
 from sluice.operators import audit
+from sluice.operators import audit_activity as activity
 from sluice.plans import inputs
 
 
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.audit_events(spark, data_dir)
 
-def _error():
-    return F.col("errorCode").isNotNull()
 
-
-def _arn():
-    return F.col("userIdentity.arn")
-
-
-def _first_last() -> list:
-    return [F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts")]
+def _unique(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
+    return inputs.audit_dedup_events(spark, data_dir, *activity.NEEDS[report])
 
 
 def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingested event table: parsed event time, then the 23 record fields."""
-    return audit.events_table(inputs.audit_events(spark, data_dir))
+    return audit.events_table(_events(spark, data_dir))
 
 
 def preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """A first look at the ingested table: ``n`` events, earliest first (by time, then id).
-
-    The limit runs as a top-k per partition and a merge, not a full sort.
-    """
-    return ingest(spark, data_dir).orderBy(F.col("timestamp").asc_nulls_last(), "eventID").limit(n)
+    """A first look at the ingested table: ``n`` events, earliest first (by time, then id)."""
+    return activity.preview(ingest(spark, data_dir), n)
 
 
 def event_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of ingested events, repeated ones included."""
-    return inputs.audit_events(spark, data_dir).agg(F.count(F.lit(1)).alias("count"))
+    return activity.event_count(_events(spark, data_dir))
 
 
 def identity_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested caller identity of each event as plain columns."""
-    u = "userIdentity"
-    return inputs.audit_events(spark, data_dir).select(
-        "eventID", "timestamp",
-        F.col(f"{u}.type").alias("identity_type"), F.col(f"{u}.principalId").alias("principal_id"),
-        F.col(f"{u}.arn").alias("arn"), F.col(f"{u}.accountId").alias("account_id"),
-        F.col(f"{u}.userName").alias("user_name"), F.col(f"{u}.accessKeyId").alias("access_key_id"),
-        F.col(f"{u}.invokedBy").alias("invoked_by"),
-        F.col(f"{u}.sessionContext.sessionIssuer.userName").alias("issuer_name"),
-        F.col(f"{u}.sessionContext.attributes.mfaAuthenticated").alias("mfa_authenticated"),
-        F.col(f"{u}.webIdFederationData.federatedProvider").alias("federated_provider"))
-
-
-def _resources(events: DataFrame) -> DataFrame:
-    return events.select("eventID", "timestamp", "eventName", "recipientAccountId", "userIdentity",
-                         F.explode("resources").alias("r"))
+    return activity.identity_flat(_events(spark, data_dir))
 
 
 def resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per resource touched by each event."""
-    return _resources(inputs.audit_events(spark, data_dir)).select(
-        "eventID", "timestamp", "eventName", "recipientAccountId",
-        F.col("r.ARN").alias("resource_arn"), F.col("r.accountId").alias("resource_account"),
-        F.col("r.type").alias("resource_type"))
+    return activity.resources(_events(spark, data_dir))
 
 
 def request_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per request parameter of each event; nested values stay JSON text."""
-    return inputs.audit_events(spark, data_dir).select(
-        "eventID", "eventSource", "eventName",
-        F.explode("requestParameters").alias("param_key", "param_value"))
+    return activity.request_parameters(_events(spark, data_dir))
 
 
 def bad_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingested events whose event time could not be parsed, with their source file."""
-    return (inputs.audit_events(spark, data_dir).where(F.col("timestamp").isNull())
-            .select("file_path", "eventID", "eventTime", "eventName"))
+    return activity.bad_event_time(_events(spark, data_dir))
 
 
 def empty_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,121 +77,72 @@ def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, service and action: events, failed events and read-only events."""
-    ev = inputs.audit_dedup_events(spark, data_dir, "timestamp", "eventSource", "eventName", "errorCode", "readOnly").where(F.col("timestamp").isNotNull())
-    return (ev.groupBy(floor_time(F.col("timestamp"), SECONDS_PER_HOUR).alias("hour_start"), "eventSource", "eventName")
-            .agg(F.count(F.lit(1)).alias("events"), count_if(_error()).alias("errors"),
-                 count_if(F.col("readOnly")).alias("read_only")))
+    return activity.events_per_hour(_unique(spark, data_dir, "events_per_hour"))
 
 
 def errors_by_principal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed events per caller and error code."""
-    ev = inputs.audit_dedup_events(spark, data_dir, "timestamp", "userIdentity", "errorCode", "eventName").where(_error())
-    return (ev.groupBy(_arn().alias("arn"), "errorCode")
-            .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("eventName").alias("actions"), *_first_last()))
+    return activity.errors_by_principal(_unique(spark, data_dir, "errors_by_principal"))
 
 
 def top_denied_principals(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` callers with the most access-denied events, ranked."""
-    ev = inputs.audit_dedup_events(spark, data_dir, "userIdentity", "errorCode").where((F.col("errorCode") == "AccessDenied") & _arn().isNotNull())
-    per = ev.groupBy(_arn().alias("arn")).agg(F.count(F.lit(1)).alias("denied"))
-    order = [F.col("denied").desc(), F.col("arn").asc()]
-    best = per.orderBy(*order).limit(n)
-    return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "arn", "denied")
+    return activity.top_denied_principals(_unique(spark, data_dir, "top_denied_principals"), n)
 
 
 def writes_without_mfa(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful writes by sessions that did not authenticate with a second factor."""
-    ev = inputs.audit_dedup_events(spark, data_dir, "eventID", "timestamp", "userIdentity", "eventSource", "eventName", "sourceIPAddress", "readOnly", "errorCode")
-    cond = ((F.col("readOnly") == F.lit(False)) & F.col("errorCode").isNull()
-            & (F.col("userIdentity.sessionContext.attributes.mfaAuthenticated") == "false"))
-    return ev.where(cond).select("eventID", "timestamp", _arn().alias("arn"), "eventSource", "eventName",
-                                 "sourceIPAddress")
+    return activity.writes_without_mfa(_unique(spark, data_dir, "writes_without_mfa"))
 
 
 def source_ip_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source address: events, callers, accounts, errors, first and last seen."""
-    ev = inputs.audit_dedup_events(spark, data_dir, "timestamp", "sourceIPAddress", "userIdentity", "recipientAccountId", "errorCode")
-    return (ev.groupBy("sourceIPAddress")
-            .agg(F.count(F.lit(1)).alias("events"), F.countDistinct(_arn()).alias("principals"),
-                 F.countDistinct("recipientAccountId").alias("accounts"), count_if(_error()).alias("errors"),
-                 *_first_last()))
+    return activity.source_ip_activity(_unique(spark, data_dir, "source_ip_activity"))
 
 
 def distinct_principals_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct callers, and exact events, per account and UTC day."""
-    ev = inputs.audit_dedup_events(spark, data_dir, "timestamp", "recipientAccountId", "userIdentity").where(F.col("timestamp").isNotNull())
-    return (ev.groupBy("recipientAccountId", utc_day(F.col("timestamp")).alias("day"))
-            .agg(F.count(F.lit(1)).alias("events"), F.approx_count_distinct(_arn(), rsd).alias("principals")))
+    return activity.distinct_principals_approx(_unique(spark, data_dir, "distinct_principals_approx"), rsd)
 
 
 def principal_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of each caller: events, first and last seen, distinct addresses, regions, actions."""
-    ev = inputs.audit_dedup_events(spark, data_dir, "timestamp", "userIdentity", "sourceIPAddress", "awsRegion", "eventName").where(_arn().isNotNull())
-    return (ev.groupBy(_arn().alias("arn"))
-            .agg(F.count(F.lit(1)).alias("events"), *_first_last(),
-                 F.countDistinct("sourceIPAddress").alias("addresses"), F.countDistinct("awsRegion").alias("regions"),
-                 F.countDistinct("eventName").alias("actions")))
+    return activity.principal_activity(_unique(spark, data_dir, "principal_activity"))
 
 
 def console_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Console sign-ins with their outcome and whether a second factor was used."""
-    ev = inputs.audit_dedup_events(spark, data_dir, "eventID", "timestamp", "eventName", "userIdentity", "sourceIPAddress", "responseElements", "additionalEventData").where(F.col("eventName") == "ConsoleLogin")
-    return ev.select("eventID", "timestamp", F.col("userIdentity.userName").alias("user_name"), _arn().alias("arn"),
-                     "sourceIPAddress", F.col("responseElements").getItem("ConsoleLogin").alias("outcome"),
-                     F.get_json_object("additionalEventData", "$.MFAUsed").alias("mfa_used"))
+    return activity.console_logins(_unique(spark, data_dir, "console_logins"))
 
 
 def access_key_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage per access key: events, callers, addresses, regions, first and last use."""
-    key = F.col("userIdentity.accessKeyId")
-    ev = inputs.audit_dedup_events(spark, data_dir, "timestamp", "userIdentity", "sourceIPAddress", "awsRegion").where(key.isNotNull())
-    return (ev.groupBy(key.alias("access_key_id"))
-            .agg(F.count(F.lit(1)).alias("events"), F.countDistinct(_arn()).alias("principals"),
-                 F.countDistinct("sourceIPAddress").alias("addresses"), F.countDistinct("awsRegion").alias("regions"),
-                 *_first_last()))
+    return activity.access_key_usage(_unique(spark, data_dir, "access_key_usage"))
 
 
 def cross_account_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events where a caller from one account acted in another."""
-    caller = F.col("userIdentity.accountId")
-    ev = inputs.audit_dedup_events(spark, data_dir, "eventID", "timestamp", "userIdentity", "recipientAccountId", "eventSource", "eventName")
-    return (ev.where(caller.isNotNull() & F.col("recipientAccountId").isNotNull()
-                     & (caller != F.col("recipientAccountId")))
-            .select("eventID", "timestamp", caller.alias("caller_account"), "recipientAccountId", _arn().alias("arn"),
-                    "eventSource", "eventName"))
+    return activity.cross_account_calls(_unique(spark, data_dir, "cross_account_calls"))
 
 
 def resource_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per touched resource: distinct events and callers, first and last seen."""
-    touched = _resources(inputs.audit_dedup_events(spark, data_dir, "eventID", "timestamp", "eventName", "recipientAccountId", "userIdentity", "resources")).where(F.col("r.ARN").isNotNull())
-    return (touched.groupBy(F.col("r.ARN").alias("resource_arn"))
-            .agg(F.countDistinct("eventID").alias("events"), F.countDistinct(_arn()).alias("principals"),
-                 *_first_last()))
+    return activity.resource_access(_unique(spark, data_dir, "resource_access"))
 
 
 def root_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every action taken with the account root identity."""
-    ev = inputs.audit_dedup_events(spark, data_dir, "eventID", "timestamp", "recipientAccountId", "eventSource", "eventName", "sourceIPAddress", "errorCode", "userIdentity").where(F.col("userIdentity.type") == "Root")
-    return ev.select("eventID", "timestamp", "recipientAccountId", "eventSource", "eventName", "sourceIPAddress",
-                     "errorCode")
+    return activity.root_activity(_unique(spark, data_dir, "root_activity"))
 
 
 def account_region_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account, region and UTC day: events, read-only share and errors."""
-    ev = inputs.audit_dedup_events(spark, data_dir, "timestamp", "recipientAccountId", "awsRegion", "readOnly", "errorCode").where(F.col("timestamp").isNotNull())
-    return (ev.groupBy("recipientAccountId", "awsRegion", utc_day(F.col("timestamp")).alias("day"))
-            .agg(F.count(F.lit(1)).alias("events"), count_if(F.col("readOnly")).alias("_ro"),
-                 count_if(_error()).alias("errors"))
-            .select("recipientAccountId", "awsRegion", "day", "events",
-                    ratio(F.col("_ro"), F.col("events")).alias("read_only_share"), "errors"))
+    return activity.account_region_daily(_unique(spark, data_dir, "account_region_daily"))
 
 
 def user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user agent string: events, distinct callers and errors."""
-    ev = inputs.audit_dedup_events(spark, data_dir, "userAgent", "userIdentity", "errorCode")
-    return (ev.groupBy("userAgent")
-            .agg(F.count(F.lit(1)).alias("events"), F.countDistinct(_arn()).alias("principals"),
-                 count_if(_error()).alias("errors")))
+    return activity.user_agents(_unique(spark, data_dir, "user_agents"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -1,34 +1,23 @@
 """Batch reports over the telemetry tables.
 
-Each function takes the session and the folder holding the raw tables and
-returns a DataFrame; nothing is collected. The streaming stages that keep the
-bronze, silver and gold tables up to date live in :mod:`sluice.streaming`.
+Each function takes the session and the folder holding the raw tables, builds
+the frames it needs (parsed records, bronze, silver, gold) and applies the
+report from :mod:`sluice.operators.telemetry_stats`; nothing is collected.
+The same reports run over stored tables by calling those operators directly.
+The streaming stages that keep bronze, silver and gold current live in
+:mod:`sluice.streaming`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.columns import (SECONDS_PER_HOUR, SECONDS_PER_MINUTE, count_if, floor_time, ratio,
-                                      seconds_between, utf8_length)
 from sluice.operators import telemetry, timeseries
+from sluice.operators import telemetry_stats as stats
 from sluice.operators.joins import DEFAULT_BROADCAST_ROWS
 from sluice.plans import inputs
 
-Z99 = telemetry.band_z(0.99)
-
-
-def _alerting() -> F.Column:
-    return F.col("temp_high_alert") | F.col("temp_low_alert")
-
-
-def _top(df: DataFrame, order: list, n: int, rank_name: str = "rank") -> DataFrame:
-    """The first ``n`` rows in ``order``, ranked 1..n. The limit is a top-k per partition
-    followed by a merge of at most ``n`` rows per partition, never a global sort."""
-    best = df.orderBy(*order).limit(n)
-    return best.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
-
 
 # ---------------------------------------------------------------- parsing and routing
 
@@ -49,49 +38,32 @@ def dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival minute: records, quarantined records and their share."""
-    parsed = inputs.parsed_messages(spark, data_dir)
-    return (parsed.groupBy(floor_time(F.col("arrival_time"), SECONDS_PER_MINUTE).alias("minute_start"))
-            .agg(F.count(F.lit(1)).alias("records"), count_if(~telemetry.is_valid()).alias("quarantined"))
-            .withColumn("quarantine_share", ratio(F.col("quarantined"), F.col("records"))))
+    return stats.quarantine_rate_per_minute(inputs.parsed_messages(spark, data_dir))
 
 
 def quarantine_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sender key: records, quarantined records and their share."""
-    parsed = inputs.parsed_messages(spark, data_dir)
-    return (parsed.groupBy("partition_key")
-            .agg(F.count(F.lit(1)).alias("records"), count_if(~telemetry.is_valid()).alias("quarantined"))
-            .withColumn("quarantine_share", ratio(F.col("quarantined"), F.col("records"))))
+    return stats.quarantine_by_sender(inputs.parsed_messages(spark, data_dir))
 
 
 def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined records per reason: unparseable, missing temperature or bad temperature."""
-    rejected = quarantine_batch(spark, data_dir)
-    return (rejected.groupBy(telemetry.quarantine_reason(F.col("payload"), F.col("json")).alias("reason"))
-            .agg(F.count(F.lit(1)).alias("records"), F.countDistinct("partition_key").alias("senders")))
+    return stats.quarantine_reasons(quarantine_batch(spark, data_dir))
 
 
 def arrival_lag_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shard and arrival minute: how far arrival trails the reading time."""
-    parsed = inputs.parsed_messages(spark, data_dir).where(F.col("json.timestamp").isNotNull())
-    lag = seconds_between(F.col("arrival_time"), F.col("json.timestamp"))
-    return (parsed.withColumn("lag", lag)
-            .groupBy("shard_id", floor_time(F.col("arrival_time"), SECONDS_PER_MINUTE).alias("minute_start"))
-            .agg(F.count(F.lit(1)).alias("records"), F.avg("lag").alias("mean_lag"), F.max("lag").alias("max_lag"),
-                 count_if(F.col("lag") > F.lit(60.0)).alias("late_records")))
+    return stats.arrival_lag_per_minute(inputs.parsed_messages(spark, data_dir))
 
 
 def shard_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shard and arrival minute: records, payload bytes and distinct senders."""
-    msgs = inputs.messages(spark, data_dir)
-    return (msgs.groupBy("shard_id", floor_time(F.col("arrival_time"), SECONDS_PER_MINUTE).alias("minute_start"))
-            .agg(F.count(F.lit(1)).alias("records"), F.sum(utf8_length(F.col("data"))).alias("payload_bytes"),
-                 F.countDistinct("partition_key").alias("senders")))
+    return stats.shard_throughput(inputs.messages(spark, data_dir))
 
 
 def device_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per parsed device id, over every record: min, max and mean temperature, by device."""
-    stats = telemetry.device_stats(inputs.parsed_messages(spark, data_dir))
-    return stats.orderBy(F.col("deviceId").asc_nulls_first())
+    return telemetry.device_stats(inputs.parsed_messages(spark, data_dir)).orderBy(F.col("deviceId").asc_nulls_first())
 
 
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +78,7 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.reporting_gaps(inputs.bronze(spark, data_dir))
 
 
-# ---------------------------------------------------------------- dimensions
+# ---------------------------------------------------------------- dimensions and registry
 
 def sensor_type_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted band per sensor type: the 1% and 99% normal quantiles."""
@@ -115,44 +87,22 @@ def sensor_type_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered devices that sent no valid reading at all."""
-    registry = (inputs.devices(spark, data_dir).groupBy("device_id")
-                .agg(F.min("l_id").alias("l_id"), F.count(F.lit(1)).alias("registrations")))
-    heard = inputs.bronze(spark, data_dir).select(F.col("deviceId").cast("long").alias("device_id")).distinct()
-    return registry.join(heard, "device_id", "left_anti")
+    return stats.silent_devices(inputs.devices(spark, data_dir), inputs.bronze(spark, data_dir))
 
 
 def unknown_device_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze readings the silver joins drop: unknown device, or a device without a known plant."""
-    plant_ids = inputs.plants(spark, data_dir).select(F.col("l_id").cast("long").alias("l_id"),
-                                                      F.lit(True).alias("_plant"))
-    status = (inputs.devices(spark, data_dir).join(plant_ids, "l_id", "left")
-              .groupBy(F.col("device_id").alias("_device"))
-              .agg(F.max(F.coalesce(F.col("_plant"), F.lit(False))).alias("_has_plant")))
-    if inputs.devices(spark, data_dir).count() <= DEFAULT_BROADCAST_ROWS:  # one status row per registered device
+    registry = inputs.devices(spark, data_dir)
+    status = stats.device_status(registry, inputs.plants(spark, data_dir))
+    if registry.count() <= DEFAULT_BROADCAST_ROWS:  # one status row per registered device
         status = F.broadcast(status)
-    readings = inputs.bronze(spark, data_dir)
-    joined = readings.join(status, readings["deviceId"].cast("long") == status["_device"], "left")
-    reason = (F.when(F.col("_device").isNull(), F.lit("no_device"))
-              .when(~F.col("_has_plant"), F.lit("no_plant")))
-    return (joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .groupBy("deviceId", "reason")
-            .agg(F.count(F.lit(1)).alias("readings"), F.min("timestamp").alias("first_ts"),
-                 F.max("timestamp").alias("last_ts")))
+    return stats.unknown_device_readings(inputs.bronze(spark, data_dir), status)
 
 
 def plant_device_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plant: registered devices, devices that reported, and readings."""
-    registered = (inputs.devices(spark, data_dir).groupBy("l_id")
-                  .agg(F.countDistinct("device_id").alias("registered")))
-    reported = (inputs.silver(spark, data_dir).groupBy("l_id")
-                .agg(F.countDistinct("deviceId").alias("reporting"), F.count(F.lit(1)).alias("readings")))
-    plant_rows = inputs.plants(spark, data_dir).select("l_id", "name", F.col("l_id").cast("long").alias("_l"))
-    out = (plant_rows.join(registered, plant_rows["_l"] == registered["l_id"], "left")
-           .join(reported, plant_rows["_l"] == reported["l_id"], "left"))
-    return out.select(plant_rows["l_id"], "name",
-                      F.coalesce("registered", F.lit(0)).cast("long").alias("registered"),
-                      F.coalesce("reporting", F.lit(0)).cast("long").alias("reporting"),
-                      F.coalesce("readings", F.lit(0)).cast("long").alias("readings"))
+    return stats.plant_device_inventory(inputs.plants(spark, data_dir), inputs.devices(spark, data_dir),
+                                        inputs.silver(spark, data_dir))
 
 
 # ---------------------------------------------------------------- silver and gold reports
@@ -176,28 +126,17 @@ def gold_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alerting_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device minutes in which at least half of the readings were out of band."""
-    gold = gold_batch(spark, data_dir)
-    return gold.where(F.col("alert_share") >= F.lit(0.5)).orderBy("start", "deviceId")
+    return stats.alerting_windows(gold_batch(spark, data_dir))
 
 
 def top_alerting_devices(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` devices with the most alerting silver readings, ranked."""
-    per_device = (inputs.silver(spark, data_dir).groupBy("deviceId")
-                  .agg(count_if(_alerting()).alias("alerts"), F.count(F.lit(1)).alias("readings")))
-    return _top(per_device, [F.col("alerts").desc(), F.col("deviceId").asc()], n).select(
-        "rank", "deviceId", "alerts", "readings")
+    return stats.top_alerting_devices(inputs.silver(spark, data_dir), n)
 
 
 def device_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device over all silver rows: readings, high and low alerts, share, first and last time."""
-    return (inputs.silver(spark, data_dir).groupBy("deviceId")
-            .agg(F.count(F.lit(1)).alias("readings"),
-                 count_if(F.col("temp_high_alert")).alias("high_alerts"),
-                 count_if(F.col("temp_low_alert")).alias("low_alerts"),
-                 count_if(_alerting()).alias("_alerting"),
-                 F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
-            .select("deviceId", "readings", "high_alerts", "low_alerts",
-                    ratio(F.col("_alerting"), F.col("readings")).alias("alert_share"), "first_ts", "last_ts"))
+    return stats.device_alert_summary(inputs.silver(spark, data_dir))
 
 
 def device_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,80 +147,41 @@ def device_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices whose mean temperature lies above the top of their type's band."""
-    rows = inputs.silver(spark, data_dir).where(~F.isnan("temperature"))
-    return (rows.groupBy("deviceId", "sensor_type", "max_accept_temp")
-            .agg(F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("mean_temp"))
-            .where(F.col("mean_temp") > F.col("max_accept_temp"))
-            .select("deviceId", "sensor_type", "max_accept_temp", "readings", "mean_temp"))
-
-
-def _plant_rollup(rows: DataFrame, seconds: int, start_name: str) -> DataFrame:
-    return (rows.where(F.col("timestamp").isNotNull())
-            .groupBy("l_id", "name", floor_time(F.col("timestamp"), seconds).alias(start_name)))
+    return stats.hot_devices(inputs.silver(spark, data_dir))
 
 
 def gold_hourly_by_plant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plant and hour: readings, alerts, alert share and mean temperature."""
-    return (_plant_rollup(inputs.silver(spark, data_dir), SECONDS_PER_HOUR, "hour_start")
-            .agg(F.count(F.lit(1)).alias("readings"), count_if(_alerting()).alias("alerts"),
-                 F.avg("temperature").alias("mean_temp"))
-            .select("l_id", "name", "hour_start", "readings", "alerts",
-                    ratio(F.col("alerts"), F.col("readings")).alias("alert_share"), "mean_temp"))
+    return stats.gold_hourly_by_plant(inputs.silver(spark, data_dir))
 
 
 def plant_alert_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plant and minute: readings, alerts, alert share, reporting devices, mean temperature."""
-    return (_plant_rollup(inputs.silver(spark, data_dir), SECONDS_PER_MINUTE, "start")
-            .agg(F.count(F.lit(1)).alias("readings"), count_if(_alerting()).alias("alerts"),
-                 F.countDistinct("deviceId").alias("devices"), F.avg("temperature").alias("mean_temp"))
-            .select("l_id", "name", "start", "readings", "alerts",
-                    ratio(F.col("alerts"), F.col("readings")).alias("alert_share"), "devices", "mean_temp"))
+    return stats.plant_alert_rate_per_minute(inputs.silver(spark, data_dir))
 
 
 def temperature_quantiles_per_plant_hour(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 99th percentile temperature per plant and hour."""
-    rows = inputs.silver(spark, data_dir).where(F.col("timestamp").isNotNull() & ~F.isnan("temperature"))
-    q = F.percentile_approx("temperature", [0.5, 0.99], accuracy)
-    return (rows.groupBy("l_id", floor_time(F.col("timestamp"), SECONDS_PER_HOUR).alias("hour_start"))
-            .agg(F.count(F.lit(1)).alias("readings"), q.alias("_q"))
-            .select("l_id", "hour_start", "readings", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p99")))
+    return stats.temperature_quantiles_per_plant_hour(inputs.silver(spark, data_dir), accuracy)
 
 
 def reporting_devices_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct reporting devices, and exact readings, per plant and hour."""
-    rows = inputs.silver(spark, data_dir).where(F.col("timestamp").isNotNull())
-    return (rows.groupBy("l_id", floor_time(F.col("timestamp"), SECONDS_PER_HOUR).alias("hour_start"))
-            .agg(F.approx_count_distinct("deviceId", rsd).alias("devices"), F.count(F.lit(1)).alias("readings")))
-
-
-def fitted_band_from(silver_rows: DataFrame) -> DataFrame:
-    rows = silver_rows.where(~F.isnan("temperature"))
-    fitted = (rows.groupBy("sensor_type")
-              .agg(F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("fitted_mu"),
-                   F.stddev_samp("temperature").alias("fitted_sigma")))
-    return fitted.select("sensor_type", "readings", "fitted_mu", "fitted_sigma",
-                         (F.col("fitted_mu") - F.lit(Z99) * F.col("fitted_sigma")).alias("fitted_min"),
-                         (F.col("fitted_mu") + F.lit(Z99) * F.col("fitted_sigma")).alias("fitted_max"))
+    return stats.reporting_devices_approx(inputs.silver(spark, data_dir), rsd)
 
 
 def fitted_sensor_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal model per sensor type fitted from silver, with its 1%-99% band."""
-    return fitted_band_from(inputs.silver(spark, data_dir))
+    return stats.fitted_sensor_band(inputs.silver(spark, data_dir))
 
 
 def readings_outside_fitted_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver readings outside the band fitted from the data, with the bounds used."""
     rows = inputs.silver(spark, data_dir)
-    bands = fitted_band_from(rows).select("sensor_type", "fitted_min", "fitted_max")
+    bands = stats.fitted_sensor_band(rows).select("sensor_type", "fitted_min", "fitted_max")
     if inputs.sensor_types(spark, data_dir).count() <= DEFAULT_BROADCAST_ROWS:  # one band per sensor type
         bands = F.broadcast(bands)
-    t = F.col("temperature")
-    high = F.isnan(t) | (t > F.col("fitted_max"))
-    low = t < F.col("fitted_min")
-    return (rows.join(bands, "sensor_type", "inner")
-            .where(high | low)
-            .select("deviceId", "timestamp", "temperature", "sensor_type", "fitted_min", "fitted_max",
-                    F.when(high, F.lit("high")).otherwise(F.lit("low")).alias("direction")))
+    return stats.readings_outside_band(rows, bands)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
