@@ -12,35 +12,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.functions.columns import floor_time, seconds_between
+from sluice.functions.columns import floor_time
 from sluice.session import cut_lineage
 
 
-def reporting_gaps(readings: DataFrame, min_gap_seconds: float = 300.0, chunk_seconds: int = 3600) -> DataFrame:
+def reporting_gaps(readings: DataFrame, min_gap_seconds: float = 300.0,
+                   points_per_chunk: int = 1_000_000) -> DataFrame:
     """Periods longer than ``min_gap_seconds`` in which a device sent no reading.
 
     Over the distinct (device, time) points, each pair of consecutive times more
-    than ``min_gap_seconds`` apart is a gap. Points are cut into epoch-aligned
-    chunks of ``chunk_seconds`` per device: gaps inside a chunk come from a
-    window over the chunk, gaps across chunks from the last point of one
-    non-empty chunk and the first of the next. A device that reports very often
-    is therefore spread over many tasks instead of being sorted in one.
+    than ``min_gap_seconds`` apart is a gap. Each device's time span is cut into
+    chunks sized from its own density, about ``points_per_chunk`` points each
+    (one small per-device table gives the width). Gaps inside a chunk come from a
+    window over the chunk; gaps across chunks from the last point of one
+    non-empty chunk and the first point of the next. A device that sends a large
+    share of all readings is therefore spread over many tasks instead of being
+    sorted in one.
     """
     points = (readings.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
-              .select("deviceId", "timestamp").distinct()
-              .withColumn("chunk", floor_time(F.col("timestamp"), chunk_seconds)))
-    in_chunk = Window.partitionBy("deviceId", "chunk").orderBy("timestamp")
-    inside = (points.withColumn("gap_start", F.lag("timestamp").over(in_chunk))
-              .select("deviceId", "gap_start", F.col("timestamp").alias("gap_end")))
-    edges = points.groupBy("deviceId", "chunk").agg(F.min("timestamp").alias("first"),
-                                                     F.max("timestamp").alias("last"))
+              .select("deviceId", F.unix_micros("timestamp").alias("_us")).distinct())
+    density = (points.groupBy("deviceId")
+               .agg(F.count(F.lit(1)).alias("_n"), F.min("_us").alias("_t0"), F.max("_us").alias("_t1"))
+               .select("deviceId", "_t0",
+                       F.greatest(F.lit(1).cast("long"),
+                                  F.ceil((F.col("_t1") - F.col("_t0") + 1).cast("double")
+                                         * F.lit(float(points_per_chunk)) / F.col("_n")).cast("long"))
+                       .alias("_width")))
+    chunked = (points.join(density, "deviceId")
+               .withColumn("chunk", F.floor((F.col("_us") - F.col("_t0")) / F.col("_width")).cast("long"))
+               .select("deviceId", "chunk", "_us"))
+    in_chunk = Window.partitionBy("deviceId", "chunk").orderBy("_us")
+    inside = chunked.select("deviceId", F.lag("_us").over(in_chunk).alias("_a"), F.col("_us").alias("_b"))
+    edges = chunked.groupBy("deviceId", "chunk").agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"))
     by_chunk = Window.partitionBy("deviceId").orderBy("chunk")
-    across = (edges.withColumn("gap_start", F.lag("last").over(by_chunk))
-              .select("deviceId", "gap_start", F.col("first").alias("gap_end")))
-    gaps = inside.unionByName(across).where(F.col("gap_start").isNotNull())
-    gaps = gaps.withColumn("gap_seconds", seconds_between(F.col("gap_end"), F.col("gap_start")))
+    across = edges.select("deviceId", F.lag("_last").over(by_chunk).alias("_a"), F.col("_first").alias("_b"))
+    gaps = inside.unionByName(across).where(F.col("_a").isNotNull())
+    gaps = gaps.withColumn("gap_seconds", (F.col("_b") - F.col("_a")).cast("double") / F.lit(1e6))
     return gaps.where(F.col("gap_seconds") > F.lit(float(min_gap_seconds))).select(
-        "deviceId", "gap_start", "gap_end", "gap_seconds")
+        "deviceId", F.timestamp_micros("_a").alias("gap_start"), F.timestamp_micros("_b").alias("gap_end"),
+        "gap_seconds")
 
 
 def latest_per_device(rows: DataFrame, columns: list[str]) -> DataFrame:

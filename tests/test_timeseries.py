@@ -67,7 +67,7 @@ def test_reporting_gaps_match_brute_force_across_chunks(spark):
     rows.append((4, None))
     rows.append((5, 10))  # a device with one reading gives no gap
     df = spark.createDataFrame([(_ts(t), d, 1.0) for d, t in rows], "timestamp timestamp, deviceId int, temperature double")
-    got = Counter(spark_rows(timeseries.reporting_gaps(df, chunk_seconds=600)))
+    got = Counter(spark_rows(timeseries.reporting_gaps(df, points_per_chunk=7)))
 
     expected = Counter()
     for device in {d for d, t in rows if d is not None}:
