@@ -55,8 +55,11 @@ def reporting_gaps(readings: DataFrame, min_gap_seconds: float = 300.0,
 
 def latest_per_device(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Per device, the row with the greatest time; ties go to the greater temperature
-    (NaN greatest), then the smaller plant id. One map-side-combined aggregate."""
-    order = F.struct(F.col("timestamp"), F.col("temperature"), (-F.col("l_id")).alias("neg_l_id"))
+    (NaN greatest), then the smaller plant id, then a row that raises an alert (high,
+    then low), so a device registered twice with different bands still gets one
+    deterministic row. One map-side-combined aggregate."""
+    order = F.struct(F.col("timestamp"), F.col("temperature"), (-F.col("l_id")).alias("neg_l_id"),
+                     F.col("temp_high_alert"), F.col("temp_low_alert"))
     picked = (rows.where(F.col("timestamp").isNotNull())
               .groupBy("deviceId")
               .agg(F.max_by(F.struct(*[c for c in columns if c != "deviceId"]), order).alias("_r")))

@@ -297,7 +297,8 @@ ORDER BY alerts DESC, deviceId LIMIT 10"""
 
 DEVICE_LATEST_READING_SQL = "WITH" + _SILVER_CTE + """
 SELECT deviceId, "timestamp", temperature, temp_high_alert, temp_low_alert, l_id, name FROM (
-  SELECT *, row_number() OVER (PARTITION BY deviceId ORDER BY "timestamp" DESC, temperature DESC, l_id) AS rn
+  SELECT *, row_number() OVER (PARTITION BY deviceId ORDER BY "timestamp" DESC, temperature DESC, l_id,
+                                temp_high_alert DESC NULLS LAST, temp_low_alert DESC NULLS LAST) AS rn
   FROM silver WHERE "timestamp" IS NOT NULL
 ) WHERE rn = 1"""
 

@@ -183,3 +183,17 @@ def test_audit_json_batch_reader_and_clustered_copy(spark, data_root):
     assert same_rows(copy, audit_reports.ingest(spark, path))
     assert copy.inputFiles() and len(copy.inputFiles()) <= 2
     assert audit_reports.preview(spark, path).count() == 20
+
+
+def test_append_to_catalog_table(spark, data_root):
+    from sluice.catalog import register_table
+    from sluice.streaming.sinks import append_to_table
+    root = tempfile.mkdtemp(prefix="run-")
+    name = "stream_append_check.bronze_rows"
+    spark.sql("CREATE DATABASE IF NOT EXISTS stream_append_check")
+    register_table(spark, name, f"{root}/bronze", schema=schemas.BRONZE)
+    records = stream_table(spark, table_path(f"{data_root}/sf0.001", "sensor_messages"), schemas.SENSOR_MESSAGES)
+    good, _ = tel.bronze_frames(records)
+    await_all([append_to_table(good, name, f"{root}/ck", name="bronze_to_table")])
+    expected = telemetry.valid_readings(telemetry.parse_messages(inputs.messages(spark, f"{data_root}/sf0.001")))
+    assert same_rows(spark.table(name), expected)
