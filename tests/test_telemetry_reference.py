@@ -44,6 +44,6 @@ def test_report_matches_reference_sql(spark, data_root, folder, report, sql):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_device_stats_ordered_like_reference(spark, data_root, folder):
+def test_device_stats_ordered_like_its_sql(spark, data_root, folder):
     path = f"{data_root}/{folder}"
     assert_same_rows(R.device_stats(spark, path), duck_for(path), R.DEVICE_STATS_SQL, ordered=True)
