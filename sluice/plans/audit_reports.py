@@ -161,7 +161,7 @@ def _s(path: str) -> str:
     return f"json_extract_string(r, '$.{path}')"
 
 
-_EVENTS_CTE = rf"""
+EVENTS_CTE = rf"""
 split AS (
   SELECT file_path, delivered_at, body, regexp_split_to_array(body, '\r\n|\r|\n') AS parts FROM audit_log_files
 ), lines AS (
@@ -198,14 +198,14 @@ split AS (
        OR row_number() OVER (PARTITION BY eventID ORDER BY delivered_at, file_path, line_no, record_no) = 1
 )"""
 
-EVENT_COUNT_SQL = "WITH" + _EVENTS_CTE + "\nSELECT count(*)::BIGINT AS count FROM events"
+EVENT_COUNT_SQL = "WITH" + EVENTS_CTE + "\nSELECT count(*)::BIGINT AS count FROM events"
 
-IDENTITY_FLAT_SQL = "WITH" + _EVENTS_CTE + """
+IDENTITY_FLAT_SQL = "WITH" + EVENTS_CTE + """
 SELECT eventID, "timestamp", identity_type, principal_id, arn, account_id, user_name, access_key_id,
        invoked_by, issuer_name, mfa_authenticated, federated_provider
 FROM events"""
 
-RESOURCES_SQL = "WITH" + _EVENTS_CTE + """, touched AS (
+RESOURCES_SQL = "WITH" + EVENTS_CTE + """, touched AS (
   SELECT eventID, "timestamp", eventName, recipientAccountId, arn AS caller,
          unnest(json_extract(r, '$.resources[*]')) AS x
   FROM events WHERE json_type(r, '$.resources') = 'ARRAY'
@@ -215,7 +215,7 @@ SELECT eventID, "timestamp", eventName, recipientAccountId,
        json_extract_string(x, '$.type') AS resource_type
 FROM touched"""
 
-REQUEST_PARAMETERS_SQL = "WITH" + _EVENTS_CTE + """, params AS (
+REQUEST_PARAMETERS_SQL = "WITH" + EVENTS_CTE + """, params AS (
   SELECT eventID, eventSource, eventName, r, unnest(json_keys(r, '$.requestParameters')) AS param_key
   FROM events WHERE json_type(r, '$.requestParameters') = 'OBJECT'
 )
@@ -224,10 +224,10 @@ SELECT eventID, eventSource, eventName, param_key,
          AS param_value
 FROM params"""
 
-BAD_EVENT_TIME_SQL = "WITH" + _EVENTS_CTE + """
+BAD_EVENT_TIME_SQL = "WITH" + EVENTS_CTE + """
 SELECT file_path, eventID, eventTime, eventName FROM events WHERE "timestamp" IS NULL"""
 
-EMPTY_FILES_SQL = "WITH" + _EVENTS_CTE + """, per_line AS (
+EMPTY_FILES_SQL = "WITH" + EVENTS_CTE + """, per_line AS (
   SELECT file_path, line,
          CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' AND json_type(line, '$.Records') = 'ARRAY'
               THEN json_array_length(line, '$.Records') ELSE 0 END AS n
@@ -247,39 +247,39 @@ SELECT f.file_path, f.delivered_at, octet_length(encode(f.body))::BIGINT AS byte
 FROM audit_log_files f LEFT JOIN per_file p ON f.file_path = p.file_path
 WHERE coalesce(p.yielded, 0) = 0"""
 
-EVENTS_PER_HOUR_SQL = "WITH" + _EVENTS_CTE + f"""
+EVENTS_PER_HOUR_SQL = "WITH" + EVENTS_CTE + f"""
 SELECT {_bucket('"timestamp"', 3600)} AS hour_start, eventSource, eventName, count(*)::BIGINT AS events,
        count(errorCode)::BIGINT AS errors, count(*) FILTER (WHERE readOnly)::BIGINT AS read_only
 FROM dedup WHERE "timestamp" IS NOT NULL GROUP BY ALL"""
 
-ERRORS_BY_PRINCIPAL_SQL = "WITH" + _EVENTS_CTE + """
+ERRORS_BY_PRINCIPAL_SQL = "WITH" + EVENTS_CTE + """
 SELECT arn, errorCode, count(*)::BIGINT AS events, count(DISTINCT eventName)::BIGINT AS actions,
        min("timestamp") AS first_ts, max("timestamp") AS last_ts
 FROM dedup WHERE errorCode IS NOT NULL GROUP BY arn, errorCode"""
 
-TOP_DENIED_PRINCIPALS_SQL = "WITH" + _EVENTS_CTE + """
+TOP_DENIED_PRINCIPALS_SQL = "WITH" + EVENTS_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY denied DESC, arn) AS INTEGER) AS rank, arn, denied FROM (
   SELECT arn, count(*)::BIGINT AS denied FROM dedup
   WHERE errorCode = 'AccessDenied' AND arn IS NOT NULL GROUP BY arn
 ) ORDER BY denied DESC, arn LIMIT 10"""
 
-WRITES_WITHOUT_MFA_SQL = "WITH" + _EVENTS_CTE + """
+WRITES_WITHOUT_MFA_SQL = "WITH" + EVENTS_CTE + """
 SELECT eventID, "timestamp", arn, eventSource, eventName, sourceIPAddress FROM dedup
 WHERE readOnly = false AND errorCode IS NULL AND mfa_authenticated = 'false'"""
 
-SOURCE_IP_ACTIVITY_SQL = "WITH" + _EVENTS_CTE + """
+SOURCE_IP_ACTIVITY_SQL = "WITH" + EVENTS_CTE + """
 SELECT sourceIPAddress, count(*)::BIGINT AS events, count(DISTINCT arn)::BIGINT AS principals,
        count(DISTINCT recipientAccountId)::BIGINT AS accounts, count(errorCode)::BIGINT AS errors,
        min("timestamp") AS first_ts, max("timestamp") AS last_ts
 FROM dedup GROUP BY sourceIPAddress"""
 
-PRINCIPAL_ACTIVITY_SQL = "WITH" + _EVENTS_CTE + """
+PRINCIPAL_ACTIVITY_SQL = "WITH" + EVENTS_CTE + """
 SELECT arn, count(*)::BIGINT AS events, min("timestamp") AS first_ts, max("timestamp") AS last_ts,
        count(DISTINCT sourceIPAddress)::BIGINT AS addresses, count(DISTINCT awsRegion)::BIGINT AS regions,
        count(DISTINCT eventName)::BIGINT AS actions
 FROM dedup WHERE arn IS NOT NULL GROUP BY arn"""
 
-CONSOLE_LOGINS_SQL = "WITH" + _EVENTS_CTE + """
+CONSOLE_LOGINS_SQL = "WITH" + EVENTS_CTE + """
 SELECT eventID, "timestamp", user_name, arn, sourceIPAddress,
        CASE WHEN json_type(r, '$.responseElements') = 'OBJECT'
             THEN json_extract_string(r, '$.responseElements.ConsoleLogin') END AS outcome,
@@ -287,17 +287,17 @@ SELECT eventID, "timestamp", user_name, arn, sourceIPAddress,
          AS mfa_used
 FROM dedup WHERE eventName = 'ConsoleLogin'"""
 
-ACCESS_KEY_USAGE_SQL = "WITH" + _EVENTS_CTE + """
+ACCESS_KEY_USAGE_SQL = "WITH" + EVENTS_CTE + """
 SELECT access_key_id, count(*)::BIGINT AS events, count(DISTINCT arn)::BIGINT AS principals,
        count(DISTINCT sourceIPAddress)::BIGINT AS addresses, count(DISTINCT awsRegion)::BIGINT AS regions,
        min("timestamp") AS first_ts, max("timestamp") AS last_ts
 FROM dedup WHERE access_key_id IS NOT NULL GROUP BY access_key_id"""
 
-CROSS_ACCOUNT_CALLS_SQL = "WITH" + _EVENTS_CTE + """
+CROSS_ACCOUNT_CALLS_SQL = "WITH" + EVENTS_CTE + """
 SELECT eventID, "timestamp", account_id AS caller_account, recipientAccountId, arn, eventSource, eventName
 FROM dedup WHERE account_id IS NOT NULL AND recipientAccountId IS NOT NULL AND account_id <> recipientAccountId"""
 
-RESOURCE_ACCESS_SQL = "WITH" + _EVENTS_CTE + """, touched AS (
+RESOURCE_ACCESS_SQL = "WITH" + EVENTS_CTE + """, touched AS (
   SELECT eventID, "timestamp", arn, json_extract_string(unnest(json_extract(r, '$.resources[*]')), '$.ARN') AS resource_arn
   FROM dedup WHERE json_type(r, '$.resources') = 'ARRAY'
 )
@@ -305,18 +305,18 @@ SELECT resource_arn, count(DISTINCT eventID)::BIGINT AS events, count(DISTINCT a
        min("timestamp") AS first_ts, max("timestamp") AS last_ts
 FROM touched WHERE resource_arn IS NOT NULL GROUP BY resource_arn"""
 
-ROOT_ACTIVITY_SQL = "WITH" + _EVENTS_CTE + """
+ROOT_ACTIVITY_SQL = "WITH" + EVENTS_CTE + """
 SELECT eventID, "timestamp", recipientAccountId, eventSource, eventName, sourceIPAddress, errorCode
 FROM dedup WHERE identity_type = 'Root'"""
 
-ACCOUNT_REGION_DAILY_SQL = "WITH" + _EVENTS_CTE + """
+ACCOUNT_REGION_DAILY_SQL = "WITH" + EVENTS_CTE + """
 SELECT recipientAccountId, awsRegion, CAST(make_timestamp(epoch_us("timestamp")) AS DATE) AS day,
        count(*)::BIGINT AS events,
        (count(*) FILTER (WHERE readOnly))::DOUBLE / count(*) AS read_only_share,
        count(errorCode)::BIGINT AS errors
 FROM dedup WHERE "timestamp" IS NOT NULL GROUP BY ALL"""
 
-USER_AGENTS_SQL = "WITH" + _EVENTS_CTE + """
+USER_AGENTS_SQL = "WITH" + EVENTS_CTE + """
 SELECT userAgent, count(*)::BIGINT AS events, count(DISTINCT arn)::BIGINT AS principals,
        count(errorCode)::BIGINT AS errors
 FROM dedup GROUP BY userAgent"""

@@ -16,6 +16,7 @@ from sluice import schemas
 from sluice.catalog import database_for, ensure_table, publish_copy, register_table
 from sluice.operators import audit, layout, telemetry
 from sluice.plans import inputs
+from sluice.plans.audit_reports import EVENTS_CTE
 from sluice.session import new_run_dir
 from sluice.sources.tables import stream_table, table_path
 from sluice.streaming import audit as audit_streams
@@ -187,3 +188,17 @@ def audit_event_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{root}/event_rate"
     await_all([audit_streams.start_event_rate(events, out, f"{root}/_checkpoints/event_rate")])
     return _read(spark, out, audit_streams.RATE_SCHEMA)
+
+
+# Reference SQL (DuckDB): per-minute event and error counts per service over the ingested
+# events, restricted to the windows the watermark has closed after one micro-batch.
+EVENT_RATE_SQL = "WITH" + EVENTS_CTE + """, timed AS (
+  SELECT * FROM events WHERE "timestamp" IS NOT NULL
+), rates AS (
+  SELECT timezone('UTC', make_timestamp(epoch_us("timestamp") - (((epoch_us("timestamp") % 60000000) + 60000000)
+                                                                 % 60000000))) AS "start",
+         eventSource, count(*)::BIGINT AS events, count(errorCode)::BIGINT AS errors
+  FROM timed GROUP BY ALL
+)
+SELECT "start", "start" + INTERVAL 60 SECONDS AS "end", eventSource, events, errors FROM rates
+WHERE "start" + INTERVAL 60 SECONDS <= (SELECT max("timestamp") FROM timed) - INTERVAL 60 SECONDS"""
