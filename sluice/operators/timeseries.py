@@ -27,10 +27,12 @@ def reporting_gaps(readings: DataFrame, min_gap_seconds: float = 300.0,
     window over the chunk; gaps across chunks from the last point of one
     non-empty chunk and the first point of the next. A device that sends a large
     share of all readings is therefore spread over many tasks instead of being
-    sorted in one.
+    sorted in one. The distinct points are checkpointed to the shared folder.
     """
-    points = (readings.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
-              .select("deviceId", F.unix_micros("timestamp").alias("_us")).distinct())
+    # The distinct points feed a self-join and two branches; a checkpoint on shared storage
+    # keeps the readings from being parsed once per branch.
+    points = cut_lineage(readings.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
+                         .select("deviceId", F.unix_micros("timestamp").alias("_us")).distinct())
     density = (points.groupBy("deviceId")
                .agg(F.count(F.lit(1)).alias("_n"), F.min("_us").alias("_t0"), F.max("_us").alias("_t1"))
                .select("deviceId", "_t0",
@@ -42,11 +44,19 @@ def reporting_gaps(readings: DataFrame, min_gap_seconds: float = 300.0,
                .withColumn("chunk", F.floor((F.col("_us") - F.col("_t0")) / F.col("_width")).cast("long"))
                .select("deviceId", "chunk", "_us"))
     in_chunk = Window.partitionBy("deviceId", "chunk").orderBy("_us")
-    inside = chunked.select("deviceId", F.lag("_us").over(in_chunk).alias("_a"), F.col("_us").alias("_b"))
-    edges = chunked.groupBy("deviceId", "chunk").agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"))
-    by_chunk = Window.partitionBy("deviceId").orderBy("chunk")
-    across = edges.select("deviceId", F.lag("_last").over(by_chunk).alias("_a"), F.col("_first").alias("_b"))
-    gaps = inside.unionByName(across).where(F.col("_a").isNotNull())
+    walked = chunked.select("deviceId", "chunk", "_us", F.lag("_us").over(in_chunk).alias("_prev"),
+                            F.lead("_us").over(in_chunk).alias("_next"))
+    inside = walked.where(F.col("_prev").isNotNull()).select("deviceId", F.col("_prev").alias("_a"),
+                                                             F.col("_us").alias("_b"))
+    # The first and last point of each chunk, read from the same pass: the cross-chunk
+    # stitch only sees these edge rows (at most two per chunk).
+    edges = walked.where(F.col("_prev").isNull() | F.col("_next").isNull())
+    by_chunk = Window.partitionBy("deviceId").orderBy("chunk", "_us")
+    across = (edges.withColumn("_before", F.lag("_us").over(by_chunk))
+              .withColumn("_before_chunk", F.lag("chunk").over(by_chunk))
+              .where(F.col("_prev").isNull() & (F.col("_before_chunk") < F.col("chunk")))
+              .select("deviceId", F.col("_before").alias("_a"), F.col("_us").alias("_b")))
+    gaps = inside.unionByName(across)
     gaps = gaps.withColumn("gap_seconds", (F.col("_b") - F.col("_a")).cast("double") / F.lit(1e6))
     return gaps.where(F.col("gap_seconds") > F.lit(float(min_gap_seconds))).select(
         "deviceId", F.timestamp_micros("_a").alias("gap_start"), F.timestamp_micros("_b").alias("gap_end"),
@@ -100,7 +110,9 @@ def late_readings(readings: DataFrame, width_seconds: int = 60, delay_seconds: i
     """
     spark = readings.sparkSession
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    timed = readings.where(F.col("timestamp").isNotNull())
+    # The readings feed both the key aggregation and the join back; checkpointing them
+    # keeps the upstream parse from running twice.
+    timed = cut_lineage(readings.where(F.col("timestamp").isNotNull()))
     keys = timed.groupBy("arrival_time", "seq_no").agg(F.max("timestamp").alias("key_max"))
     marks = prior_maximum(keys, ["arrival_time", "seq_no"], "key_max", partitions)
     delay = F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")

@@ -17,6 +17,7 @@ from sluice.operators import telemetry, timeseries
 from sluice.operators import telemetry_stats as stats
 from sluice.operators.joins import DEFAULT_BROADCAST_ROWS
 from sluice.plans import inputs
+from sluice.session import cut_lineage
 
 
 # ---------------------------------------------------------------- parsing and routing
@@ -177,7 +178,7 @@ def fitted_sensor_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_outside_fitted_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver readings outside the band fitted from the data, with the bounds used."""
-    rows = inputs.silver(spark, data_dir)
+    rows = cut_lineage(inputs.silver(spark, data_dir))  # read twice: to fit the bands and to score
     bands = stats.fitted_sensor_band(rows).select("sensor_type", "fitted_min", "fitted_max")
     if inputs.sensor_types(spark, data_dir).count() <= DEFAULT_BROADCAST_ROWS:  # one band per sensor type
         bands = F.broadcast(bands)

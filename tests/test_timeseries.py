@@ -79,12 +79,16 @@ def test_reporting_gaps_match_brute_force_across_chunks(spark):
 
 
 def test_latest_reading_tie_breaks(spark):
-    rows = [(1, _ts(10), 5.0, 3), (1, _ts(10), float("nan"), 4), (1, _ts(5), 99.0, 1),
-            (2, _ts(10), 7.0, 9), (2, _ts(10), 7.0, 2), (3, None, 1.0, 1), (3, _ts(1), 1.0, 8)]
-    df = spark.createDataFrame(rows, "deviceId int, timestamp timestamp, temperature double, l_id long") \
+    rows = [(1, _ts(10), 5.0, 3, False, False), (1, _ts(10), float("nan"), 4, True, False),
+            (1, _ts(5), 99.0, 1, False, False), (2, _ts(10), 7.0, 9, False, False), (2, _ts(10), 7.0, 2, False, False),
+            (3, None, 1.0, 1, False, False), (3, _ts(1), 1.0, 8, False, False),
+            (4, _ts(3), 2.0, 5, False, False), (4, _ts(3), 2.0, 5, False, True), (4, _ts(3), 2.0, 5, None, None)]
+    df = spark.createDataFrame(rows, "deviceId int, timestamp timestamp, temperature double, l_id long, "
+                                     "temp_high_alert boolean, temp_low_alert boolean") \
         .withColumn("name", F.concat(F.lit("p"), F.col("l_id").cast("string")))
-    got = {r["deviceId"]: r for r in timeseries.latest_per_device(
-        df, ["deviceId", "timestamp", "temperature", "l_id", "name"]).collect()}
+    cols = ["deviceId", "timestamp", "temperature", "temp_high_alert", "temp_low_alert", "l_id", "name"]
+    got = {r["deviceId"]: r for r in timeseries.latest_per_device(df, cols).collect()}
     assert math.isnan(got[1]["temperature"]) and got[1]["l_id"] == 4
     assert got[2]["l_id"] == 2
     assert got[3]["l_id"] == 8
+    assert got[4]["temp_low_alert"] is True  # tied on time, temperature and plant: the alerting row
