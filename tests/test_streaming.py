@@ -197,3 +197,30 @@ def test_append_to_catalog_table(spark, data_root):
     await_all([append_to_table(good, name, f"{root}/ck", name="bronze_to_table")])
     expected = telemetry.valid_readings(telemetry.parse_messages(inputs.messages(spark, f"{data_root}/sf0.001")))
     assert same_rows(spark.table(name), expected)
+
+
+def test_concurrent_medallion_runs_and_stops(spark, data_root):
+    import time
+    path = f"{data_root}/sf0.001"
+    paths = tel.TelemetryPaths(tempfile.mkdtemp(prefix="run-"))
+    sensors, plants = inputs.dimensions(spark, path)
+    records = stream_table(spark, table_path(path, "sensor_messages"), schemas.SENSOR_MESSAGES)
+    expected_silver = inputs.silver(spark, path)
+    want = expected_silver.count()
+    pipeline = tel.start_medallion(spark, records, sensors, plants, paths, processing_time="1 second")
+    try:
+        deadline = time.time() + 180
+        while time.time() < deadline:
+            assert all(q.exception() is None for q in pipeline.queries)
+            if os.path.exists(paths.silver) and spark.read.schema(schemas.SILVER).parquet(paths.silver).count() >= want:
+                break
+            time.sleep(2)
+    finally:
+        pipeline.stop()
+    assert not any(q.isActive for q in pipeline.queries)
+    assert same_rows(spark.read.schema(schemas.SILVER).parquet(paths.silver), expected_silver)
+    gold = spark.read.schema(schemas.GOLD).parquet(paths.gold) if os.path.exists(paths.gold) else None
+    if gold is not None:
+        batch = telemetry_reports.gold_batch(spark, path)
+        keys = ["start", "deviceId", "name", "latitude", "longitude"]
+        assert gold.join(batch, keys, "left_anti").count() == 0
