@@ -116,8 +116,10 @@ def plant_device_inventory(plants: DataFrame, devices: DataFrame, silver: DataFr
 # ---------------------------------------------------------------- silver and gold
 
 def alerting_windows(gold: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Device minutes in which at least ``threshold`` of the readings were out of band."""
-    return gold.where(F.col("alert_share") >= F.lit(threshold)).orderBy("start", "deviceId")
+    """Device minutes in which at least ``threshold`` of the readings were out of band, ordered by
+    start and device (then plant name and coordinates, for a device registered at two plants)."""
+    return (gold.where(F.col("alert_share") >= F.lit(threshold))
+            .orderBy("start", "deviceId", "name", "latitude", "longitude"))
 
 
 def top_alerting_devices(silver: DataFrame, n: int = 10) -> DataFrame:

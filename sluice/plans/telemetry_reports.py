@@ -288,7 +288,7 @@ PLANTS_DIMENSION_SQL = "SELECT l_id, name AS Name, city AS City, latitude, longi
 
 ALERTING_WINDOWS_SQL = "WITH" + _SILVER_CTE + ", gold AS (" + _GOLD_SELECT + """
 )
-SELECT * FROM gold WHERE alert_share >= 0.5 ORDER BY "start", deviceId"""
+SELECT * FROM gold WHERE alert_share >= 0.5 ORDER BY "start", deviceId, name, latitude, longitude"""
 
 TOP_ALERTING_DEVICES_SQL = "WITH" + _SILVER_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY alerts DESC, deviceId) AS INTEGER) AS rank, deviceId, alerts, readings
