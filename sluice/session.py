@@ -18,9 +18,12 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (set one for a local session that lacks it)."""
-    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
+    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    in_context = spark.sparkContext.getCheckpointDir()
+    if configured and not in_context:
+        spark.sparkContext.setCheckpointDir(configured)  # a folder set on the session after start-up
+    if configured or in_context:
+        return (configured or in_context).rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="sluice-")

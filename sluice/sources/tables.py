@@ -30,11 +30,14 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     costly per-row step such as JSON parsing is not left to a handful of tasks.
     A scan that already has enough splits is returned unchanged, with no shuffle.
     """
-    spark = df.sparkSession
-    wanted = spark.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= wanted:
+    if df.isStreaming:
         return df
-    return df.repartition(wanted)
+    try:
+        wanted = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) read the scan as it is
+        return df
+    return df if splits >= wanted else df.repartition(wanted)
 
 
 def _fs_path(spark: SparkSession, path: str):
