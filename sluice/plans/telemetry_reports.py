@@ -249,6 +249,13 @@ SELECT seq_no, arrival_time, payload, "timestamp", deviceId, temperature FROM pa
 
 BRONZE_SQL = "WITH" + _PARSED_CTE + "\nSELECT * FROM bronze"
 
+QUARANTINE_SQL = "WITH" + _PARSED_CTE + """
+SELECT seq_no, shard_id, partition_key, arrival_time, data, payload,
+       CASE WHEN payload = '' THEN NULL
+            ELSE struct_pack("timestamp" := "timestamp", deviceId := deviceId, temperature := temperature) END
+         AS json
+FROM parsed WHERE temperature IS NULL"""
+
 SILVER_SQL = "WITH" + _SILVER_CTE + "\nSELECT * FROM silver"
 
 GOLD_BATCH_SQL = "WITH" + _SILVER_CTE + _GOLD_SELECT

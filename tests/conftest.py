@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -49,12 +50,16 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 def _canon_value(v):
     if v is None:
         return None
+    if isinstance(v, datetime.datetime):
+        return round(v.timestamp() * 1_000_000)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
         return v
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted(((k, _canon_value(x)) for k, x in v.items()), key=repr))
     if isinstance(v, (list, tuple)):

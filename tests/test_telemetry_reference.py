@@ -47,3 +47,9 @@ def test_report_matches_reference_sql(spark, data_root, folder, report, sql):
 def test_device_stats_ordered_like_its_sql(spark, data_root, folder):
     path = f"{data_root}/{folder}"
     assert_same_rows(R.device_stats(spark, path), duck_for(path), R.DEVICE_STATS_SQL, ordered=True)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantine_matches_reference_sql(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    assert_same_rows(R.quarantine_batch(spark, path), duck_for(path), R.QUARANTINE_SQL)
