@@ -68,3 +68,14 @@ def test_file_inventory_counts_rows(spark, data_root):
     inv = layout.file_inventory(spark.read.parquet(out)).collect()
     assert sum(r["rows"] for r in inv) == records.count()
     assert all(r["bytes"] > 0 for r in inv) and len(inv) <= 3
+
+
+def test_publish_copy_repoints_the_name(spark):
+    from sluice.catalog import publish_copy
+    root = tempfile.mkdtemp(prefix="run-")
+    spark.range(3).write.parquet(f"{root}/v1")
+    spark.range(5).write.parquet(f"{root}/v2")
+    spark.sql("CREATE DATABASE IF NOT EXISTS layout_check")
+    assert publish_copy(spark, "layout_check.copy", f"{root}/v1").count() == 3
+    assert publish_copy(spark, "layout_check.copy", f"{root}/v2").count() == 5
+    assert spark.read.parquet(f"{root}/v1").count() == 3  # the earlier copy stays where it was
