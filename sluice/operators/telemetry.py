@@ -158,7 +158,7 @@ def silver(bronze: DataFrame, sensors: DataFrame, locs: DataFrame) -> DataFrame:
     """Bronze readings enriched with sensor and plant data and flagged, in the silver schema.
 
     Callers mark the dimensions for broadcast after checking their size
-    (:func:`sluice.operators.joins.broadcast_if_small`).
+    (see :func:`sluice.plans.inputs.dimensions`).
     """
     enriched = with_locations(with_sensors(bronze, sensors), locs)
     return conform(flag_alerts(enriched), schemas.SILVER)
