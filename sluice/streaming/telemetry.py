@@ -17,6 +17,7 @@ Two ways to split records into bronze and quarantine are offered:
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,12 @@ class TelemetryPaths:
     def checkpoint(self, stage: str) -> str:
         return f"{self.root}/_checkpoints/{stage}"
 
+    def query_name(self, stage: str) -> str:
+        """Name of a stage's streaming query, unique per deployment folder, so that several
+        pipelines can run side by side in one session."""
+        tag = re.sub(r"[^A-Za-z0-9_]", "_", self.root.rstrip("/").rsplit("/", 1)[-1])
+        return f"{stage}_{tag}"
+
 
 # ---------------------------------------------------------------- bronze
 
@@ -76,9 +83,9 @@ def start_bronze(records: DataFrame, paths: TelemetryPaths, *, available_now: bo
     """Two checkpointed queries: valid readings to bronze, rejected records to quarantine."""
     good, bad = bronze_frames(records)
     return [
-        append_stream(good, paths.bronze, paths.checkpoint("bronze"), name="bronze_query",
+        append_stream(good, paths.bronze, paths.checkpoint("bronze"), name=paths.query_name("bronze"),
                       available_now=available_now, processing_time=processing_time),
-        append_stream(bad, paths.quarantine, paths.checkpoint("quarantine"), name="quarantine_query",
+        append_stream(bad, paths.quarantine, paths.checkpoint("quarantine"), name=paths.query_name("quarantine"),
                       available_now=available_now, processing_time=processing_time),
     ]
 
@@ -122,7 +129,7 @@ def start_router(records: DataFrame, paths: TelemetryPaths, router: BatchRouter
                  available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Route every micro-batch to bronze and quarantine with :class:`BatchRouter`."""
     router = router or BatchRouter(paths.bronze, paths.quarantine)
-    writer = (records.writeStream.foreachBatch(router).queryName("bronze_router")
+    writer = (records.writeStream.foreachBatch(router).queryName(paths.query_name("router"))
               .option("checkpointLocation", paths.checkpoint("router")))
     return with_trigger(writer, available_now, processing_time).start()
 
@@ -142,7 +149,7 @@ def start_silver(bronze_stream: DataFrame, sensors: DataFrame, locations: DataFr
     a changed dimension. Rows already written stay as they are.
     """
     rows = telemetry.silver(bronze_stream, sensors, locations)
-    return append_stream(rows, paths.silver, paths.checkpoint("silver"), name="silver_query",
+    return append_stream(rows, paths.silver, paths.checkpoint("silver"), name=paths.query_name("silver"),
                          available_now=available_now, processing_time=processing_time)
 
 
@@ -158,7 +165,7 @@ def start_gold(silver_stream: DataFrame, paths: TelemetryPaths, *, width: str =
                processing_time: str | None = None) -> StreamingQuery:
     """Append each closed window to gold exactly once, with the window state in the checkpoint."""
     return append_stream(gold_frame(silver_stream, width, delay), paths.gold, paths.checkpoint("gold"),
-                         name="gold_query", available_now=available_now, processing_time=processing_time)
+                         name=paths.query_name("gold"), available_now=available_now, processing_time=processing_time)
 
 
 # ---------------------------------------------------------------- statistics over the raw stream
@@ -189,7 +196,7 @@ def start_device_stats(records: DataFrame, paths: TelemetryPaths, view: str = "s
     def publish(batch: DataFrame, batch_id: int) -> None:
         conform(batch, schemas.DEVICE_STATS).coalesce(1).write.mode("overwrite").parquet(target)
 
-    writer = (stats.writeStream.outputMode("complete").foreachBatch(publish).queryName("device_stats_query")
+    writer = (stats.writeStream.outputMode("complete").foreachBatch(publish).queryName(paths.query_name("device_stats"))
               .option("checkpointLocation", paths.checkpoint("device_stats")))
     return with_trigger(writer, available_now, processing_time).start()
 
