@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from sluice.schemas import ddl
+from sluice.session import shared_dir
 
 
 def database_for(spark: SparkSession, source: str, prefix: str = "sluice") -> str:
     """A database named after a data source, created if missing, so that tables built
-    from different sources never shadow one another."""
+    from different sources never shadow one another. Its folder sits under the shared
+    folder rather than the session's default warehouse, which may be machine-local."""
     name = f"{prefix}_{hashlib.sha1(source.encode()).hexdigest()[:10]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
+    location = f"{shared_dir(spark)}/sluice/catalog/{name}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{_quote_path(location)}'")
     return name
 
 
