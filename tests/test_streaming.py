@@ -224,3 +224,25 @@ def test_concurrent_medallion_runs_and_stops(spark, data_root):
         batch = telemetry_reports.gold_batch(spark, path)
         keys = ["start", "deviceId", "name", "latitude", "longitude"]
         assert gold.join(batch, keys, "left_anti").count() == 0
+
+
+def test_audit_ingest_resumes_without_rereading(spark, data_root):
+    from pyspark.sql import functions as F
+    root = tempfile.mkdtemp(prefix="run-")
+    incoming, table, ck = f"{root}/incoming", f"{root}/logdata", f"{root}/ck"
+    files = inputs.audit_files(spark, f"{data_root}/sf0.001")
+    ordered = files.orderBy("file_path").collect()
+    half = {r["file_path"] for r in ordered[: len(ordered) // 2]}
+    first, second = files.where(F.col("file_path").isin(half)), files.where(~F.col("file_path").isin(half))
+    first.coalesce(1).write.parquet(incoming)
+
+    def run():
+        stream = stream_table(spark, incoming, schemas.AUDIT_LOG_FILES)
+        await_all([audit_streams.start_ingest(audit.events_from_files(stream), table, ck)])
+        return spark.read.schema(schemas.AUDIT_EVENTS).parquet(table)
+
+    run()
+    after_rerun = run()  # nothing new: nothing added
+    assert same_rows(after_rerun, audit.events_table(audit.events_from_files(first)))
+    second.coalesce(1).write.mode("append").parquet(incoming)
+    assert same_rows(run(), audit.events_table(audit.events_from_files(files)))
