@@ -34,3 +34,18 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     read_schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", df._jdf.queryExecution().explainString(mode))
     assert read_schemas and all("seq_no" not in s for s in read_schemas)
+
+
+def test_gold_stream_plan_has_watermark_below_window_aggregate(spark):
+    import tempfile
+
+    from sluice import schemas
+    from sluice.sources.tables import stream_table
+    from sluice.streaming.telemetry import gold_frame
+    folder = tempfile.mkdtemp(prefix="run-")
+    gold = gold_frame(stream_table(spark, folder, schemas.SILVER))
+    assert gold.isStreaming
+    plan = gold._jdf.queryExecution().analyzed().toString()
+    assert "EventTimeWatermark" in plan and "Aggregate" in plan
+    assert plan.index("Aggregate") < plan.index("EventTimeWatermark")  # the watermark sits below the aggregate
+    assert not re.search(r"(PythonUDF|EvalPython|InPandas)", plan)
