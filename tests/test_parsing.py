@@ -183,3 +183,19 @@ def test_device_stats_nan_and_faulty_only_devices(spark):
     assert stats[1]["min"] == 5.0 and math.isnan(stats[1]["max"]) and math.isnan(stats[1]["mean"])
     assert stats[2]["min"] is None and stats[2]["max"] is None and stats[2]["mean"] is None
     assert stats[None]["mean"] == 3.0
+
+
+def test_time_buckets_floor_before_the_epoch(spark):
+    from sluice.functions.columns import floor_time, utc_day
+    rows = [(dt.datetime(1969, 12, 31, 23, 59, 30, tzinfo=dt.timezone.utc),),
+            (dt.datetime(1970, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc),),
+            (dt.datetime(2024, 3, 4, 23, 59, 59, 999999, tzinfo=dt.timezone.utc),)]
+    df = spark.createDataFrame(rows, "ts timestamp")
+    got = df.select(F.unix_micros(floor_time(F.col("ts"), 60)).alias("m"),
+                    F.unix_micros(floor_time(F.col("ts"), 3600)).alias("h"),
+                    utc_day(F.col("ts")).cast("string").alias("d")).collect()
+    assert [(r["m"], r["h"], r["d"]) for r in got] == [
+        (-60_000_000, -3_600_000_000, "1969-12-31"),
+        (0, 0, "1970-01-01"),
+        (1709596740_000_000, 1709593200_000_000, "2024-03-04"),
+    ]
