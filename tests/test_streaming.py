@@ -16,7 +16,7 @@ from sluice.sources.tables import stream_table, table_path
 from sluice.streaming import audit as audit_streams
 from sluice.streaming import telemetry as tel
 from sluice.streaming.sinks import await_all
-from tests.conftest import assert_same_rows, duck_for, same_rows, spark_rows
+from tests.conftest import assert_same_rows, duck_for, same_rows
 
 T0 = dt.datetime(2024, 3, 4, 0, 0, 0, tzinfo=dt.timezone.utc)
 
