@@ -13,7 +13,7 @@ import sys
 
 from sluice.plans import audit_reports, pipelines, telemetry_reports
 
-MODULES = {"telemetry": telemetry_reports, "audit": audit_reports, "pipeline": pipelines}
+MODULES = {"telemetry": telemetry_reports, "audit": audit_reports, "tables": pipelines}
 
 
 def registry() -> dict:

@@ -10,7 +10,7 @@ from sluice.__main__ import main, registry
 def test_registry_lists_reports_and_pipelines():
     jobs = registry()
     assert "telemetry.gold_batch" in jobs and "audit.principal_activity" in jobs
-    assert "pipeline.telemetry_medallion" in jobs
+    assert "tables.telemetry_medallion" in jobs
     assert not any(name.split(".")[1].startswith(("_", "run_")) for name in jobs)
 
 
