@@ -21,8 +21,12 @@ MAX_WORD_DISTANCE = 0.42
 REFERENCE_SHARE = 0.001  # share of the corpus's words that gives a language references of its own
 SKETCH_ITEMS = 8192
 
-# Character classes of the histogram; each character of a word falls in the first that fits.
-CLASSES = {"lower": r"\p{Ll}", "symbol": SYMBOLS, "upper": r"\p{Lu}", "digit": r"\p{Nd}", "punctuation": r"\p{P}"}
+# Character classes of the histogram besides lower case, which comes first, and all others, which come last.
+CLASSES = {"symbol": f"[{SYMBOLS}]", "upper": r"\p{Lu}", "digit": r"\p{Nd}",
+           "punctuation": rf"[\p{{P}}&&[^{SYMBOLS}]]"}
+
+ADDED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+         "character_distance", "word_distance", "kept")
 
 
 def let(value: Column, body) -> Column:
@@ -33,9 +37,7 @@ def let(value: Column, body) -> Column:
 def judge_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Add quality counts and a verdict to every document; all input columns stay, in front.
 
-    Added columns: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
-    ``base_failed``, ``character_distance``, ``word_distance`` and ``kept``. An input column of one of these
-    names is replaced. A null text counts as empty, which fails the base rules. ``n_repeat_words`` compares
+    The added columns are those of ``ADDED``; an input column of such a name is replaced. A null text counts as empty, which fails the base rules. ``n_repeat_words`` compares
     windows of eight words by 64-bit hashes.
 
     ``kept`` is false if the base rules fail or if a histogram of the text lies further than its limit, in
@@ -43,22 +45,41 @@ def judge_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     is a language like any other. Languages with under ``REFERENCE_SHARE`` of the corpus's words are held
     against the characters of the whole corpus, and their common words are not judged.
     """
-    counted = _with_counts(docs, text_col)
     own, overall = _references(docs, text_col, lang_col)
-    joined = counted.join(F.broadcast(own), F.col(f"`{lang_col}`").eqNullSafe(F.col("_lang")), "left")
+    joined = docs.join(F.broadcast(own), F.col(f"`{lang_col}`").eqNullSafe(F.col("_lang")), "left")
+    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     classes = F.coalesce("_classes", F.array(*(F.lit(float(x)) for x in overall)))
-    failed = ((F.col("n_words") < MIN_WORDS)
-              | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    judged = (joined
-              .withColumn("base_failed", failed)
-              .withColumn("character_distance", F.when(~failed, _distance(F.col("_class_counts"), classes)))
-              .withColumn("word_distance", F.when(
-                  ~failed & (F.col("n_words") >= MIN_HISTOGRAM_WORDS) & F.col("_common").isNotNull(),
-                  _distance(_common_counts(F.col("_words"), F.col("_common")), F.col("_shares")))))
-    near = ((F.coalesce("character_distance", F.lit(0.0)) <= MAX_CHARACTER_DISTANCE)
-            & (F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE))
-    return (judged.withColumn("kept", ~F.col("base_failed") & near)
-            .drop("_words", "_class_counts", "_lang", "_common", "_shares", "_classes"))
+    measured = let(_words(text), lambda words: _measures(text, words, F.col("_common"), F.col("_shares"), classes))
+    # A one-element explode: filters on its columns stay above it, so each text is measured once.
+    judged = joined.select(*(F.col(f"`{c}`") for c in docs.columns if c not in ADDED),
+                           F.explode(F.array(measured)).alias("_measures"))
+    near = ((F.coalesce("_measures.character_distance", F.lit(0.0)) <= MAX_CHARACTER_DISTANCE)
+            & (F.coalesce("_measures.word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE))
+    return (judged.select("*", "_measures.*", (~F.col("_measures.base_failed") & near).alias("kept"))
+            .drop("_measures"))
+
+
+def _measures(text: Column, words: Column, common: Column, shares: Column, classes: Column) -> Column:
+    """All columns that ``judge_documents`` adds but the verdict, as one struct."""
+    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
+
+    def counts(word_chars: Column, by_class: Column) -> Column:
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"), word_chars.cast("long").alias("word_chars"),
+            by_class[1 + list(CLASSES).index("symbol")].cast("long").alias("n_symbols"),
+            let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            _repeated_words(words).cast("long").alias("n_repeat_words"), by_class.alias("by_class"))
+
+    def verdicts(c: Column) -> Column:
+        failed = (c.n_words < MIN_WORDS) | (100 * c.n_repeat_words > MAX_REPEATED_PERCENT * c.n_words)
+        comparable = ~failed & (c.n_words >= MIN_HISTOGRAM_WORDS) & common.isNotNull()
+        return F.struct(
+            *(c[name].alias(name) for name in ADDED[:5]), failed.alias("base_failed"),
+            F.when(~failed, _distance(c.by_class, classes)).alias("character_distance"),
+            F.when(comparable, _distance(_common_counts(words, common), shares)).alias("word_distance"))
+
+    return let(let(F.length(F.array_join(words, "")), lambda n: let(
+        _class_counts(text, n), lambda by_class: counts(n, by_class))), verdicts)
 
 
 def _words(text: Column) -> Column:
@@ -67,28 +88,15 @@ def _words(text: Column) -> Column:
 
 
 def _class_counts(text: Column, word_chars: Column) -> Column:
-    """Characters of words by class: ``CLASSES`` in order, then all others."""
-    _, *others = CLASSES.values()
-    rest = F.regexp_replace(text, rf"[\p{{Ll}}{SPACE}]+", "")
-    counts = [word_chars - F.length(rest)]
-    for pattern in others:
-        left = F.regexp_replace(rest, f"[{pattern}]+", "")
-        counts.append(F.length(rest) - F.length(left))
-        rest = left
-    return F.array(*(c.cast("double") for c in [*counts, F.length(rest)]))
-
-
-def _with_counts(docs: DataFrame, text_col: str) -> DataFrame:
-    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
-    counted = docs.withColumn("_words", _words(text))
-    counted = (counted.withColumn("n_words", F.size("_words").cast("long"))
-               .withColumn("word_chars", F.length(F.array_join("_words", "")).cast("long"))
-               .withColumn("n_dup_lines", let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"))
-               .withColumn("n_repeat_words", _repeated_words(F.col("_words")).cast("long"))
-               .withColumn("_class_counts", _class_counts(text, F.col("word_chars"))))
-    symbol = list(CLASSES).index("symbol")
-    return counted.withColumn("n_symbols", F.col("_class_counts")[symbol].cast("long"))
+    """Characters of words by class: lower case, ``CLASSES`` in order, and all others."""
+    def split_up(rest: Column) -> Column:
+        each = F.array(*(F.length(rest) - F.length(F.regexp_replace(rest, f"{pattern}+", ""))
+                         for pattern in CLASSES.values()))
+        return let(each, lambda e: F.transform(F.concat(
+            F.array(word_chars - F.length(rest)), e,
+            F.array(F.length(rest) - F.aggregate(e, F.lit(0), lambda a, b: a + b))), lambda n: n.cast("double")))
+
+    return let(F.regexp_replace(text, rf"[\p{{Ll}}{SPACE}]+", ""), split_up)
 
 
 def _repeated_words(words: Column) -> Column:
@@ -105,8 +113,15 @@ def _repeated_words(words: Column) -> Column:
         reach = F.transform(starts, lambda s, i: F.least(F.lit(WINDOW), F.get(starts, i + 1) - s))
         return F.aggregate(reach, F.lit(0), lambda total, n: total + n)
 
-    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW),
-                         lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(WINDOW))))
+    def doubled(hashes: Column, reach: int) -> Column:
+        """Hashes of windows twice as long, from those of windows of ``reach`` words."""
+        return let(hashes, lambda h: F.zip_with(h, F.slice(h, reach + 1, F.size(h) - reach),
+                                                lambda a, b: F.xxhash64(a, b)))
+
+    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    for reach in (1, 2, 4):
+        hashes = doubled(hashes, reach)
+    hashes = let(hashes, lambda h: F.slice(h, 1, F.size(words) - WINDOW + 1))  # the last ones are incomplete
     return F.when(F.size(words) <= WINDOW, 0).otherwise(let(hashes, count))
 
 
@@ -127,32 +142,32 @@ def _distance(counts: Column, shares: Column) -> Column:
     def part(p: Column, q: Column) -> Column:
         return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
 
-    def divergence(n: Column) -> Column:
-        return total(F.zip_with(counts, shares, lambda c, q: (part(c / n, q) + part(q, c / n)) / 2))
+    def divergence(bound: Column, n: Column) -> Column:
+        return total(F.zip_with(bound, shares, lambda c, q: (part(c / n, q) + part(q, c / n)) / 2))
 
-    return let(total(counts), lambda n: F.when(n > 0, F.sqrt(F.greatest(F.lit(0.0), divergence(n)))))
+    return let(counts, lambda c: let(total(c), lambda n: F.when(
+        n > 0, F.sqrt(F.greatest(F.lit(0.0), divergence(c, n))))))
 
 
 def _references(docs: DataFrame, text_col: str, lang_col: str) -> tuple[DataFrame, list[float]]:
     """Histograms of each large language, and the character classes of the whole corpus.
 
-    One pass over all documents keeps a mergeable sketch of frequent words per language and task. As a
+    Each task keeps a mergeable sketch of the frequent words of every language in its documents. As a
     language needs ``REFERENCE_SHARE`` of all words, at most ``1 / REFERENCE_SHARE`` rows are broadcast.
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    words = docs.select(F.col(f"`{lang_col}`").alias("_lang"), _words(text).alias("words"), text.alias("text"))
-    sized = words.select("_lang", "words",
-                         _class_counts(F.col("text"), F.length(F.array_join("words", ""))).alias("counts"))
-    by_word = sized.select("_lang", "counts", F.posexplode_outer("words").alias("place", "word"))
-    first = F.coalesce("place", F.lit(0)) == 0
-    n_classes = len(CLASSES) + 1
-    by_lang = cut_lineage(by_word.groupBy("_lang").agg(
-        F.count("word").alias("n"),
-        F.expr(f"approx_top_k(word, {COMMON_WORDS}, {SKETCH_ITEMS})").alias("top"),
-        *(F.sum(F.when(first, F.col("counts")[i])).alias(f"c{i}") for i in range(n_classes))))
+    texts = docs.select(F.col(f"`{lang_col}`").alias("_lang"), text.alias("text"))
+    common = (texts.select("_lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("_lang")
+              .agg(F.count("word").alias("n"), F.expr(f"approx_top_k(word, {COMMON_WORDS}, {SKETCH_ITEMS})").alias("top")))
+    n_classes = len(CLASSES) + 2
+    solid = F.length(F.regexp_replace("text", f"[{SPACE}]+", ""))
+    classes = (texts.select("_lang", _class_counts(F.col("text"), solid).alias("counts")).groupBy("_lang")
+               .agg(*(F.sum(F.col("counts")[i]).alias(f"c{i}") for i in range(n_classes)))
+               .withColumnRenamed("_lang", "lang"))
+    by_lang = cut_lineage(common.join(classes, F.col("_lang").eqNullSafe(F.col("lang"))).drop("lang"))
     sums = by_lang.agg(F.sum("n"), *(F.sum(f"c{i}") for i in range(n_classes))).first()
     all_words, chars = sums[0] or 0, [x or 0.0 for x in sums[1:]]
-    own = by_lang.where((F.col("n") > 0) & (F.col("n") >= REFERENCE_SHARE * all_words))
+    own = by_lang.where(F.col("n") >= REFERENCE_SHARE * all_words)
     shares = F.transform("top", lambda t: t["count"] / F.col("n"))
     of_classes = sum(F.col(f"c{i}") for i in range(n_classes))
     return own.select(
