@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm import line_quality as lines
+from sluice.llm.merge_dropout import encode_with_dropout
 from sluice.llm.packing import pack_documents
+from sluice.llm.page_text import extract_pages
 from sluice.llm.quality_rules import judge_documents
 from sluice.llm.simhash import simhash_duplicates
+from sluice.llm.url_filter import Rule, judge_urls
+from sluice.llm.vector_dedup import vector_duplicates
 from sluice.sources.tables import read_table, table_path
 
 MIN_LINE_QUALITY = 0.3  # documents that score lower are predicted bad
@@ -59,3 +63,38 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document goes in sequences of 1024 tokens."""
     return pack_documents(table(spark, data_dir, "documents"), byte_bpe_ranks(), with_tokens=False)
+
+
+def piece_bpe_model() -> str:
+    """The SentencePiece BPE model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+# Hosts and paths that are allowed or blocked whatever the model says.
+URL_RULES = [
+    Rule("allow", "org"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+]
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return vector_duplicates(table(spark, data_dir, "embeddings"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_pages(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or model."""
+    return judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def dropout_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded with a tenth of the merges dropped, and whether it decodes to itself."""
+    return encode_with_dropout(table(spark, data_dir, "documents"), piece_bpe_model(), with_ids=False)
