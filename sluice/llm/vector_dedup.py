@@ -14,7 +14,7 @@ from sluice.llm.components import connected_components, merge_labels
 from sluice.llm.groups import whole_groups
 from sluice.session import cut_lineage
 
-SAMPLE_VECTORS = 20_000  # vectors the codes are learned from, at most
+SAMPLE_VECTORS = 8_000  # vectors the codes are learned from, at most
 ROTATION_STEPS = 50
 CODE_BITS = 64
 TABLES = 8
