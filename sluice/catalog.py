@@ -33,13 +33,15 @@ def _quote_path(path: str) -> str:
 
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                    schema: T.StructType | None = None) -> DataFrame:
-    """Publish files at ``path`` as table ``name`` unless the name exists; return the table.
+    """Publish files at ``path`` as table ``name``, moving the name there if it exists; return the table.
 
     With ``schema`` the table is declared with those columns, so it can be
     created before a stream has written anything to ``path``.
     """
     columns = f"({ddl(schema)})" if schema is not None else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {columns} USING {fmt} LOCATION '{_quote_path(path)}'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{_quote_path(path)}'")
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 

@@ -11,6 +11,8 @@ a column into one bucket.
 
 from __future__ import annotations
 
+from math import isfinite
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def as_long(c: Column, kind: str) -> Column:
 
 def quantile_splits(cuts: list[float] | None) -> list[float]:
     """Bucket edges for a bucketizer: the distinct cut points between -inf and +inf."""
-    inner = sorted({float(c) for c in (cuts or []) if c is not None})
+    inner = sorted({float(c) for c in (cuts or []) if c is not None and isfinite(c)})
     return [float("-inf")] + inner + [float("inf")]
 
 

@@ -9,7 +9,7 @@ most files for a filter on the key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,14 @@ from pyspark.ml.feature import Bucketizer
 from sluice.functions.zorder import as_long, interleave, quantile_splits
 
 ZORDER_KEY = "_zorder_key"
+TARGET_FILE_BYTES = 1 << 30
+
+
+def files_for(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """How many files of about ``target_bytes`` the table stored at ``path`` needs."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return max(1, -(-fs.getContentSummary(folder).getLength() // target_bytes))
 
 
 def clustered(df: DataFrame, by: list[str], files: int) -> DataFrame:
@@ -28,32 +36,32 @@ def clustered(df: DataFrame, by: list[str], files: int) -> DataFrame:
     return df.repartitionByRange(files, *by).sortWithinPartitions(*by)
 
 
-def zorder_key(df: DataFrame, by: list[str], bits: int | None = None, accuracy: int = 10000) -> DataFrame:
+def zorder_key(df: DataFrame, by: list[str], bits: int | None = None) -> DataFrame:
     """``df`` with a Morton key column over ``by``, built from equal-frequency buckets.
 
-    One aggregate computes ``2**bits - 1`` approximate quantile cut points per
-    column (a bounded, small result); a JVM-side bucketizer then assigns each
-    value its bucket by binary search. A column with fewer distinct values than
-    buckets has its bucket numbers stretched over the whole ``bits`` range, so its
-    high bits still carry its order. Nulls go to bucket 0.
+    Approximate quantiles give ``2**bits - 1`` cut points per column (a bounded,
+    small result); a JVM-side bucketizer then assigns each value its bucket by
+    binary search. A column with fewer distinct values than buckets has its bucket
+    numbers stretched over the whole ``bits`` range, so its high bits still carry its
+    order. Nulls, and all values of a column without a finite value, go to bucket 0.
     """
     bits = bits or min(10, 63 // len(by))
     n = 1 << bits
     kinds = {f.name: ("timestamp" if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)) else "number")
              for f in df.schema.fields}
     values = {c: f"_zv_{i}" for i, c in enumerate(by)}
-    staged = df.withColumns({values[c]: F.coalesce(as_long(F.col(c), kinds[c]).cast("double"),
-                                                   F.lit(float("-inf"))) for c in by})
-    probs = [i / n for i in range(1, n)]
-    cuts = staged.agg(*[F.percentile_approx(F.col(values[c]), probs, accuracy).alias(values[c]) for c in by]).first()
+    staged = df.withColumns({values[c]: as_long(F.col(c), kinds[c]).cast("double") for c in by})
+    cuts = staged.approxQuantile(list(values.values()), [i / n for i in range(1, n)], 1 / (4 * n))
     buckets = []
-    for c in by:
-        out = f"{values[c]}_b"
-        splits = quantile_splits(cuts[values[c]])
+    for c, points in zip(by, cuts):
+        out, splits = f"{values[c]}_b", quantile_splits(points)
+        if len(splits) < 3:
+            buckets.append(F.lit(0).cast("long"))
+            continue
         staged = Bucketizer(splits=splits, inputCol=values[c], outputCol=out,
                             handleInvalid="keep").transform(staged)
-        used = len(splits) - 1
-        buckets.append(F.floor(F.col(out) * F.lit(float(n) / used)).cast("long"))
+        stretched = F.floor(F.col(out) * F.lit(float(n) / (len(splits) - 1))).cast("long")
+        buckets.append(F.when(F.col(values[c]).isNull(), 0).otherwise(F.least(stretched, F.lit(n - 1))))
     keyed = staged.withColumn(ZORDER_KEY, interleave(buckets, bits))
     return keyed.drop(*values.values(), *[f"{v}_b" for v in values.values()])
 

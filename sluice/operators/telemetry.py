@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice import schemas
 from sluice.functions.columns import conform, normal_quantile, ratio, reading_time
@@ -25,12 +26,24 @@ def decode_payload(messages: DataFrame) -> DataFrame:
 
 # Explicit parser options. A non-empty option map also keeps Catalyst from splitting
 # one from_json into a separate one-field parse per accessed field.
-JSON_OPTIONS = {"mode": "PERMISSIVE"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+JSON_STRING = r'"(?:[^"\\]|\\.)*"'
+BARE_WORD = "NaN|INF|Infinity"  # numbers that the reader accepts although JSON has none
 
 
-def raw_reading(payload: Column) -> Column:
-    """The payload parsed once against the as-read schema (time still text)."""
-    return F.from_json(payload, schemas.PAYLOAD_AS_READ, JSON_OPTIONS)
+def raw_readings(payload: Column) -> Column:
+    """Every JSON value in the payload, parsed against the as-read schema (time still text).
+
+    Read as an array, text after an object makes the whole payload malformed, and a
+    second object a second element; both would pass unseen if one object were read.
+    """
+    return F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(schemas.PAYLOAD_AS_READ), JSON_OPTIONS)
+
+
+def only_reading(readings: Column, payload: Column) -> Column:
+    """The single object of a payload, or null if it is not exactly one JSON object."""
+    bare = payload.rlike(BARE_WORD) & F.regexp_replace(payload, JSON_STRING, "").rlike(BARE_WORD)
+    return F.when((F.size(readings) == 1) & ~bare, readings[0])
 
 
 def clean_reading(raw: Column, payload: Column) -> Column:
@@ -39,7 +52,7 @@ def clean_reading(raw: Column, payload: Column) -> Column:
     One JSON object with case-sensitive keys. A bad field nulls only itself: the
     time must be ``yyyy-MM-dd HH:mm:ss[.ffffff]`` (read as UTC), the device a JSON
     integer, the temperature a JSON number or the string ``"NaN"``. Text that is
-    not one complete object gives null or a struct of nulls. Other keys are ignored.
+    not one complete object gives null. Other keys are ignored.
     """
     temperature = raw["temperature"]
     # The JSON reader also turns the strings "Infinity"/"INF" into infinities; only "NaN" is accepted.
@@ -59,7 +72,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     parsed exactly once however many fields and filters use it.
     """
     decoded = decode_payload(messages)
-    once = decoded.select("*", F.explode(F.array(raw_reading(F.col("payload")))).alias("_raw"))
+    once = decoded.select("*", F.explode(F.array(raw_readings(F.col("payload")))).alias("_read"))
+    once = once.withColumn("_raw", only_reading(F.col("_read"), F.col("payload"))).drop("_read")
     return once.withColumn("json", clean_reading(F.col("_raw"), F.col("payload"))).drop("_raw")
 
 
@@ -86,7 +100,7 @@ def rejected_readings(parsed: DataFrame) -> DataFrame:
 def quarantine_reason(payload: Column, parsed: Column) -> Column:
     """Why a quarantined record's temperature could not be read."""
     keys = F.json_object_keys(payload)
-    return (F.when(keys.isNull(), F.lit("unparseable"))
+    return (F.when(parsed.isNull() | keys.isNull(), F.lit("unparseable"))
             .when(~F.array_contains(keys, "temperature"), F.lit("missing_temperature"))
             .otherwise(F.lit("bad_temperature")))
 

@@ -16,50 +16,24 @@ from sluice.functions.columns import floor_time
 from sluice.session import cut_lineage
 
 
-def reporting_gaps(readings: DataFrame, min_gap_seconds: float = 300.0,
-                   points_per_chunk: int = 1_000_000) -> DataFrame:
+def reporting_gaps(readings: DataFrame, min_gap_seconds: float = 300.0) -> DataFrame:
     """Periods longer than ``min_gap_seconds`` in which a device sent no reading.
 
-    Over the distinct (device, time) points, each pair of consecutive times more
-    than ``min_gap_seconds`` apart is a gap. Each device's time span is cut into
-    chunks sized from its own density, about ``points_per_chunk`` points each
-    (one small per-device table gives the width). Gaps inside a chunk come from a
-    window over the chunk; gaps across chunks from the last point of one
-    non-empty chunk and the first point of the next. A device that sends a large
-    share of all readings is therefore spread over many tasks instead of being
-    sorted in one. The distinct points are checkpointed to the shared folder.
+    Time is cut into buckets as wide as the shortest gap, so no gap fits inside one:
+    every gap lies between the last reading of a bucket and the first of the device's
+    next bucket that has any. Each device and bucket is reduced to those two times
+    before the shuffle, however many readings it has.
     """
-    # The distinct points feed a self-join and two branches; a checkpoint on shared storage
-    # keeps the readings from being parsed once per branch.
-    points = cut_lineage(readings.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
-                         .select("deviceId", F.unix_micros("timestamp").alias("_us")).distinct())
-    density = (points.groupBy("deviceId")
-               .agg(F.count(F.lit(1)).alias("_n"), F.min("_us").alias("_t0"), F.max("_us").alias("_t1"))
-               .select("deviceId", "_t0",
-                       F.greatest(F.lit(1).cast("long"),
-                                  F.ceil((F.col("_t1") - F.col("_t0") + 1).cast("double")
-                                         * F.lit(float(points_per_chunk)) / F.col("_n")).cast("long"))
-                       .alias("_width")))
-    chunked = (points.join(density, "deviceId")
-               .withColumn("chunk", F.floor((F.col("_us") - F.col("_t0")) / F.col("_width")).cast("long"))
-               .select("deviceId", "chunk", "_us"))
-    in_chunk = Window.partitionBy("deviceId", "chunk").orderBy("_us")
-    walked = chunked.select("deviceId", "chunk", "_us", F.lag("_us").over(in_chunk).alias("_prev"),
-                            F.lead("_us").over(in_chunk).alias("_next"))
-    inside = walked.where(F.col("_prev").isNotNull()).select("deviceId", F.col("_prev").alias("_a"),
-                                                             F.col("_us").alias("_b"))
-    # The first and last point of each chunk, read from the same pass: the cross-chunk
-    # stitch only sees these edge rows (at most two per chunk).
-    edges = walked.where(F.col("_prev").isNull() | F.col("_next").isNull())
-    by_chunk = Window.partitionBy("deviceId").orderBy("chunk", "_us")
-    across = (edges.withColumn("_before", F.lag("_us").over(by_chunk))
-              .withColumn("_before_chunk", F.lag("chunk").over(by_chunk))
-              .where(F.col("_prev").isNull() & (F.col("_before_chunk") < F.col("chunk")))
-              .select("deviceId", F.col("_before").alias("_a"), F.col("_us").alias("_b")))
-    gaps = inside.unionByName(across)
-    gaps = gaps.withColumn("gap_seconds", (F.col("_b") - F.col("_a")).cast("double") / F.lit(1e6))
+    time = F.unix_micros("timestamp")
+    width = max(1, int(min_gap_seconds * 1_000_000))
+    buckets = (readings.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
+               .groupBy("deviceId", ((time - F.pmod(time, F.lit(width))) / width).cast("long").alias("_bucket"))
+               .agg(F.min(time).alias("_first"), F.max(time).alias("_last")))
+    before = F.lag("_last").over(Window.partitionBy("deviceId").orderBy("_bucket"))
+    gaps = (buckets.withColumn("_before", before)
+            .withColumn("gap_seconds", (F.col("_first") - F.col("_before")).cast("double") / F.lit(1e6)))
     return gaps.where(F.col("gap_seconds") > F.lit(float(min_gap_seconds))).select(
-        "deviceId", F.timestamp_micros("_a").alias("gap_start"), F.timestamp_micros("_b").alias("gap_end"),
+        "deviceId", F.timestamp_micros("_before").alias("gap_start"), F.timestamp_micros("_first").alias("gap_end"),
         "gap_seconds")
 
 

@@ -18,17 +18,17 @@ from sluice.operators import audit, layout, telemetry
 from sluice.plans import inputs
 from sluice.plans.audit_reports import EVENTS_CTE
 from sluice.session import new_run_dir
-from sluice.sources.tables import stream_table, table_path
+from sluice.sources.audit_files import stream_audit_json
+from sluice.sources.tables import partitions_to_spread, read_table, stream_table, table_path
 from sluice.streaming import audit as audit_streams
 from sluice.streaming import telemetry as tel
 from sluice.streaming.sinks import await_all
 
-DEFAULT_COPY_FILES = 4
-
 
 def _records_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    return stream_table(spark, table_path(data_dir, "sensor_messages"), schemas.SENSOR_MESSAGES,
-                        max_files_per_trigger=files_per_batch, spread=True)
+    path = table_path(data_dir, "sensor_messages")
+    return stream_table(spark, path, schemas.SENSOR_MESSAGES, max_files_per_trigger=files_per_batch,
+                        partitions=partitions_to_spread(read_table(spark, path, schemas.SENSOR_MESSAGES)))
 
 
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -107,7 +107,7 @@ def running_device_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-device statistics kept current over the record stream, as last published."""
     paths = tel.TelemetryPaths(new_run_dir(spark, "device-stats"))
     await_all([tel.start_device_stats(_records_stream(spark, data_dir), paths)])
-    return _read(spark, paths.device_stats, schemas.DEVICE_STATS).orderBy(F.col("deviceId").asc_nulls_first())
+    return tel.read_device_stats(spark, paths).orderBy(F.col("deviceId").asc_nulls_first())
 
 
 def sensors_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,23 +125,27 @@ def plants_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensure_table(built, name, new_run_dir(spark, "locations"))
 
 
-def silver_clustered(spark: SparkSession, data_dir: str, files: int = DEFAULT_COPY_FILES) -> DataFrame:
-    """A copy of silver in at most ``files`` files clustered by time, published as its own table.
+def silver_clustered(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
+    """A copy of silver clustered by time, published as its own table.
+
+    It has at most ``files`` files, by default as many as ``layout.files_for`` finds for silver's size.
 
     The live silver folder and its checkpoint are only read.
     """
     paths = run_silver(spark, data_dir)
     copy_path = new_run_dir(spark, "silver-clustered")
-    layout.write_copy(layout.clustered(_read(spark, paths.silver, schemas.SILVER), ["timestamp"], files), copy_path)
+    layout.write_copy(layout.clustered(_read(spark, paths.silver, schemas.SILVER), ["timestamp"],
+                                       files or layout.files_for(spark, paths.silver)), copy_path)
     publish_copy(spark, f"{database_for(spark, data_dir)}.iot_silver_clustered", copy_path)
     return _read(spark, copy_path, schemas.SILVER)
 
 
-def gold_zorder(spark: SparkSession, data_dir: str, files: int = DEFAULT_COPY_FILES) -> DataFrame:
+def gold_zorder(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """A copy of gold Z-ordered on window start, end and device, published as its own table."""
     paths = run_gold(spark, data_dir)
     copy_path = new_run_dir(spark, "gold-zorder")
-    ordered = layout.zordered(_read(spark, paths.gold, schemas.GOLD), ["start", "end", "deviceId"], files)
+    ordered = layout.zordered(_read(spark, paths.gold, schemas.GOLD), ["start", "end", "deviceId"],
+                              files or layout.files_for(spark, paths.gold))
     layout.write_copy(ordered, copy_path)
     publish_copy(spark, f"{database_for(spark, data_dir)}.iot_gold_zorder", copy_path)
     return _read(spark, copy_path, schemas.GOLD)
@@ -152,25 +156,38 @@ def gold_zorder(spark: SparkSession, data_dir: str, files: int = DEFAULT_COPY_FI
 def run_audit_ingest(spark: SparkSession, data_dir: str) -> str:
     """Stream every delivered audit file into the event table; publish it as ``logdata``."""
     root = new_run_dir(spark, "audit")
-    files = stream_table(spark, table_path(data_dir, "audit_log_files"), schemas.AUDIT_LOG_FILES, spread=True)
+    path = table_path(data_dir, "audit_log_files")
+    files = stream_table(spark, path, schemas.AUDIT_LOG_FILES,
+                         partitions=partitions_to_spread(read_table(spark, path, schemas.AUDIT_LOG_FILES)))
     table = f"{root}/logdata"
     await_all([audit_streams.start_ingest(audit.events_from_files(files), table, f"{root}/_checkpoints/ingest")])
     register_table(spark, f"{database_for(spark, data_dir)}.logdata", table, schema=schemas.AUDIT_EVENTS)
     return table
 
 
+def ingest_json_files(spark: SparkSession, pattern: str, root: str, name: str = "logdata") -> DataFrame:
+    """Add the audit JSON files that match ``pattern`` and are new since the last run to the event table.
+
+    The table and the record of files read live under ``root``; the table is registered as ``name``.
+    """
+    table = f"{root}/logdata"
+    events = audit_streams.events_from_json_files(stream_audit_json(spark, pattern))
+    await_all([audit_streams.start_ingest(events, table, f"{root}/_checkpoints/ingest")])
+    return register_table(spark, name, table, schema=schemas.AUDIT_EVENTS)
+
+
 def audit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingested audit event table after one incremental run over all delivered files."""
     return _read(spark, run_audit_ingest(spark, data_dir), schemas.AUDIT_EVENTS)
 
 
-def audit_clustered(spark: SparkSession, data_dir: str, files: int = DEFAULT_COPY_FILES) -> DataFrame:
-    """A copy of the ingested event table in at most ``files`` files clustered by event time,
-    published as ``logdata_clustered``; the live table and its checkpoint are only read."""
+def audit_clustered(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
+    """A copy of the ingested event table clustered by event time, in as many files as its size asks for
+    unless ``files`` is given, published as ``logdata_clustered``; the live table is only read."""
     table = run_audit_ingest(spark, data_dir)
     copy_path = new_run_dir(spark, "logdata-clustered")
     live = _read(spark, table, schemas.AUDIT_EVENTS)
-    layout.write_copy(layout.clustered(live, ["timestamp"], files), copy_path)
+    layout.write_copy(layout.clustered(live, ["timestamp"], files or layout.files_for(spark, table)), copy_path)
     publish_copy(spark, f"{database_for(spark, data_dir)}.logdata_clustered", copy_path)
     return _read(spark, copy_path, schemas.AUDIT_EVENTS)
 

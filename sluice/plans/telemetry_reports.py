@@ -178,7 +178,8 @@ def fitted_sensor_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_outside_fitted_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver readings outside the band fitted from the data, with the bounds used."""
-    rows = cut_lineage(inputs.silver(spark, data_dir))  # read twice: to fit the bands and to score
+    rows = cut_lineage(inputs.silver(spark, data_dir)
+                       .select("deviceId", "timestamp", "temperature", "sensor_type"))  # read twice: to fit the bands and to score
     bands = stats.fitted_sensor_band(rows).select("sensor_type", "fitted_min", "fitted_max")
     if inputs.sensor_types(spark, data_dir).count() <= DEFAULT_BROADCAST_ROWS:  # one band per sensor type
         bands = F.broadcast(bands)
@@ -251,7 +252,7 @@ BRONZE_SQL = "WITH" + _PARSED_CTE + "\nSELECT * FROM bronze"
 
 QUARANTINE_SQL = "WITH" + _PARSED_CTE + """
 SELECT seq_no, shard_id, partition_key, arrival_time, data, payload,
-       CASE WHEN payload = '' THEN NULL
+       CASE WHEN NOT json_valid(payload) THEN NULL
             ELSE struct_pack("timestamp" := "timestamp", deviceId := deviceId, temperature := temperature) END
          AS json
 FROM parsed WHERE temperature IS NULL"""

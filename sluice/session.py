@@ -8,6 +8,7 @@ local-mode session without the setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -24,7 +25,7 @@ def shared_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(configured)  # a folder set on the session after start-up
     if configured or in_context:
         return (configured or in_context).rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="sluice-")
     spark.conf.set(CHECKPOINT_DIR_KEY, local)

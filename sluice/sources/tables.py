@@ -8,6 +8,7 @@ file appended later, and a catalog table once registered.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -24,20 +25,20 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
+def partitions_to_spread(df: DataFrame) -> int | None:
+    """The cluster's default parallelism if a batch scan has fewer splits than that, else None."""
+    wanted = df.sparkSession.sparkContext.defaultParallelism
+    return wanted if df.rdd.getNumPartitions() < wanted else None
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
     """Round-robin a batch scan over the cluster's default parallelism when the
     files arrive in fewer splits than that (a few large row groups), so that a
     costly per-row step such as JSON parsing is not left to a handful of tasks.
     A scan that already has enough splits is returned unchanged, with no shuffle.
     """
-    if df.isStreaming:
-        return df
-    try:
-        wanted = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) read the scan as it is
-        return df
-    return df if splits >= wanted else df.repartition(wanted)
+    partitions = None if df.isStreaming else partitions_to_spread(df)
+    return df.repartition(partitions) if partitions else df
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -51,39 +52,15 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def _has_fewer_files(spark: SparkSession, path: str, wanted: int) -> bool:
-    """Whether ``path`` is one file or a folder holding fewer than ``wanted`` data files now."""
-    fs, hpath = _fs_path(spark, path)
-    if not fs.exists(hpath):
-        return True
-    if fs.getFileStatus(hpath).isFile():
-        return True
-    count = 0
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isFile() and not name.startswith(("_", ".")):
-            count += 1
-            if count >= wanted:
-                return False
-    return True
-
-
 def stream_table(spark: SparkSession, path: str, schema: T.StructType, *,
                  max_files_per_trigger: int | None = None, fmt: str = "parquet",
-                 options: dict[str, str] | None = None, spread: bool = False) -> DataFrame:
+                 options: dict[str, str] | None = None, partitions: int | None = None) -> DataFrame:
     """Tail a stored table as a stream: the rows present now, then each file added later.
 
     A file stream watches a folder. A table that is a single file is streamed by
-    watching its folder with a filter on the file's name. With ``spread``, a
-    source that holds fewer files than the cluster's default parallelism is
-    round-robined over that many tasks, so a costly per-row step that follows is
-    not left to one task; a source with many files is read as it is.
+    watching its folder with a filter on the file's name. With ``partitions``, every
+    micro-batch is dealt round-robin over so many tasks; without, no shuffle is added.
     """
-    if spread:
-        wanted = spark.sparkContext.defaultParallelism
-        if _has_fewer_files(spark, path, wanted):
-            return stream_table(spark, path, schema, max_files_per_trigger=max_files_per_trigger, fmt=fmt,
-                                options=options).repartition(wanted)
     reader = spark.readStream.format(fmt).schema(schema)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
@@ -91,17 +68,22 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType, *,
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_file(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
-        return reader.option("pathGlobFilter", name).load(folder or "/")
-    return reader.load(path)
+        stream = reader.option("pathGlobFilter", name).load(folder or "/")
+    else:
+        stream = reader.load(path)
+    return stream.repartition(partitions) if partitions else stream
 
 
-def read_messages(spark: SparkSession, fmt: str, options: dict[str, str] | None = None) -> DataFrame:
+def read_messages(spark: SparkSession, fmt: str, options: dict[str, str] | None = None, *,
+                  body: str = "data", schema: T.StructType | None = None, path: str | None = None) -> DataFrame:
     """Open a message stream from any streaming connector (for example ``kafka``).
 
-    The connector must supply the message body in a ``data`` BINARY column, or
-    the caller renames it so; every other source column is passed through.
+    ``body`` names the connector's column that holds the message (``value`` for Kafka); it becomes
+    ``data`` (BINARY), and every other source column is passed through. File streams also need a
+    ``schema`` and a ``path``.
     """
-    reader = spark.readStream.format(fmt)
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    return reader.load()
+    reader = spark.readStream.format(fmt).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    stream = reader.load(path) if path else reader.load()
+    return stream.withColumn(body, F.col(body).cast("binary")).withColumnRenamed(body, "data")

@@ -186,7 +186,9 @@ def start_device_stats(records: DataFrame, paths: TelemetryPaths, view: str = "s
     """Per-device statistics over the whole stream, kept current in complete mode.
 
     The parsed stream is registered as a temporary view and queried with SQL.
-    Each update replaces the published result, which has one row per device.
+    Each update is written to a folder of its own and read only once complete, so
+    readers keep the last result while the next is written or if writing it fails
+    (see :func:`read_device_stats`). Complete updates stay until their owner removes them.
     """
     spark = records.sparkSession
     telemetry.parse_messages(records).createOrReplaceTempView(view)
@@ -194,13 +196,22 @@ def start_device_stats(records: DataFrame, paths: TelemetryPaths, view: str = "s
     target = paths.device_stats
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        conform(batch, schemas.DEVICE_STATS).coalesce(1).write.mode("overwrite").parquet(target)
+        conform(batch, schemas.DEVICE_STATS).write.mode("overwrite").parquet(f"{target}/update-{batch_id:020d}")
 
     writer = (stats.writeStream.outputMode("complete").foreachBatch(publish).queryName(paths.query_name("device_stats"))
               .option("checkpointLocation", paths.checkpoint("device_stats")))
     return with_trigger(writer, available_now, processing_time).start()
 
 
+def read_device_stats(spark: SparkSession, paths: TelemetryPaths) -> DataFrame:
+    """The latest complete update of the per-device statistics; empty before the first."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{paths.device_stats}/update-*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    done = sorted(f.getPath().getParent().toString() for f in found or [])
+    return (spark.read.schema(schemas.DEVICE_STATS).parquet(done[-1]) if done
+            else spark.createDataFrame([], schemas.DEVICE_STATS))
+
+
 # ---------------------------------------------------------------- the whole chain
 
 @dataclass

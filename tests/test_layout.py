@@ -79,3 +79,28 @@ def test_publish_copy_repoints_the_name(spark):
     assert publish_copy(spark, "layout_check.copy", f"{root}/v1").count() == 3
     assert publish_copy(spark, "layout_check.copy", f"{root}/v2").count() == 5
     assert spark.read.parquet(f"{root}/v1").count() == 3  # the earlier copy stays where it was
+
+
+def test_file_count_follows_the_stored_bytes(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    spark.range(20_000).write.parquet(f"{root}/small")
+    spark.range(200_000).write.parquet(f"{root}/large")
+    small, large = (layout.files_for(spark, f"{root}/{t}", target_bytes=20_000) for t in ("small", "large"))
+    assert 1 <= small < large and layout.files_for(spark, f"{root}/large") == 1
+
+
+def test_zorder_of_empty_constant_and_null_columns(spark):
+    df = spark.range(100).select("id", F.lit(7).alias("same"), F.when(F.col("id") % 10 > 0, F.col("id")).alias("some"),
+                                 F.lit(None).cast("timestamp").alias("none"))
+    by = ["same", "some", "none"]
+    assert same_rows(layout.zordered(df, by, 3), df)
+    assert layout.zordered(df.limit(0), by, 3).count() == 0
+
+
+def test_registering_again_moves_the_name(spark):
+    from sluice.catalog import register_table
+    root = tempfile.mkdtemp(prefix="run-")
+    spark.sql("CREATE DATABASE IF NOT EXISTS layout_check")
+    for n in (3, 5):
+        spark.range(n).write.parquet(f"{root}/{n}")
+        assert register_table(spark, "layout_check.moved", f"{root}/{n}").count() == n

@@ -199,3 +199,25 @@ def test_time_buckets_floor_before_the_epoch(spark):
         (0, 0, "1970-01-01"),
         (1709596740_000_000, 1709593200_000_000, "2024-03-04"),
     ]
+
+
+def test_only_one_complete_json_object_is_a_reading(spark):
+    # Payloads made up for the test.
+    good = '{"timestamp": "2024-03-04 00:00:01", "deviceId": 1, "temperature": 1.0}'
+    payloads = [good, good + " x", good + good, f"{good},{good}", good.replace('"', "'"), good[:-1], f"[{good}]",
+                good.replace("1.0", "NaN"), good.replace("1.0", '"NaN"'), good.replace(":01", ":01\\n")]
+    parsed = telemetry.parse_messages(_messages(spark, payloads)).select(
+        "json", telemetry.quarantine_reason(F.col("payload"), F.col("json")).alias("reason")).collect()
+    assert [r["json"] is not None for r in parsed] == [True, *[False] * 7, True, True]
+    assert {r["reason"] for r in parsed[1:8]} == {"unparseable"}
+    assert parsed[9]["json"]["timestamp"] is None
+
+
+def test_message_body_column_of_another_name(spark, tmp_path):
+    from sluice.sources.tables import read_messages
+    df = spark.createDataFrame([("k", "text")], "key string, value string")
+    df.write.json(f"{tmp_path}/in")
+    stream = read_messages(spark, "json", body="value", schema=df.schema, path=f"{tmp_path}/in")
+    query = stream.writeStream.format("memory").queryName("bodies").trigger(availableNow=True).start()
+    query.awaitTermination(60)
+    assert [(r["key"], bytes(r["data"])) for r in spark.table("bodies").collect()] == [("k", b"text")]

@@ -54,7 +54,7 @@ def test_late_readings_match_brute_force(spark):
     assert got == expected and sum(expected.values()) > 10
 
 
-def test_reporting_gaps_match_brute_force_across_chunks(spark):
+def test_reporting_gaps_match_brute_force_across_buckets(spark):
     rng = random.Random(11)
     rows = []
     for device in (1, 2, 3, None):
@@ -64,10 +64,10 @@ def test_reporting_gaps_match_brute_force_across_chunks(spark):
             rows.append((device, t))
             if rng.random() < 0.1:
                 rows.append((device, t))  # the same reading time twice
-    rows.append((4, None))
+    rows += [(4, None), (1, -1_700_000_000), (3, -299)]  # and clocks that were reset
     rows.append((5, 10))  # a device with one reading gives no gap
     df = spark.createDataFrame([(_ts(t), d, 1.0) for d, t in rows], "timestamp timestamp, deviceId int, temperature double")
-    got = Counter(spark_rows(timeseries.reporting_gaps(df, points_per_chunk=7)))
+    got = Counter(spark_rows(timeseries.reporting_gaps(df)))
 
     expected = Counter()
     for device in {d for d, t in rows if d is not None}:
