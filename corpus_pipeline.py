@@ -13,7 +13,7 @@ from sluice.llm import queries
 from sluice.llm.line_quality import score_documents
 from sluice.llm.packing import pack_documents
 from sluice.llm.quality_rules import judge_documents
-from sluice.llm.simhash import simhash_duplicates
+from sluice.llm.simhash import one_of_each_group
 from sluice.session import new_run_dir
 
 
@@ -30,8 +30,7 @@ def keep_good_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    copies = simhash_duplicates(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return one_of_each_group(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

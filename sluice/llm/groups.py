@@ -1,4 +1,4 @@
-"""Reading complete groups inside a task from rows that Spark has dealt and sorted by a key."""
+"""Comparing the rows of a group with each other: large groups are split, complete ones read inside a task."""
 
 from __future__ import annotations
 
@@ -6,6 +6,24 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def in_tiles(rows: DataFrame, key: str, member: str, tile_rows: int) -> DataFrame:
+    """Split groups of over ``tile_rows`` rows, so that no task gets a whole one and all pairs still meet.
+
+    The rows of a large group are dealt to tiles by a hash of ``member``, and each pair of tiles makes a
+    smaller group: adds ``tile``, and the pair as ``low`` and ``high``. Other groups have the one tile 0.
+    The broadcast table has a row for each large group, so at most one for ``tile_rows`` input rows.
+    """
+    large = (rows.groupBy(key).count().where(F.col("count") > tile_rows)
+             .select(key, F.ceil(F.col("count") / tile_rows).alias("tiles")))
+    tiles = F.coalesce("tiles", F.lit(1).cast("long"))
+    tiled = (rows.join(F.broadcast(large), key, "left").withColumn("tile", F.pmod(F.xxhash64(member), tiles))
+             .select("*", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)).alias("other")))
+    return (tiled.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+            .drop("tiles", "other"))
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.components import connected_components, merge_labels
-from sluice.llm.groups import whole_groups
+from sluice.llm.groups import in_tiles, whole_groups
 from sluice.session import cut_lineage
 
 HASH_SEED = 42
 BITS = 64
+TILE_PRINTS = 1 << 16  # a larger bucket is searched tile by tile, in separate groups
 LEAF = 16  # fingerprints in a leaf of the index, and nodes under an upper node
 BLOCK = 1 << 20  # comparisons held in memory at once
 
@@ -25,23 +27,60 @@ def simhash_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: in
     """Fingerprint every document and group those linked by fingerprints at most ``max_distance`` bits apart.
 
     Returns ``id_col``, ``fingerprint`` (16 lowercase hex digits) and ``component_id``, the smallest id that
-    can be reached over links. A text with fewer than ``shingle_words`` words is one shingle; a null, empty
-    or blank text has fingerprint zero, which links like any other. Rows with a null id get a fingerprint
-    and, if a document with an id shares it, that document's component. Repeated ids are kept as rows.
+    can be reached over links, which is null if no document of the group has an id. A text with fewer than
+    ``shingle_words`` words is one shingle; a null, empty or blank text has fingerprint zero, which links
+    like any other. Rows with a repeated id are documents of their own.
+    """
+    return _grouped(docs, shingle_words, max_distance, id_col, text_col).select(
+        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4,
+                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Keep one document of each group of ``simhash_duplicates``, with all its columns.
+
+    The smallest id stays. Of several rows with that id, the text with the smallest hash stays, and of rows
+    that repeat id and text any one. Documents without an id stay only if none of their group has one.
+    """
+    grouped = cut_lineage(_grouped(docs, shingle_words, max_distance, id_col, text_col)
+                          .select("id", "mark", "group", "component_id"))
+    is_first = F.col("id").eqNullSafe(F.col("component_id"))
+    firsts = grouped.where(is_first)
+    repeated = cut_lineage(firsts.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"),
+                                                       F.min("mark").alias("mark")).where("n > 1"))
+    others = (grouped.where(~is_first).select("id", "mark")
+              .union(firsts.join(repeated.select("group"), "group", "left_semi").select("id", "mark")))
+
+    marked = docs.select(F.struct("*").alias("row"), F.col(f"`{id_col}`").cast("long").alias("id"),
+                         F.xxhash64(f"`{text_col}`").alias("mark"))
+
+    def matching(rows: DataFrame, how: str) -> DataFrame:
+        rows = rows.select(F.col("id").alias("other_id"), F.col("mark").alias("other_mark"))
+        return marked.join(rows, F.col("id").eqNullSafe(F.col("other_id")) & (F.col("mark") == F.col("other_mark")), how)
+
+    kept = matching(others, "left_anti").select("row.*")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(matching(repeated, "left_semi").dropDuplicates(["id", "mark"]).select("row.*"))
+
 
-    Equal fingerprints are first merged into one. A pair within the distance agrees on at least one of
-    ``max_distance + 1`` bands of bits, so fingerprints are dealt by band value, and each bucket is searched
-    with an index of its own (``linked_in_buckets``). Tasks return a spanning set of links, not all pairs.
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str) -> DataFrame:
+    """``id``, ``print``, ``mark`` (hash of the text), ``group`` and ``component_id`` of every document.
+
+    Equal fingerprints are first merged into one; a group is named by its smallest fingerprint.
     """
-    marked = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    text = F.col(f"`{text_col}`")
+    marked = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.xxhash64(text).alias("mark"), text.alias("text"))
     prints = cut_lineage(marked.mapInArrow(lambda batches: _fingerprints(batches, shingle_words),
-                                           "id long, print long"))
-    nodes = prints.groupBy("print").agg(F.min("id").alias("node"))
-    components = connected_components(_links(nodes.where(F.col("node").isNotNull()), max_distance))
-    known = (nodes.join(components, "node", "left")
-             .select("print", F.coalesce("component", "node").alias("component_id")))
-    return prints.join(known, "print", "left").select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+                                           "id long, mark long, print long"))
+    nodes = cut_lineage(prints.groupBy("print").agg(F.min("id").alias("lowest")))
+    components = connected_components(_links(nodes, max_distance)).withColumnsRenamed({"node": "print", "component": "group"})
+    linked = nodes.join(components, "print")
+    smallest = linked.groupBy("group").agg(F.min("lowest").alias("component_id"))
+    known = (nodes.join(components.join(smallest, "group"), "print", "left")
+             .select("print", F.coalesce("group", "print").alias("group"),
+                     F.when(F.col("group").isNull(), F.col("lowest")).otherwise(F.col("component_id")).alias("component_id")))
+    return prints.join(known, "print")
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -60,27 +99,41 @@ def _fingerprints(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iter
     for batch in batches:
         prints = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column("text")),
                              dtype=np.uint64, count=batch.num_rows)
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(prints.view(np.int64))], ["id", "print"])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("mark"), pa.array(prints.view(np.int64))],
+                                         ["id", "mark", "print"])
 
 
-def _links(nodes: DataFrame, max_distance: int) -> DataFrame:
-    """Spanning links between distinct fingerprints (``print``, ``node``) within the distance."""
-    bands = max_distance + 1
+def band_masks(max_distance: int) -> list[int]:
+    """Pairs of bands, as bit masks, of which two fingerprints within the distance agree on at least one.
+
+    The bits are cut into ``max_distance + 2`` bands. Differing bits touch all but two bands at most.
+    """
+    bands = max_distance + 2
     edges = [BITS * i // bands for i in range(bands + 1)]
-    values = [F.shiftrightunsigned("print", start).bitwiseAND((1 << (end - start)) - 1)
-              .bitwiseOR(F.lit(i << 56)) for i, (start, end) in enumerate(zip(edges, edges[1:]))]
-    dealt = (nodes.select("print", "node", F.explode(F.array(*values)).alias("bucket"))
-             .repartition("bucket").sortWithinPartitions("bucket"))
+    return [sum((1 << edges[i + 1]) - (1 << edges[i]) for i in pair) for pair in combinations(range(bands), 2)]
+
+
+def _links(nodes: DataFrame, max_distance: int) -> DataFrame:
+    """Spanning links, not all pairs, between the distinct values of ``print`` within the distance.
+
+    Fingerprints are dealt by the bits of each pair of bands, and each bucket is searched with an index of
+    its own (``linked_in_buckets``).
+    """
+    masks = np.array(band_masks(max_distance), dtype=np.uint64).view(np.int64).tolist()
+    values = [F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(mask))) for i, mask in enumerate(masks)]
+    placed = in_tiles(nodes.select("print", F.explode(F.array(*values)).alias("key")), "key", "print", TILE_PRINTS)
+    bucket = F.when(F.col("high") == 0, F.col("key")).otherwise(F.xxhash64("key", "low", "high"))
+    dealt = placed.select("print", bucket.alias("bucket")).repartition("bucket").sortWithinPartitions("bucket")
     return dealt.mapInArrow(lambda batches: _bucket_links(batches, max_distance), "a long, b long")
 
 
 def _bucket_links(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     for table in whole_groups(batches, "bucket"):
-        bucket, prints, node = (table.column(c).to_numpy() for c in ("bucket", "print", "node"))
+        bucket, prints = (table.column(c).to_numpy() for c in ("bucket", "print"))
         order, labels = linked_in_buckets(bucket, prints.view(np.uint64), max_distance)
-        node = node[order]
+        prints = prints[order]
         apart = np.flatnonzero(labels != np.arange(len(labels)))
-        yield pa.RecordBatch.from_arrays([pa.array(node[apart]), pa.array(node[labels[apart]])], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(prints[apart]), pa.array(prints[labels[apart]])], ["a", "b"])
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.components import connected_components, merge_labels
-from sluice.llm.groups import whole_groups
+from sluice.llm.groups import in_tiles, whole_groups
 from sluice.session import cut_lineage
 
 SAMPLE_VECTORS = 8_000  # vectors the codes are learned from, at most
@@ -131,13 +131,8 @@ def _links(merged: DataFrame, code: BinaryCode, min_cosine: float) -> DataFrame:
 
     coded = cut_lineage(merged.select("node", "copies", "vector").mapInArrow(
         keyed, "node long, copies long, vector array<double>, keys array<long>"))
-    # At most TABLES * 2 ** KEY_BITS buckets exist, so this table is small whatever the input.
-    sizes = coded.select(F.explode("keys").alias("key")).groupBy("key").agg(
-        F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("tiles"))
-    placed = (coded.select("*", F.explode("keys").alias("key")).join(F.broadcast(sizes), "key")
-              .withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
-              .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("other")))
-    task = F.shiftleft("key", 40) + F.shiftleft(F.least("tile", "other"), 20) + F.greatest("tile", "other")
+    placed = in_tiles(coded.select("*", F.explode("keys").alias("key")), "key", "node", TILE_ROWS)
+    task = F.shiftleft("key", 40) + F.shiftleft("low", 20) + F.col("high")
     dealt = (placed.select(task.alias("task"), "tile", "node", "copies", "vector", "keys")
              .repartition("task").sortWithinPartitions("task"))
     return dealt.mapInArrow(lambda batches: _count(batches, min_cosine), "node long, links long, fellow long")

@@ -7,7 +7,7 @@ import pytest
 
 from sluice.llm import queries
 from sluice.llm.components import connected_components, merge_labels
-from sluice.llm.simhash import fingerprint, linked_in_buckets, simhash_duplicates
+from sluice.llm.simhash import band_masks, fingerprint, linked_in_buckets, one_of_each_group, simhash_duplicates
 from sluice.llm.vector_dedup import vector_duplicates
 
 
@@ -54,6 +54,33 @@ def test_simhash_groups_match_all_pairs(spark, data_root):
     assert (expected == got.component_id).all()
 
 
+@pytest.mark.parametrize("distance", [0, 1, 4, 7])
+def test_close_fingerprints_share_two_bands(distance):
+    random, masks = np.random.default_rng(distance), band_masks(distance)
+    for _ in range(500):
+        differing = sum(1 << int(bit) for bit in random.choice(64, distance, replace=False))
+        assert any(differing & mask == 0 for mask in masks)
+
+
+def test_large_simhash_buckets_are_searched_in_tiles(spark, monkeypatch):
+    from sluice.llm import simhash
+
+    docs = spark.createDataFrame([(i, f"w{i % 70} " + "the same words again " * 30) for i in range(140)], "doc_id long, text string")
+    whole = sorted(simhash_duplicates(docs, 1, 4).collect())
+    monkeypatch.setattr(simhash, "TILE_PRINTS", 2)
+    assert sorted(simhash_duplicates(docs, 1, 4).collect()) == whole
+
+
+def test_one_document_of_each_group_stays(spark):
+    rows = [(7, "a b", 1), (3, "A b", 2), (3, "A b", 2), (3, "c d", 3), (9, "c d", 4), (None, "c d", 5), (None, "x", 6),
+            (None, "x", 6), (5, None, 7), (6, "", 8), (8, "own", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, id int")
+    got = one_of_each_group(docs)
+    assert got.columns == docs.columns
+    assert sorted(r.id for r in got.collect()) == [2, 3, 6, 7, 9]
+    assert one_of_each_group(docs.limit(0)).count() == 0
+
+
 def test_simhash_of_odd_texts(spark):
     rows = [(5, None, 1), (4, "", 1), (3, " \n", 1), (2, "A b", 1), (2, "a B", 1), (None, "a b", 1), (9, "word " * 9000, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, fingerprint int")
