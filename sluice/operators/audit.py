@@ -72,11 +72,12 @@ def events_table(events: DataFrame) -> DataFrame:
     return events.select(*EVENT_COLUMNS)
 
 
-def dedup_events(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def dedup_events(events: DataFrame, columns: list[str] | None = None, where: Column | None = None) -> DataFrame:
     """Drop repeated events: one row per ``eventID``, the copy from the earliest delivered file.
 
     ``columns`` limits the output to those event columns, so only they travel
-    through the shuffle (all columns when omitted).
+    through the shuffle (all columns when omitted). ``where`` keeps the events whose
+    chosen copy fulfils it; copies that do not travel as a null.
 
     Redelivered files and an event repeated at the start of the next file carry
     the same ``eventID``. Among copies, the one delivered first wins, then the
@@ -90,9 +91,9 @@ def dedup_events(events: DataFrame, columns: list[str] | None = None) -> DataFra
                           F.col("record_no").cast("string"))
     key = F.coalesce(F.concat(F.lit("\u0003"), F.col("eventID")), own_key)
     keep = columns or events.columns
-    return (events.groupBy(key.alias("_event_key"))
-            .agg(F.min_by(F.struct(*keep), order).alias("_e"))
-            .select("_e.*"))
+    event = F.struct(*keep) if where is None else F.when(where, F.struct(*keep))
+    return (events.groupBy(key.alias("_event_key")).agg(F.min_by(event, order).alias("_e"))
+            .where(F.col("_e").isNotNull()).select("_e.*"))
 
 
 def file_yield(body: Column) -> Column:

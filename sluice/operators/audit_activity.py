@@ -44,6 +44,38 @@ def _arn() -> Column:
     return F.col("userIdentity.arn")
 
 
+def _denied() -> Column:
+    return (F.col("errorCode") == "AccessDenied") & _arn().isNotNull()
+
+
+def _write_without_mfa() -> Column:
+    return ((F.col("readOnly") == F.lit(False)) & F.col("errorCode").isNull()
+            & (F.col("userIdentity.sessionContext.attributes.mfaAuthenticated") == "false"))
+
+
+def _console_login() -> Column:
+    return F.col("eventName") == "ConsoleLogin"
+
+
+def _cross_account() -> Column:
+    return F.col("userIdentity.accountId") != F.col("recipientAccountId")
+
+
+def _by_root() -> Column:
+    return F.col("userIdentity.type") == "Root"
+
+
+# Which events a selective profile counts; the others need not travel through a shuffle.
+COUNTS = {
+    "errors_by_principal": _error,
+    "top_denied_principals": _denied,
+    "writes_without_mfa": _write_without_mfa,
+    "console_logins": _console_login,
+    "cross_account_calls": _cross_account,
+    "root_activity": _by_root,
+}
+
+
 def _first_last() -> list[Column]:
     return [F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts")]
 
@@ -118,8 +150,7 @@ def errors_by_principal(events: DataFrame) -> DataFrame:
 
 def top_denied_principals(events: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` callers with the most access-denied events, ranked (ties by ARN)."""
-    ev = events.where((F.col("errorCode") == "AccessDenied") & _arn().isNotNull())
-    per = ev.groupBy(_arn().alias("arn")).agg(F.count(F.lit(1)).alias("denied"))
+    per = events.where(_denied()).groupBy(_arn().alias("arn")).agg(F.count(F.lit(1)).alias("denied"))
     order = [F.col("denied").desc(), F.col("arn").asc()]
     best = per.orderBy(*order).limit(n)
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "arn", "denied")
@@ -127,10 +158,8 @@ def top_denied_principals(events: DataFrame, n: int = 10) -> DataFrame:
 
 def writes_without_mfa(events: DataFrame) -> DataFrame:
     """Successful writes by sessions that did not authenticate with a second factor."""
-    cond = ((F.col("readOnly") == F.lit(False)) & F.col("errorCode").isNull()
-            & (F.col("userIdentity.sessionContext.attributes.mfaAuthenticated") == "false"))
-    return events.where(cond).select("eventID", "timestamp", _arn().alias("arn"), "eventSource", "eventName",
-                                     "sourceIPAddress")
+    return events.where(_write_without_mfa()).select("eventID", "timestamp", _arn().alias("arn"), "eventSource",
+                                                     "eventName", "sourceIPAddress")
 
 
 def source_ip_activity(events: DataFrame) -> DataFrame:
@@ -158,7 +187,7 @@ def principal_activity(events: DataFrame) -> DataFrame:
 
 def console_logins(events: DataFrame) -> DataFrame:
     """Console sign-ins with their outcome and whether a second factor was used."""
-    ev = events.where(F.col("eventName") == "ConsoleLogin")
+    ev = events.where(_console_login())
     return ev.select("eventID", "timestamp", F.col("userIdentity.userName").alias("user_name"), _arn().alias("arn"),
                      "sourceIPAddress", F.col("responseElements").getItem("ConsoleLogin").alias("outcome"),
                      F.get_json_object("additionalEventData", "$.MFAUsed").alias("mfa_used"))
@@ -175,11 +204,9 @@ def access_key_usage(events: DataFrame) -> DataFrame:
 
 def cross_account_calls(events: DataFrame) -> DataFrame:
     """Events where a caller from one account acted in another."""
-    caller = F.col("userIdentity.accountId")
-    return (events.where(caller.isNotNull() & F.col("recipientAccountId").isNotNull()
-                         & (caller != F.col("recipientAccountId")))
-            .select("eventID", "timestamp", caller.alias("caller_account"), "recipientAccountId", _arn().alias("arn"),
-                    "eventSource", "eventName"))
+    return events.where(_cross_account()).select(
+        "eventID", "timestamp", F.col("userIdentity.accountId").alias("caller_account"), "recipientAccountId",
+        _arn().alias("arn"), "eventSource", "eventName")
 
 
 def resource_access(events: DataFrame) -> DataFrame:
@@ -192,7 +219,7 @@ def resource_access(events: DataFrame) -> DataFrame:
 
 def root_activity(events: DataFrame) -> DataFrame:
     """Every action taken with the account root identity."""
-    return (events.where(F.col("userIdentity.type") == "Root")
+    return (events.where(_by_root())
             .select("eventID", "timestamp", "recipientAccountId", "eventSource", "eventName", "sourceIPAddress",
                     "errorCode"))
 

@@ -24,7 +24,8 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _unique(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
-    return inputs.audit_dedup_events(spark, data_dir, *activity.NEEDS[report])
+    counts = activity.COUNTS.get(report)
+    return inputs.audit_dedup_events(spark, data_dir, *activity.NEEDS[report], where=counts() if counts else None)
 
 
 def ingest(spark: SparkSession, data_dir: str) -> DataFrame:

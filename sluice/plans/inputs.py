@@ -7,7 +7,7 @@ reach the Parquet readers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice import schemas
@@ -92,6 +92,6 @@ def audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.events_from_files(audit_files(spark, data_dir))
 
 
-def audit_dedup_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Ingested audit events with repeated copies of one event removed (only ``columns``, if given)."""
-    return audit.dedup_events(audit_events(spark, data_dir), list(columns) or None)
+def audit_dedup_events(spark: SparkSession, data_dir: str, *columns: str, where: Column | None = None) -> DataFrame:
+    """Ingested audit events with repeated copies of one event removed (only ``columns`` and matches, if given)."""
+    return audit.dedup_events(audit_events(spark, data_dir), list(columns) or None, where)
