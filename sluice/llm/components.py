@@ -42,7 +42,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         found = (rounds.pop().join(later, "component", "left")
                  .select("node", F.coalesce("last", "component").alias("component")))
     found = cut_lineage(found)
-    smallest = found.groupBy("component").agg(F.min(F.least("node", "component")).alias("smallest"))
+    # Stored first, so that Spark can split a large component in the join.
+    smallest = cut_lineage(found.groupBy("component").agg(F.min(F.least("node", "component")).alias("smallest")))
     return found.join(smallest, "component").select("node", F.col("smallest").alias("component"))
 
 

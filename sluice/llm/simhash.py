@@ -74,13 +74,14 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str
     prints = cut_lineage(marked.mapInArrow(lambda batches: _fingerprints(batches, shingle_words),
                                            "id long, mark long, print long"))
     nodes = cut_lineage(prints.groupBy("print").agg(F.min("id").alias("lowest")))
-    components = connected_components(_links(nodes, max_distance)).withColumnsRenamed({"node": "print", "component": "group"})
-    linked = nodes.join(components, "print")
-    smallest = linked.groupBy("group").agg(F.min("lowest").alias("component_id"))
-    known = (nodes.join(components.join(smallest, "group"), "print", "left")
-             .select("print", F.coalesce("group", "print").alias("group"),
-                     F.when(F.col("group").isNull(), F.col("lowest")).otherwise(F.col("component_id")).alias("component_id")))
-    return prints.join(known, "print")
+    # Joins below are between stored tables, so that Spark can split the rows of a large group or a frequent text.
+    components = cut_lineage(connected_components(_links(nodes, max_distance))
+                             .withColumnsRenamed({"node": "print", "component": "group"}))
+    smallest = cut_lineage(nodes.join(components, "print").groupBy("group").agg(F.min("lowest").alias("component_id")))
+    known = nodes.join(components.join(smallest, "group"), "print", "left").select(
+        "print", F.coalesce("group", "print").alias("group"),
+        F.when(F.col("group").isNull(), F.col("lowest")).otherwise(F.col("component_id")).alias("component_id"))
+    return prints.join(cut_lineage(known), "print")
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
