@@ -12,20 +12,21 @@ from pyspark.sql import functions as F
 from sluice.llm import queries
 from sluice.llm.line_quality import score_documents
 from sluice.llm.packing import pack_documents
-from sluice.llm.quality_rules import judge_documents
+from sluice.llm.quality_rules import regular_documents, unused_name
 from sluice.llm.simhash import one_of_each_group
 from sluice.session import new_run_dir
 
 
 def keep_regular_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return judge_documents(docs).where("kept").select(*docs.columns)
+    return regular_documents(docs)
 
 
 def keep_good_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose lines are mostly bad, by a model fitted on the labelled raw documents."""
-    scored = score_documents(docs, queries.line_model(spark, data_dir), score_col="line_quality")
-    return scored.where(F.col("line_quality") >= queries.MIN_LINE_QUALITY).select(*docs.columns)
+    score = unused_name(docs, "line_quality")
+    scored = score_documents(docs, queries.line_model(spark, data_dir), score_col=score)
+    return scored.where(F.col(score) >= queries.MIN_LINE_QUALITY).drop(score)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

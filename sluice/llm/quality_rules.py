@@ -29,6 +29,14 @@ ADDED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
          "character_distance", "word_distance", "kept")
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it until no column has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def let(value: Column, body) -> Column:
     """``body`` applied to ``value``, which is computed once however often the body uses it."""
     return F.transform(F.array(value), body)[0]
@@ -37,26 +45,42 @@ def let(value: Column, body) -> Column:
 def judge_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Add quality counts and a verdict to every document; all input columns stay, in front.
 
-    The added columns are those of ``ADDED``; an input column of such a name is replaced. A null text counts as empty, which fails the base rules. ``n_repeat_words`` compares
-    windows of eight words by 64-bit hashes.
+    The added columns are those of ``ADDED``; an input column of such a name is replaced. A null text counts
+    as empty, which fails the base rules. ``n_repeat_words`` compares windows of eight words by 64-bit hashes.
 
     ``kept`` is false if the base rules fail or if a histogram of the text lies further than its limit, in
     Jensen-Shannon distance, from that of the document's language over the whole corpus. A missing language
     is a language like any other. Languages with under ``REFERENCE_SHARE`` of the corpus's words are held
     against the characters of the whole corpus, and their common words are not judged.
     """
+    judged, found = _judged(docs, text_col, lang_col)
+    return judged.select(*(F.col(f"`{c}`") for c in docs.columns if c.lower() not in ADDED),
+                         *(F.col(found)[c].alias(c) for c in ADDED[:-1]), _is_kept(F.col(found)).alias("kept"))
+
+
+def regular_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The documents that ``judge_documents`` keeps, with their own columns only, whatever their names."""
+    judged, found = _judged(docs, text_col, lang_col)
+    return judged.where(_is_kept(F.col(found))).select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
+def _judged(docs: DataFrame, text_col: str, lang_col: str) -> tuple[DataFrame, str]:
+    """The documents with a struct of their measures, and the name of that column."""
     own, overall = _references(docs, text_col, lang_col)
-    joined = docs.join(F.broadcast(own), F.col(f"`{lang_col}`").eqNullSafe(F.col("_lang")), "left")
+    reference, found = unused_name(docs, "reference"), unused_name(docs, "measures")
+    of_lang = F.col(reference)
+    joined = docs.join(F.broadcast(own.select(F.struct("*").alias(reference))),
+                       F.col(f"`{lang_col}`").eqNullSafe(of_lang.lang), "left")
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    classes = F.coalesce("_classes", F.array(*(F.lit(float(x)) for x in overall)))
-    measured = let(_words(text), lambda words: _measures(text, words, F.col("_common"), F.col("_shares"), classes))
+    classes = F.coalesce(of_lang.classes, F.array(*(F.lit(float(x)) for x in overall)))
+    measured = let(_words(text), lambda words: _measures(text, words, of_lang.common, of_lang.shares, classes))
     # A one-element explode: filters on its columns stay above it, so each text is measured once.
-    judged = joined.select(*(F.col(f"`{c}`") for c in docs.columns if c not in ADDED),
-                           F.explode(F.array(measured)).alias("_measures"))
-    near = ((F.coalesce("_measures.character_distance", F.lit(0.0)) <= MAX_CHARACTER_DISTANCE)
-            & (F.coalesce("_measures.word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE))
-    return (judged.select("*", "_measures.*", (~F.col("_measures.base_failed") & near).alias("kept"))
-            .drop("_measures"))
+    return joined.select(*(F.col(f"`{c}`") for c in docs.columns), F.explode(F.array(measured)).alias(found)), found
+
+
+def _is_kept(found: Column) -> Column:
+    return (~found.base_failed & (F.coalesce(found.character_distance, F.lit(0.0)) <= MAX_CHARACTER_DISTANCE)
+            & (F.coalesce(found.word_distance, F.lit(0.0)) <= MAX_WORD_DISTANCE))
 
 
 def _measures(text: Column, words: Column, common: Column, shares: Column, classes: Column) -> Column:
@@ -171,8 +195,8 @@ def _references(docs: DataFrame, text_col: str, lang_col: str) -> tuple[DataFram
     shares = F.transform("top", lambda t: t["count"] / F.col("n"))
     of_classes = sum(F.col(f"c{i}") for i in range(n_classes))
     return own.select(
-        "_lang", F.transform("top", lambda t: t["item"]).alias("_common"),
+        F.col("_lang").alias("lang"), F.transform("top", lambda t: t["item"]).alias("common"),
         F.concat(shares, F.array(F.greatest(F.lit(0.0), 1 - F.aggregate(shares, F.lit(0.0), lambda a, b: a + b))))
-        .alias("_shares"),
-        F.array(*(F.col(f"c{i}") / of_classes for i in range(n_classes))).alias("_classes"),
+        .alias("shares"),
+        F.array(*(F.col(f"c{i}") / of_classes for i in range(n_classes))).alias("classes"),
     ), [c / (sum(chars) or 1.0) for c in chars]
