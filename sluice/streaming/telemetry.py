@@ -139,6 +139,14 @@ def read_routed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BATCH_COLUMN)
 
 
+def routed_counts(spark: SparkSession, paths: TelemetryPaths) -> DataFrame:
+    """How many records the router has sent to bronze and to quarantine: ``destination`` and ``rows``."""
+    bronze, quarantine = (
+        read_routed(spark, path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("destination"), "rows")
+        for name, path in (("bronze", paths.bronze), ("quarantine", paths.quarantine)))
+    return bronze.unionByName(quarantine)
+
+
 # ---------------------------------------------------------------- silver and gold
 
 def start_silver(bronze_stream: DataFrame, sensors: DataFrame, locations: DataFrame, paths: TelemetryPaths, *,

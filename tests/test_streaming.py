@@ -164,6 +164,17 @@ def test_dimensions_saved_once(spark, data_root):
     assert sensors.count() == inputs.sensors(spark, path).count()
 
 
+def test_saved_dimension_is_left_alone(spark):
+    from sluice.catalog import ensure_table
+    root = tempfile.mkdtemp(prefix="run-")
+    spark.sql("CREATE DATABASE IF NOT EXISTS saved_once_check")
+    for city, folder in (("Old", "first"), ("New", "second")):
+        plants = spark.createDataFrame([(1, city)], "l_id int, City string")
+        saved = ensure_table(plants, "saved_once_check.locations", f"{root}/{folder}")
+        assert [tuple(r) for r in saved.collect()] == [(1, "Old")]
+    assert not os.path.exists(f"{root}/second")
+
+
 def test_source_table_path_helper():
     assert table_path("/data/", "plants") == "/data/plants.parquet"
 
@@ -182,7 +193,13 @@ def test_audit_json_batch_reader_and_clustered_copy(spark, data_root):
     copy = pipelines.audit_clustered(spark, path, files=2)
     assert same_rows(copy, audit_reports.ingest(spark, path))
     assert copy.inputFiles() and len(copy.inputFiles()) <= 2
-    assert audit_reports.preview(spark, path).count() == 20
+
+
+def test_audit_preview_shows_the_earliest_events(spark, data_root):
+    path = f"{data_root}/sf0.001"
+    shown = [tuple(r) for r in audit_reports.preview(spark, path).select("timestamp", "eventID").collect()]
+    events = audit_reports.ingest(spark, path).where("timestamp IS NOT NULL").select("timestamp", "eventID").collect()
+    assert shown == sorted((tuple(r) for r in events), key=lambda r: (r[0], r[1] or ""))[:20]
 
 
 def test_append_to_catalog_table(spark, data_root):
@@ -207,23 +224,26 @@ def test_concurrent_medallion_runs_and_stops(spark, data_root):
     records = stream_table(spark, table_path(path, "sensor_messages"), schemas.SENSOR_MESSAGES)
     expected_silver = inputs.silver(spark, path)
     want = expected_silver.count()
+
+    def rows_in(folder, schema):
+        return spark.read.schema(schema).parquet(folder).count() if os.path.exists(folder) else 0
+
     pipeline = tel.start_medallion(spark, records, sensors, plants, paths, processing_time="1 second")
     try:
         deadline = time.time() + 180
         while time.time() < deadline:
             assert all(q.exception() is None for q in pipeline.queries)
-            if os.path.exists(paths.silver) and spark.read.schema(schemas.SILVER).parquet(paths.silver).count() >= want:
+            if rows_in(paths.silver, schemas.SILVER) >= want and rows_in(paths.gold, schemas.GOLD):
                 break
             time.sleep(2)
     finally:
         pipeline.stop()
     assert not any(q.isActive for q in pipeline.queries)
     assert same_rows(spark.read.schema(schemas.SILVER).parquet(paths.silver), expected_silver)
-    gold = spark.read.schema(schemas.GOLD).parquet(paths.gold) if os.path.exists(paths.gold) else None
-    if gold is not None:
-        batch = telemetry_reports.gold_batch(spark, path)
-        keys = ["start", "deviceId", "name", "latitude", "longitude"]
-        assert gold.join(batch, keys, "left_anti").count() == 0
+    gold = spark.read.schema(schemas.GOLD).parquet(paths.gold)
+    keys = ["start", "deviceId", "name", "latitude", "longitude"]
+    assert gold.count() > 0
+    assert gold.join(telemetry_reports.gold_batch(spark, path), keys, "left_anti").count() == 0
 
 
 def test_audit_ingest_resumes_without_rereading(spark, data_root):
