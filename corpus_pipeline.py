@@ -35,8 +35,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack what is left into sequences: a row per piece of a document."""
-    return pack_documents(docs, queries.byte_bpe_ranks(), with_tokens=False)
+    """Pack what is left into sequences: a row per piece of a document, with its tokens."""
+    return pack_documents(docs, queries.byte_bpe_ranks())
 
 
 STAGES = [

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 1024
 SEPARATOR = 0  # token id that ends every document
+BATCH_PIECES = 2_000
 
 # How byte-level BPE splits a text into parts before merging inside each.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -87,13 +88,12 @@ def tokenise(text: str | None, encoding: tiktoken.Encoding) -> np.ndarray:
 
 
 def pack_documents(docs: DataFrame, ranks_path: str, size: int = WINDOW, id_col: str = "doc_id",
-                   text_col: str = "text", with_tokens: bool = True) -> DataFrame:
+                   text_col: str = "text") -> DataFrame:
     """Place the tokens of every document in sequences of at most ``size`` tokens, by best-fit decreasing.
 
     Returns a row per piece: ``id_col``, ``start`` (the document's tokens before it), ``length``,
-    ``ids_crc32`` (of its ids as little-endian 32-bit integers), ``doc_tokens``, ``sequence_id``, ``offset``
-    (where in its sequence it begins) and, unless switched off, ``tokens``. Each sequence is filled from 0
-    without gaps. A null or empty text is a document of one token, the separator. Repeated and null ids are
+    ``doc_tokens``, ``tokens``, ``ids_crc32`` (of the tokens as little-endian 32-bit integers), ``sequence_id``
+    and ``offset`` (where in its sequence it begins). Each sequence is filled from 0 without gaps. A null or empty text is a document of one token, the separator. Repeated and null ids are
     packed like any others.
 
     A document longer than a window is first cut into full windows; its rest and shorter documents are then
@@ -104,32 +104,29 @@ def pack_documents(docs: DataFrame, ranks_path: str, size: int = WINDOW, id_col:
     name = f"`{id_col}`"
     texts = docs.select(F.col(name).alias("id"), F.col(f"`{text_col}`").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    columns = f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long"
-    columns += ", tokens array<int>" if with_tokens else ""
-    pieces = texts.mapInArrow(lambda batches: _cut(batches, ranks_path, size, with_tokens), columns)
-    placed = pieces.repartition("id", "start").mapInArrow(lambda batches: _place(batches, size),
-                                                          f"{columns}, sequence_id long, offset long")
+    columns = f"id {kind}, start long, length long, doc_tokens long, tokens array<int>"
+    pieces = texts.mapInArrow(lambda batches: _cut(batches, ranks_path, size), columns)
+    placed = pieces.repartition("id", "start").mapInArrow(
+        lambda batches: _place(batches, size), f"{columns}, ids_crc32 long, sequence_id long, offset long")
     return placed.withColumnRenamed("id", id_col)
 
 
-def _cut(batches: Iterable[pa.RecordBatch], ranks_path: str, size: int, with_tokens: bool) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterable[pa.RecordBatch], ranks_path: str, size: int) -> Iterator[pa.RecordBatch]:
     encoding = load_encoding(ranks_path)
     for batch in batches:
-        rows: list[tuple[int, int, int, int, int]] = []
+        rows: list[tuple[int, int, int, int]] = []
         tokens = []
         for i, text in enumerate(batch.column("text")):
             ids = tokenise(text.as_py(), encoding)
-            for start in range(0, len(ids), size):
-                piece = ids[start:start + size]
-                rows.append((i, start, len(piece), zlib.crc32(piece), len(ids)))
-                if with_tokens:
-                    tokens.append(piece.astype(np.int32))
-        place, *numbers = (pa.array(c, pa.int64()) for c in zip(*rows)) if rows else [pa.array([], pa.int64())] * 5
-        names = ["id", "start", "length", "ids_crc32", "doc_tokens"]
-        columns = [batch.column("id").take(place), *numbers]
-        if with_tokens:
-            names, columns = [*names, "tokens"], [*columns, pa.array(tokens, pa.list_(pa.int32()))]
-        yield pa.RecordBatch.from_arrays(columns, names)
+            tokens.append(ids.astype(np.int32))
+            rows += [(i, start, min(size, len(ids) - start), len(ids)) for start in range(0, len(ids), size)]
+        if rows:
+            place, start, length, doc_tokens = np.array(rows, dtype=np.int64).T
+            ends = np.append(0, np.cumsum(length)).astype(np.int32)
+            pieces = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(tokens)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(place)), *map(pa.array, (start, length, doc_tokens)), pieces],
+                ["id", "start", "length", "doc_tokens", "tokens"])
 
 
 def _place(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -140,5 +137,7 @@ def _place(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
     table = table.sort_by([("length", "descending"), ("id", "ascending"), ("start", "ascending")])
     window, offset = best_fit_decreasing(table.column("length").to_numpy(), size)
     window += TaskContext.get().partitionId() << 40  # numbers of different tasks never meet
-    yield from (table.append_column("sequence_id", pa.array(window)).append_column("offset", pa.array(offset))
-                .to_batches(max_chunksize=10_000))
+    sums = [zlib.crc32(piece.values.to_numpy().astype("<u4", copy=False)) for piece in table.column("tokens")]
+    for name, values in (("ids_crc32", pa.array(sums, pa.int64())), ("sequence_id", window), ("offset", offset)):
+        table = table.append_column(name, pa.array(values))
+    yield from table.to_batches(max_chunksize=BATCH_PIECES)

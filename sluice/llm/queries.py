@@ -61,8 +61,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every piece of every document goes in sequences of 1024 tokens."""
-    return pack_documents(table(spark, data_dir, "documents"), byte_bpe_ranks(), with_tokens=False)
+    """Every document's tokens, in pieces placed in sequences of 1024."""
+    return pack_documents(table(spark, data_dir, "documents"), byte_bpe_ranks())
 
 
 def piece_bpe_model() -> str:

@@ -8,6 +8,8 @@ import tempfile
 import pytest
 
 import corpus_pipeline
+from sluice.llm import queries
+from sluice.llm.packing import load_encoding
 
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, kept string, reference int, measures int,"
           " line_quality string, id string, mark int, row string, `group` int, component_id int")
@@ -48,6 +50,9 @@ def test_stages_take_odd_and_empty_tables(spark, data_dir, name, stage):
     assert set(range(8)) <= set(ids)
     if name == "packing":
         assert ids.count(None) >= 2 and {90, 91, 92} <= set(ids)
+        pieces = sorted((r.start, r.tokens) for r in result.where("doc_id = 5").collect())
+        encoding = load_encoding(queries.byte_bpe_ranks())
+        assert encoding.decode([t for _, tokens in pieces for t in tokens][:-1]) == good[5][1]
     else:
         assert result.columns == docs.columns
         assert all(r[5:] == ("k", 1, 2, "q", "i", 3, "r", 4, 5) for r in result.collect())
