@@ -7,7 +7,7 @@ import itertools
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -19,21 +19,32 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a space in the model's pieces
 UNIT = re.compile(r" *[^ ]+| +")  # no piece goes on after a word, so merges stay inside these units
+SHORT_UNIT = 9  # what becomes of units up to this length is kept for their next occurrence
 LONG_UNIT = 48  # longer units are merged one by one
 BATCH_UNITS = 20_000
 NO_PIECE = -3  # no piece begins at this character
 CHUNK_CHARS = 4_000_000
-VARIANTS = 8
+MAX_BRANCHES = 500_000  # kept from one call to the next
 SLOTS = 1 << 21
 ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))  # mixing constants
 
 
+# Whether merges are skipped, from the numbers of their units and their places.
+Dropped = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def merge_place(begin: np.ndarray, middle: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One number, never 0, for the merge of [begin, middle) and [middle, end) in a unit."""
+    return (begin << 42 | middle << 21 | end).astype(np.uint64)
+
+
 class DropoutEncoder:
     """Merge-type encoder over a SentencePiece BPE model with byte fallback.
 
     The agenda holds neighbouring pieces whose union is a piece; the best score merges first, the leftmost
-    of equals. A candidate is skipped for good if a hash of the key and of the places where its two parts
-    begin and end falls under ``dropout``; merges beside it can bring new candidates over the same text.
+    of equals. A candidate is skipped for good if a hash of the text's key, of the unit's place in the text and
+    of the places where its two parts begin and end falls under ``dropout``; merges beside it can bring new
+    candidates over the same text.
     """
 
     def __init__(self, model_path: str, dropout: float):
@@ -52,6 +63,7 @@ class DropoutEncoder:
             if len(piece) == 1:
                 self.chars[ord(" " if piece == SPACE else piece)] = i
         self.chars[ord(SPACE)] = -2  # the mark itself in a text is written as bytes, so that it comes back
+        self.branches = Branches(self)
 
     @cached_property
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
@@ -87,18 +99,19 @@ class DropoutEncoder:
         result[real] = found
         return result.reshape(shape)
 
-    def dropped(self, salt: np.ndarray, begin: np.ndarray, middle: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Whether the candidate merge of [begin, middle) and [middle, end) is skipped."""
-        mixed = salt ^ (begin << np.uint64(42) | middle << np.uint64(21) | end)
+    def dropped(self, salt: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Whether the candidate merges at ``places``, as ``merge_place`` gives them, are skipped."""
+        mixed = salt ^ places
         for odd in ODD:
             mixed = (mixed ^ mixed >> np.uint64(31)) * odd
         return (mixed ^ mixed >> np.uint64(32)) < self.limit
 
-    def merge_short(self, units: list[str], salts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def merge_short(self, units: list[str], dropped: Dropped) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Pieces of many units at once, merging one pair of each unit per step.
 
-        Both results have a row per unit and a column per character: the id of the piece that begins there,
-        ``NO_PIECE`` if none does, and where it ends. A character outside the vocabulary has a negative id.
+        All results have a row per unit and a column per character: the id of the piece that begins there,
+        ``NO_PIECE`` if none does; where it ends; and the places of the merges in their order, then zeros.
+        A character outside the vocabulary has a negative id.
         """
         width = max(map(len, units))
         codes = np.array(units, dtype=f"U{width}").view(np.uint32).reshape(len(units), width)
@@ -108,6 +121,7 @@ class DropoutEncoder:
         before = ends - 2
         union = np.full(ids.shape, -1, dtype=np.int32)
         score = np.full(ids.shape, -np.inf, dtype=np.float32)
+        merges, step = np.zeros(ids.shape, dtype=np.uint64), 0
 
         def offer(rows: np.ndarray, left: np.ndarray) -> None:
             """Put the pair of the piece at ``left`` and the next one on the agenda, or take it off."""
@@ -116,9 +130,9 @@ class DropoutEncoder:
             score[rows[~inside], left[~inside]] = -np.inf
             rows, left, right = rows[inside], left[inside], right[inside]
             whole = self.union(ids[rows, left], ids[rows, right])
-            place = (x.astype(np.uint64) for x in (left, right, ends[rows, right]))
             union[rows, left] = whole
-            score[rows, left] = np.where(self.dropped(salts[rows], *place), -np.inf, self.scores[whole])
+            skipped = dropped(rows, merge_place(left, right, ends[rows, right]))
+            score[rows, left] = np.where(skipped, -np.inf, self.scores[whole])
 
         offer(*np.nonzero(np.arange(width) < sizes[:, None] - 1))
         live = np.arange(len(units))
@@ -128,6 +142,8 @@ class DropoutEncoder:
             live, left = live[more], left[more]
             right = ends[live, left]
             end = ends[live, right]
+            merges[live, step] = merge_place(left, right, end)
+            step += 1
             ids[live, left], ends[live, left] = union[live, left], end
             ids[live, right], score[live, right] = NO_PIECE, -np.inf
             follows = end < sizes[live]
@@ -135,9 +151,9 @@ class DropoutEncoder:
             offer(live, left)
             led = before[live, left] >= 0
             offer(live[led], before[live[led], left[led]])
-        return ids, ends
+        return ids, ends, merges
 
-    def merge_long(self, unit: str, salt: np.uint64) -> tuple[list[int], list[int]]:
+    def merge_long(self, unit: str, dropped: Dropped) -> tuple[list[int], list[int]]:
         """Pieces of one unit of any length, by a priority queue: ids and lengths in characters."""
         ids = self.chars[[ord(c) for c in unit]].tolist()
         size = len(ids)
@@ -148,8 +164,8 @@ class DropoutEncoder:
             right = after[left] if left >= 0 else size
             if right < size:
                 union = int(self.union(np.array([ids[left]]), np.array([ids[right]]))[0])
-                place = np.array([left, right, ends[right]], dtype=np.uint64)
-                if union >= 0 and not self.dropped(np.array([salt]), *place[:, None])[0]:
+                place = merge_place(*np.array([[left], [right], [ends[right]]]))
+                if union >= 0 and not dropped(np.array([0]), place)[0]:
                     heapq.heappush(agenda, (-self.scores[union], left, right, ends[right], union))
 
         for i in range(size - 1):
@@ -166,42 +182,64 @@ class DropoutEncoder:
         starts = [i for i in range(size) if ids[i] != NO_PIECE]
         return [ids[i] for i in starts], [ends[i] - i for i in starts]
 
-    def encode(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
-        """Ids of every text; texts with equal keys segment equal words alike."""
-        numbers = itertools.count()
-        seen: dict[int, defaultdict[str, int]] = {k: defaultdict(numbers.__next__) for k in set(keys)}
-        places = [np.fromiter(map(seen[k].__getitem__, UNIT.findall(" " + t) if t else []), dtype=np.int64)
-                  for t, k in zip(texts, keys)]
-        units = [u for words in seen.values() for u in words]
-        number = np.array([n for words in seen.values() for n in words.values()], dtype=np.int64)
-        salts = np.array([k for k, words in seen.items() for _ in words], dtype=np.uint64)
+    def segment(self, units: list[str], dropped: Dropped,
+                merges: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all units in one array, and where those of each unit start and how many they are.
+
+        ``merges``, if given, takes the places of each unit's merges; no unit may be longer than its rows.
+        """
         sizes = np.array([len(u) for u in units], dtype=np.int64)
         pool, filled = [np.array([], dtype=np.int32)], 0
         starts, lengths = np.zeros(len(units), dtype=np.int64), np.zeros(len(units), dtype=np.int64)
         for low, high in itertools.pairwise((0, 5, 7, 9, 12, 16, 24, LONG_UNIT)):
             chosen = np.flatnonzero((sizes > low) & (sizes <= high))
             for part in np.split(chosen, range(BATCH_UNITS, len(chosen), BATCH_UNITS)) if len(chosen) else []:
-                ids, ends = self.merge_short([units[i] for i in part.tolist()], salts[part])
+                ids, ends, made = self.merge_short([units[i] for i in part.tolist()],
+                                                   lambda rows, places: dropped(part[rows], places))
+                if merges is not None:
+                    merges[part, :made.shape[1]] = made
                 real = ids != NO_PIECE
-                lengths[number[part]] = counts = real.sum(axis=1)
-                starts[number[part]] = filled + np.cumsum(counts) - counts
+                lengths[part] = counts = real.sum(axis=1)
+                starts[part] = filled + np.cumsum(counts) - counts
                 pool.append(ids[real])
                 filled += len(pool[-1])
                 for row in np.flatnonzero((real & (ids < 0)).any(axis=1)):
                     at = np.flatnonzero(real[row])
                     pool.append(self._with_bytes(units[part[row]], ids[row, at], ends[row, at] - at))
-                    starts[number[part[row]]], lengths[number[part[row]]] = filled, len(pool[-1])
+                    starts[part[row]], lengths[part[row]] = filled, len(pool[-1])
                     filled += len(pool[-1])
         for i in np.flatnonzero(sizes > LONG_UNIT):
-            pool.append(self._with_bytes(units[i], *self.merge_long(units[i], salts[i])))
-            starts[number[i]], lengths[number[i]] = filled, len(pool[-1])
+            pool.append(self._with_bytes(units[i], *self.merge_long(
+                units[i], lambda rows, places: dropped(rows + i, places))))
+            starts[i], lengths[i] = filled, len(pool[-1])
             filled += len(pool[-1])
-        flat = np.concatenate(pool)
-        result = []
-        for place in places:
-            counts = lengths[place]
-            first = np.repeat(starts[place] - (np.cumsum(counts) - counts), counts)
-            result.append(flat[first + np.arange(len(first))])
+        return np.concatenate(pool), starts, lengths
+
+    def encode(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
+        """Ids of every text; each occurrence of a word is segmented on its own, by the text's key and its place."""
+        numbers = itertools.count()
+        seen: defaultdict[str, int] = defaultdict(numbers.__next__)
+        words = [np.fromiter(map(seen.__getitem__, UNIT.findall(" " + t) if t else []), dtype=np.int64) for t in texts]
+        units, which = list(seen), np.concatenate([np.array([], dtype=np.int64), *words])
+        salts = np.concatenate([np.array([], dtype=np.uint64), *(
+            np.arange(len(w), dtype=np.uint64) * ODD[0] + np.uint64(k) for w, k in zip(words, keys))])
+        is_short = np.array([len(u) <= SHORT_UNIT for u in units], dtype=bool)[which]
+        short, others = np.flatnonzero(is_short), np.flatnonzero(~is_short)
+        if len(self.branches.units) > MAX_BRANCHES:
+            self.branches = Branches(self)
+        branch = self.branches.follow(units, which[short], salts[short])
+        pool, first, count = self.segment([units[i] for i in which[others].tolist()],
+                                          lambda at, places: self.dropped(salts[others[at]], places))
+        starts, lengths = np.empty(len(which), dtype=np.int64), np.empty(len(which), dtype=np.int64)
+        starts[short], lengths[short] = self.branches.starts[branch], self.branches.lengths[branch]
+        starts[others], lengths[others] = first + len(self.branches.pool), count
+        flat = np.concatenate([self.branches.pool, pool])
+        result, done = [], 0
+        for size in map(len, words):
+            counts = lengths[done:done + size]
+            begin = np.repeat(starts[done:done + size] - (np.cumsum(counts) - counts), counts)
+            result.append(flat[begin + np.arange(len(begin))])
+            done += size
         return result
 
     def _with_bytes(self, unit: str, ids: Iterable[int], spans: Iterable[int]) -> np.ndarray:
@@ -217,21 +255,83 @@ class DropoutEncoder:
         return b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "surrogatepass")[1:]
 
 
+class Branches:
+    """What becomes of short units, by the merges dropped in them.
+
+    A branch is a unit with some merges ruled out: the merges made without these, in order, and the ids left in
+    the end. ``after`` leads from each merge to the branch where that one is ruled out as well. None of this
+    depends on a key, so occurrences share branches and still drop their merges independently.
+    """
+
+    def __init__(self, encoder: DropoutEncoder):
+        self.encoder = encoder
+        self.roots: dict[str, int] = {}
+        self.units: list[str] = []
+        self.ruled_out: list[tuple[int, ...]] = []
+        self.merges = np.zeros((0, SHORT_UNIT), dtype=np.uint64)
+        self.after = np.zeros((0, SHORT_UNIT), dtype=np.int64)
+        self.starts = self.lengths = np.zeros(0, dtype=np.int64)
+        self.pool = np.zeros(0, dtype=np.int32)
+
+    def follow(self, units: list[str], which: np.ndarray, salts: np.ndarray) -> np.ndarray:
+        """The branch where each occurrence ends up; ``which`` has the number of its unit."""
+        used = np.unique(which)
+        names = [units[i] for i in used.tolist()]
+        new = [u for u in names if u not in self.roots]
+        self.roots.update(zip(new, self._add(new, [()] * len(new)).tolist()))
+        root = np.zeros(len(units), dtype=np.int64)
+        root[used] = [self.roots[u] for u in names]
+        branch, step, live = root[which], np.zeros(len(which), dtype=np.int64), np.arange(len(which))
+        while len(live):
+            places = self.merges[branch[live], step[live]]
+            live, places = live[places > 0], places[places > 0]
+            dropped = self.encoder.dropped(salts[live], places)
+            step[live[~dropped]] += 1
+            turning = live[dropped]
+            branch[turning] = self._without(branch[turning], step[turning])
+        return branch
+
+    def _without(self, branch: np.ndarray, step: np.ndarray) -> np.ndarray:
+        """The branches that also rule out the merge at ``step``."""
+        missing = np.unique((branch * SHORT_UNIT + step)[self.after[branch, step] < 0])
+        old, at = np.divmod(missing, SHORT_UNIT)
+        new = self._add([self.units[i] for i in old.tolist()],
+                        [(*self.ruled_out[i], m) for i, m in zip(old.tolist(), self.merges[old, at].tolist())])
+        self.after[old, at] = new
+        return self.after[branch, step]
+
+    def _add(self, units: list[str], ruled_out: list[tuple[int, ...]]) -> np.ndarray:
+        if not units:
+            return np.zeros(0, dtype=np.int64)
+        sets = np.array([*itertools.zip_longest(*ruled_out, fillvalue=0)], dtype=np.uint64).reshape(-1, len(units)).T
+        merges = np.zeros((len(units), SHORT_UNIT), dtype=np.uint64)
+        pool, starts, lengths = self.encoder.segment(
+            units, lambda at, places: (sets[at] == places[:, None]).any(axis=1), merges)
+        first = len(self.units)
+        self.units += units
+        self.ruled_out += ruled_out
+        self.merges = np.concatenate([self.merges, merges])
+        self.after = np.concatenate([self.after, np.full(merges.shape, -1)])
+        self.starts = np.concatenate([self.starts, starts + len(self.pool)])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.pool = np.concatenate([self.pool, pool])
+        return np.arange(first, len(self.units))
+
+
 @lru_cache(maxsize=4)
 def load_encoder(model_path: str, dropout: float) -> DropoutEncoder:
     return DropoutEncoder(model_path, dropout)
 
 
 def encode_with_dropout(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 0,
-                        variants: int = VARIANTS, id_col: str = "doc_id", text_col: str = "text",
-                        with_ids: bool = True) -> DataFrame:
+                        id_col: str = "doc_id", text_col: str = "text", with_ids: bool = True) -> DataFrame:
     """Encode every document with merge dropout and decode it again.
 
     Returns ``id_col``, ``n_ids``, ``ids_crc32`` (of the ids as little-endian 32-bit integers),
     ``round_trip`` (whether the decoded text equals the original) and, unless switched off, ``ids``.
-    A null text counts as empty and has no ids. The result depends on the seed, the id and the text alone:
-    a hash of seed and id picks one of ``variants`` keys, and documents with one key segment a word alike.
-    Another seed gives other segmentations, and a dropout of 0 the model's own.
+    A null text counts as empty and has no ids. The result depends on the seed, the id and the text alone.
+    Every occurrence of a word drops merges of its own, by a hash of the seed, the id and the word's place in
+    the text. Another seed gives other segmentations, and a dropout of 0 the model's own.
     """
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
@@ -242,7 +342,7 @@ def encode_with_dropout(docs: DataFrame, model_path: str, dropout: float = 0.1,
         for batch in batches:
             for part in _chunks(batch):
                 texts = [t or "" for t in part.column("text").to_pylist()]
-                keys = [_key(i, seed, variants) for i in part.column("id").to_pylist()]
+                keys = [xxhash.xxh64_intdigest(str(i), seed) for i in part.column("id").to_pylist()]
                 ids = encoder.encode(texts, keys)
                 result = [part.column("id"), pa.array([len(i) for i in ids], pa.int64()),
                           pa.array([zlib.crc32(i.astype("<u4")) for i in ids], pa.int64()),
@@ -253,11 +353,6 @@ def encode_with_dropout(docs: DataFrame, model_path: str, dropout: float = 0.1,
     return texts.mapInArrow(encoded, columns).withColumnRenamed("id", id_col)
 
 
-def _key(doc_id: object, seed: int, variants: int) -> int:
-    variant = xxhash.xxh64_intdigest(str(doc_id), seed) % variants
-    return xxhash.xxh64_intdigest(str(variant), seed)
-
-
 def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     start, size = 0, 0
     for i, text in enumerate(batch.column("text")):

@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from sluice.llm import merge_dropout
 from sluice.llm.chat_format import conversation_digests, format_conversations
 from sluice.llm.merge_dropout import DropoutEncoder, encode_with_dropout
 from sluice.llm.packing import best_fit_decreasing, pack_documents
@@ -61,6 +62,18 @@ def test_dropout_varies_with_the_seed_and_decodes_to_the_text(spark):
     assert runs[0] == runs[1] != runs[2] and all(len(r) == len(TEXTS) + 1 for r in runs)
 
 
+def test_every_occurrence_of_a_word_drops_merges_of_its_own(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, " morning") for i in range(300)], "doc_id long, text string")
+    assert len({tuple(r.ids) for r in encode_with_dropout(docs, piece_bpe_model(), 0.3).collect()}) > 12
+    encoder = DropoutEncoder(piece_bpe_model(), 0.3)
+    text = "morning" + " morning" * 1999
+    [ids] = encoder.encode([text], [7])
+    words = "|".join(encoder.pieces[i] for i in ids.tolist()).strip("▁").split("▁")
+    assert len(words) == 2000 and len(set(words)) > 20
+    monkeypatch.setattr(merge_dropout, "SHORT_UNIT", 0)  # merges every occurrence from its characters
+    assert (DropoutEncoder(piece_bpe_model(), 0.3).encode([text], [7])[0] == ids).all()
+
+
 @pytest.fixture()
 def turns(spark):
     """Conversations made up for the test: control strings in texts, odd roles, nulls, tied turns."""
