@@ -18,7 +18,8 @@ COMMON_WORDS = 16  # words in a language's reference histogram; all others share
 MIN_HISTOGRAM_WORDS = 50  # a shorter text's common words are too few to compare
 MAX_CHARACTER_DISTANCE = 0.3
 MAX_WORD_DISTANCE = 0.42
-REFERENCE_SHARE = 0.001  # share of the corpus's words that gives a language references of its own
+MIN_REFERENCE_WORDS = 1_000  # a language with fewer words in the corpus has no histogram to compare with
+BROADCAST_LANGUAGES = 10_000  # with more languages, references and documents are both dealt by language
 SKETCH_ITEMS = 8192
 
 # Character classes of the histogram besides lower case, which comes first, and all others, which come last.
@@ -50,8 +51,8 @@ def judge_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "la
 
     ``kept`` is false if the base rules fail or if a histogram of the text lies further than its limit, in
     Jensen-Shannon distance, from that of the document's language over the whole corpus. A missing language
-    is a language like any other. Languages with under ``REFERENCE_SHARE`` of the corpus's words are held
-    against the characters of the whole corpus, and their common words are not judged.
+    is a language like any other. The histograms of languages with under ``MIN_REFERENCE_WORDS`` words in the
+    corpus say too little, so their texts have no distances and pass by the base rules alone.
     """
     judged, found = _judged(docs, text_col, lang_col)
     return judged.select(*(F.col(f"`{c}`") for c in docs.columns if c.lower() not in ADDED),
@@ -66,14 +67,15 @@ def regular_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "
 
 def _judged(docs: DataFrame, text_col: str, lang_col: str) -> tuple[DataFrame, str]:
     """The documents with a struct of their measures, and the name of that column."""
-    own, overall = _references(docs, text_col, lang_col)
+    references = _references(docs, text_col, lang_col)
     reference, found = unused_name(docs, "reference"), unused_name(docs, "measures")
     of_lang = F.col(reference)
-    joined = docs.join(F.broadcast(own.select(F.struct("*").alias(reference))),
+    few = references.count() <= BROADCAST_LANGUAGES
+    references = references.select(F.struct("*").alias(reference))
+    joined = docs.join(F.broadcast(references) if few else references,
                        F.col(f"`{lang_col}`").eqNullSafe(of_lang.lang), "left")
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    classes = F.coalesce(of_lang.classes, F.array(*(F.lit(float(x)) for x in overall)))
-    measured = let(_words(text), lambda words: _measures(text, words, of_lang.common, of_lang.shares, classes))
+    measured = let(_words(text), lambda words: _measures(text, words, of_lang.common, of_lang.shares, of_lang.classes))
     # A one-element explode: filters on its columns stay above it, so each text is measured once.
     return joined.select(*(F.col(f"`{c}`") for c in docs.columns), F.explode(F.array(measured)).alias(found)), found
 
@@ -99,7 +101,7 @@ def _measures(text: Column, words: Column, common: Column, shares: Column, class
         comparable = ~failed & (c.n_words >= MIN_HISTOGRAM_WORDS) & common.isNotNull()
         return F.struct(
             *(c[name].alias(name) for name in ADDED[:5]), failed.alias("base_failed"),
-            F.when(~failed, _distance(c.by_class, classes)).alias("character_distance"),
+            F.when(~failed & classes.isNotNull(), _distance(c.by_class, classes)).alias("character_distance"),
             F.when(comparable, _distance(_common_counts(words, common), shares)).alias("word_distance"))
 
     return let(let(F.length(F.array_join(words, "")), lambda n: let(
@@ -173,11 +175,10 @@ def _distance(counts: Column, shares: Column) -> Column:
         n > 0, F.sqrt(F.greatest(F.lit(0.0), divergence(c, n))))))
 
 
-def _references(docs: DataFrame, text_col: str, lang_col: str) -> tuple[DataFrame, list[float]]:
-    """Histograms of each large language, and the character classes of the whole corpus.
+def _references(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
+    """Histograms of common words and character classes of each language with enough words.
 
-    Each task keeps a mergeable sketch of the frequent words of every language in its documents. As a
-    language needs ``REFERENCE_SHARE`` of all words, at most ``1 / REFERENCE_SHARE`` rows are broadcast.
+    Each task keeps a mergeable sketch of the frequent words of every language in its documents.
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     texts = docs.select(F.col(f"`{lang_col}`").alias("_lang"), text.alias("text"))
@@ -189,14 +190,10 @@ def _references(docs: DataFrame, text_col: str, lang_col: str) -> tuple[DataFram
                .agg(*(F.sum(F.col("counts")[i]).alias(f"c{i}") for i in range(n_classes)))
                .withColumnRenamed("_lang", "lang"))
     by_lang = cut_lineage(common.join(classes, F.col("_lang").eqNullSafe(F.col("lang"))).drop("lang"))
-    sums = by_lang.agg(F.sum("n"), *(F.sum(f"c{i}") for i in range(n_classes))).first()
-    all_words, chars = sums[0] or 0, [x or 0.0 for x in sums[1:]]
-    own = by_lang.where(F.col("n") >= REFERENCE_SHARE * all_words)
     shares = F.transform("top", lambda t: t["count"] / F.col("n"))
     of_classes = sum(F.col(f"c{i}") for i in range(n_classes))
-    return own.select(
+    return by_lang.where(F.col("n") >= MIN_REFERENCE_WORDS).select(
         F.col("_lang").alias("lang"), F.transform("top", lambda t: t["item"]).alias("common"),
         F.concat(shares, F.array(F.greatest(F.lit(0.0), 1 - F.aggregate(shares, F.lit(0.0), lambda a, b: a + b))))
         .alias("shares"),
-        F.array(*(F.col(f"c{i}") / of_classes for i in range(n_classes))).alias("classes"),
-    ), [c / (sum(chars) or 1.0) for c in chars]
+        F.array(*(F.col(f"c{i}") / of_classes for i in range(n_classes))).alias("classes"))

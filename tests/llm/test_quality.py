@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from sluice.llm import queries
+from sluice.llm import quality_rules, queries
 from sluice.llm.quality_rules import judge_documents
 
 CLEAN = "the cat sat on the mat and looked at the birds in the tall tree near our house "
@@ -50,6 +50,18 @@ def test_text_unlike_its_language_is_rejected(spark):
     assert all(kept[i] for i in range(60)) and not kept[101]
 
 
+def test_rare_languages_are_not_held_against_others(spark, monkeypatch):
+    korean = " ".join(f"{a}{b}" for a in "가나다라마바사아" for b in "하늘바람나무강물")
+    docs = spark.createDataFrame([(i, CLEAN * 60, "en", "") for i in range(100)] + [(100, korean, "ko", "")], SCHEMA)
+    few = judge_documents(docs).where("lang = 'ko'").first()
+    assert few.kept and few.character_distance is None and few.word_distance is None
+    monkeypatch.setattr(quality_rules, "MIN_REFERENCE_WORDS", 60)
+    for most in (10, 1):  # references broadcast, then dealt by language
+        monkeypatch.setattr(quality_rules, "BROADCAST_LANGUAGES", most)
+        own = judge_documents(docs).where("lang = 'ko'").first()
+        assert own.kept and own.character_distance == pytest.approx(0)
+
+
 def test_no_documents_give_no_verdicts(spark):
     assert judge_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
