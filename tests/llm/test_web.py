@@ -19,6 +19,15 @@ def test_article_without_its_surroundings():
     assert page_blocks(ARTICLE) == (["Head & shoulders", "One", "two three", "<b> é", "End"], True)
 
 
+def test_dropped_articles_do_not_hide_the_text(spark):
+    shared = "<div>Welcome to the site of all good things today friends</div>"
+    pages = spark.createDataFrame([
+        (i, f"http://a.example/{i}", f'{shared}<div>{own}</div><article class="comment">Nice!</article>')
+        for i, own in ((1, "Own text."), (2, "Other"))
+    ], "page_id long, url string, html string")
+    assert sorted((r.page_id, r.text) for r in extract_pages(pages).collect()) == [(1, "Own text."), (2, "Other")]
+
+
 def test_runs_shared_by_pages_of_a_host_are_removed(spark):
     shared = "<div>Welcome to the site of all good things today friends</div>"
     pages = spark.createDataFrame([
