@@ -45,6 +45,20 @@ def event_time(text: Column) -> Column:
     return F.when(text.rlike(EVENT_TIME_SHAPE), text.try_cast("timestamp"))
 
 
+def json_object(text: Column, schema: T.StructType) -> Column:
+    """Parse text that is exactly one complete JSON object; null for any other text.
+
+    Spark's reader stops at the end of the first value and accepts single quotes and bare
+    ``NaN``. Here the text is also tokenised as the only member of an object, which rejects
+    all that, and is parsed as the only element of an array, which a closing brace cannot end.
+    A value of the wrong type still nulls only its own field.
+    """
+    alone = F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}"))) == F.array(F.lit("x"))
+    # A non-empty option map keeps Catalyst from splitting one parse into one for each field read.
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    return F.when(alone, F.get(parsed, F.lit(0)))
+
+
 def floor_time(ts: Column, seconds: int) -> Column:
     """Start of the epoch-aligned interval of ``seconds`` that holds ``ts``."""
     micros = F.lit(seconds * 1_000_000)

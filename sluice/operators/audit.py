@@ -2,9 +2,9 @@
 
 Audit files are JSON documents, each an envelope whose ``Records`` array holds
 the events. They are read line by line, as Spark's JSON reader does: each
-non-blank line is one document, parsed permissively against the declared
-envelope schema. A line that is not a complete document (a truncated file, or
-any line of a pretty-printed one) yields nothing; a wrongly typed field becomes
+non-blank line is one document, parsed against the declared envelope schema. A
+line that is not exactly one complete JSON object (a truncated file, two objects,
+any line of a pretty-printed file) yields nothing; a wrongly typed field becomes
 null while its event survives; keys match case-sensitively, so ``records``
 yields nothing. Every transform here is narrow (no shuffle) except
 :func:`dedup_events`.
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice import schemas
-from sluice.functions.columns import event_time
+from sluice.functions.columns import event_time, json_object
 
 RECORD_FIELDS = [f.name for f in schemas.AUDIT_RECORD.fields]
 EVENT_COLUMNS = ["timestamp"] + RECORD_FIELDS
@@ -38,8 +38,8 @@ def file_lines(files: DataFrame) -> DataFrame:
 
 
 def parse_envelope(text: Column) -> Column:
-    """Permissive parse of one JSON document against the audit envelope schema."""
-    return F.from_json(text, schemas.AUDIT_ENVELOPE)
+    """One JSON document parsed against the audit envelope schema; null unless it is one complete object."""
+    return json_object(text, schemas.AUDIT_ENVELOPE)
 
 
 def unnest_records(envelopes: DataFrame, envelope_col: str = "envelope", keep: list[str] | None = None) -> DataFrame:

@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sluice import schemas
-from sluice.functions.columns import conform, normal_quantile, ratio, reading_time
+from sluice.functions.columns import conform, json_object, normal_quantile, ratio, reading_time
 
 INFINITY = float("inf")
 # A quoted temperature value, as in {"temperature": "..."}.
@@ -24,28 +23,6 @@ def decode_payload(messages: DataFrame) -> DataFrame:
     return messages.withColumn("payload", F.col("data").cast("string"))
 
 
-# Explicit parser options. A non-empty option map also keeps Catalyst from splitting
-# one from_json into a separate one-field parse per accessed field.
-JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-JSON_STRING = r'"(?:[^"\\]|\\.)*"'
-BARE_WORD = "NaN|INF|Infinity"  # numbers that the reader accepts although JSON has none
-
-
-def raw_readings(payload: Column) -> Column:
-    """Every JSON value in the payload, parsed against the as-read schema (time still text).
-
-    Read as an array, text after an object makes the whole payload malformed, and a
-    second object a second element; both would pass unseen if one object were read.
-    """
-    return F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(schemas.PAYLOAD_AS_READ), JSON_OPTIONS)
-
-
-def only_reading(readings: Column, payload: Column) -> Column:
-    """The single object of a payload, or null if it is not exactly one JSON object."""
-    bare = payload.rlike(BARE_WORD) & F.regexp_replace(payload, JSON_STRING, "").rlike(BARE_WORD)
-    return F.when((F.size(readings) == 1) & ~bare, readings[0])
-
-
 def clean_reading(raw: Column, payload: Column) -> Column:
     """``struct<timestamp, deviceId, temperature>`` from the as-read struct.
 
@@ -67,14 +44,14 @@ def clean_reading(raw: Column, payload: Column) -> Column:
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Source columns, plus ``payload`` (text) and ``json`` (the parsed reading).
 
-    The parse runs inside a one-element ``explode``: a generator is a barrier
-    that filters on the parsed fields are not pushed below, so each payload is
-    parsed exactly once however many fields and filters use it.
+    Parsing and cleaning each run inside a one-element ``explode``: a generator is a
+    barrier that neither filters nor field accesses are pushed below, so both are done
+    once for a payload however many fields and filters use the result.
     """
     decoded = decode_payload(messages)
-    once = decoded.select("*", F.explode(F.array(raw_readings(F.col("payload")))).alias("_read"))
-    once = once.withColumn("_raw", only_reading(F.col("_read"), F.col("payload"))).drop("_read")
-    return once.withColumn("json", clean_reading(F.col("_raw"), F.col("payload"))).drop("_raw")
+    payload = F.col("payload")
+    read = decoded.select("*", F.explode(F.array(json_object(payload, schemas.PAYLOAD_AS_READ))).alias("_raw"))
+    return read.select(*decoded.columns, F.explode(F.array(clean_reading(F.col("_raw"), payload))).alias("json"))
 
 
 def parsed_view(parsed: DataFrame) -> DataFrame:

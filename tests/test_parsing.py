@@ -62,6 +62,26 @@ def test_payload_fields_parse_independently(spark):
     assert p[0]["payload"] == payloads[0]
 
 
+def test_text_that_is_not_one_object_is_unparseable(spark):
+    # Payloads made up for the test: a valid reading with something after it, or not quite JSON.
+    reading = '{"deviceId": 7, "temperature": 1.5}'
+    payloads = [reading + rest for rest in ("] junk", "]", "],[1", "} junk", ', "y": 1', ",", "{}", "," + reading, " x")]
+    payloads += [f"[{reading}]", reading.replace('"', "'"), '{"temperature": NaN}', "1.5", "null"]
+    rejected = telemetry.rejected_readings(telemetry.parse_messages(_messages(spark, payloads)))
+    reasons = rejected.select(telemetry.quarantine_reason(F.col("payload"), F.col("json")).alias("r")).collect()
+    assert [r["r"] for r in reasons] == ["unparseable"] * len(payloads)
+    assert _parsed(spark, [f" {reading}\n"])[0]["json"]["temperature"] == 1.5
+
+
+def test_audit_lines_that_are_not_one_object_hold_no_events(spark):
+    # Audit documents made up for the test.
+    doc = '{"Records":[{"eventID":"a","eventTime":7,"readOnly":"yes"}]}'
+    lines = [doc, doc + doc, doc + "] x", doc + "} x", doc + " x", doc.replace('"', "'"), f"[{doc}]", doc[:-1]]
+    files = spark.createDataFrame([("f", T0, "\n".join(lines))], schemas.AUDIT_LOG_FILES)
+    found = audit.events_from_files(files).collect()
+    assert [(r["line_no"], r["eventID"], r["eventTime"], r["readOnly"]) for r in found] == [(0, "a", "7", None)]
+
+
 def test_bronze_and_quarantine_split_every_record_once(spark):
     # Payloads made up for the test.
     payloads = ['{"timestamp": "2024-03-04 00:00:01", "deviceId": 1, "temperature": 1.0}',

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sluice import schemas
 from sluice.operators import audit, telemetry
 from sluice.plans import audit_reports, inputs, pipelines, telemetry_reports
+from sluice.sources.audit_files import stream_audit_json
 from sluice.sources.tables import stream_table, table_path
 from sluice.streaming import audit as audit_streams
 from sluice.streaming import telemetry as tel
@@ -142,7 +143,7 @@ def test_audit_json_file_stream(spark):
         os.makedirs(folder)
         with gzip.open(f"{folder}/f{i}.json.gz", "wt") as fh:
             fh.write(doc + "\n")
-    stream = audit_streams.json_file_stream(spark, f"{root}/logs/*/audit/*/*/*/*")
+    stream = stream_audit_json(spark, f"{root}/logs/*/audit/*/*/*/*")
     table, ck = f"{root}/logdata", f"{root}/ck"
     await_all([audit_streams.start_ingest(audit_streams.events_from_json_files(stream), table, ck)])
     got = spark.read.schema(schemas.AUDIT_EVENTS).parquet(table)
