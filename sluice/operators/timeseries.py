@@ -1,4 +1,4 @@
-"""Per-device time-series operators: reporting gaps, latest state and late arrivals.
+"""Per-device time-series operators: reporting gaps, alert episodes, latest state and late arrivals.
 
 Spark has no built-in for these, so each is composed from windows, grouping and
 joins. None of them sorts a whole device or the whole stream in one task:
@@ -9,7 +9,7 @@ per-partition table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.columns import floor_time
@@ -97,3 +97,50 @@ def late_readings(readings: DataFrame, width_seconds: int = 60, delay_seconds: i
             .withColumn("watermark", F.col("prior_max") - delay)
             .where((F.col("window_start") + width) <= F.col("watermark"))
             .select("seq_no", "arrival_time", "deviceId", "timestamp", "temperature", "window_start", "watermark"))
+
+
+def alert_episodes(silver: DataFrame, range_seconds: int = 3600) -> DataFrame:
+    """Each device's unbroken stretches of alerting readings, with the moment each one cleared.
+
+    All rows of a device with one timestamp form an instant, which alerts when any of them does. An
+    episode is a longest run of alerting instants, however far apart they are; ``cleared_ts`` is the
+    device's next instant after it, null if there is none yet. ``readings``, ``min_temp`` and ``max_temp``
+    cover all rows at the episode's instants. Rows without a time or device are left out.
+
+    Runs are first found within time ranges of ``range_seconds``, so no task sorts all readings of a busy
+    device. Only the first and last run of a range can go on in another one; these, at most two per device
+    and range, are then joined up in time order.
+    """
+    alert = F.coalesce("temp_high_alert", F.lit(False)) | F.coalesce("temp_low_alert", F.lit(False))
+    instants = (silver.where(F.col("timestamp").isNotNull() & F.col("deviceId").isNotNull())
+                .groupBy("deviceId", "timestamp")
+                .agg(F.max(alert).alias("alerting"), F.count(F.lit(1)).alias("readings"),
+                     F.min("temperature").alias("min_temp"), F.max("temperature").alias("max_temp"))
+                .withColumn("_range", floor_time(F.col("timestamp"), range_seconds)))
+    in_range = Window.partitionBy("deviceId", "_range").orderBy("timestamp")
+    turned = F.coalesce(F.lag("alerting").over(in_range) != F.col("alerting"), F.lit(True))
+    runs = (instants.withColumn("_turned", turned.cast("int"))
+            .withColumn("_run", F.sum("_turned").over(in_range))
+            .groupBy("deviceId", "_range", "_run")
+            .agg(F.first("alerting").alias("alerting"), *_extent("timestamp", "timestamp")))
+    by_run = Window.partitionBy("deviceId", "_range").orderBy("_run")
+    runs = cut_lineage(runs.withColumn("cleared_ts", F.lead("start_ts").over(by_run)))
+
+    edge = (F.col("_run") == 1) | F.col("cleared_ts").isNull()
+    by_time = Window.partitionBy("deviceId").orderBy("start_ts")
+    # A run goes on in the device's next range if it is the last of its own and both alert.
+    goes_on = F.lag(F.col("alerting") & F.col("cleared_ts").isNull()).over(by_time) & F.col("alerting")
+    stitched = (runs.where(edge)
+                .withColumns({"_new": (~F.coalesce(goes_on, F.lit(False))).cast("int"),
+                              "cleared_ts": F.coalesce("cleared_ts", F.lead("start_ts").over(by_time))})
+                .withColumn("_episode", F.sum("_new").over(by_time))
+                .where("alerting").groupBy("deviceId", "_episode")
+                .agg(*_extent("start_ts", "end_ts"), F.max_by("cleared_ts", "start_ts").alias("cleared_ts")))
+    columns = ["deviceId", "start_ts", "end_ts", "cleared_ts", "readings", "min_temp", "max_temp"]
+    return runs.where(F.col("alerting") & ~edge).select(*columns).union(stitched.select(*columns))
+
+
+def _extent(start: str, end: str) -> list[Column]:
+    """What an episode sums up, from its instants or from parts of it."""
+    return [F.min(start).alias("start_ts"), F.max(end).alias("end_ts"), F.sum("readings").alias("readings"),
+            F.min("min_temp").alias("min_temp"), F.max("max_temp").alias("max_temp")]

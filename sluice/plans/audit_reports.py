@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.columns import utf8_length
-from sluice.operators import audit
+from sluice.operators import access_paths, audit
 from sluice.operators import audit_activity as activity
 from sluice.plans import inputs
 
@@ -146,6 +146,12 @@ def user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.user_agents(_unique(spark, data_dir, "user_agents"))
 
 
+def role_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roles each caller can reach through chains of role assumptions, and in how many steps."""
+    return access_paths.reachable(access_paths.role_assumptions(_events(spark, data_dir)))
+
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # The same reports stated in DuckDB SQL over the raw tables, each registered as a
 # view under its table name. Lines split as the line reader splits them; a line
@@ -321,3 +327,15 @@ USER_AGENTS_SQL = "WITH" + EVENTS_CTE + """
 SELECT userAgent, count(*)::BIGINT AS events, count(DISTINCT arn)::BIGINT AS principals,
        count(errorCode)::BIGINT AS errors
 FROM dedup GROUP BY userAgent"""
+
+ROLE_REACH_SQL = "WITH RECURSIVE" + EVENTS_CTE + f""", steps AS (
+  SELECT DISTINCT coalesce({_s('userIdentity.sessionContext.sessionIssuer.arn')}, arn) AS caller_arn,
+         {_s('requestParameters.roleArn')} AS role_arn
+  FROM events WHERE eventName = 'AssumeRole' AND errorCode IS NULL AND caller_arn <> role_arn
+), chains AS (
+  SELECT caller_arn, role_arn, 1 AS hops FROM steps
+  UNION
+  SELECT c.caller_arn, s.role_arn, c.hops + 1 FROM chains c JOIN steps s ON c.role_arn = s.caller_arn
+  WHERE c.hops <= (SELECT count(DISTINCT role_arn) FROM steps)
+)
+SELECT caller_arn, role_arn, min(hops) AS hops FROM chains WHERE caller_arn <> role_arn GROUP BY ALL"""

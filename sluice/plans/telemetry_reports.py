@@ -146,6 +146,11 @@ def device_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.latest_per_device(inputs.silver(spark, data_dir), cols)
 
 
+def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's unbroken stretches of alerting readings, with the moment each one cleared."""
+    return timeseries.alert_episodes(inputs.silver(spark, data_dir))
+
+
 def hot_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices whose mean temperature lies above the top of their type's band."""
     return stats.hot_devices(inputs.silver(spark, data_dir))
@@ -429,3 +434,15 @@ LATE_READINGS_SQL = "WITH" + _PARSED_CTE + f""", readings AS (
 )
 SELECT seq_no, arrival_time, deviceId, "timestamp", temperature, window_start, watermark
 FROM marked WHERE window_start + INTERVAL 60 SECONDS <= watermark"""
+
+ALERT_EPISODES_SQL = "WITH" + _SILVER_CTE + """, instants AS (
+  SELECT deviceId, "timestamp" AS ts, bool_or(coalesce(temp_high_alert, false) OR coalesce(temp_low_alert, false)) AS a,
+         count(*) AS n, min(temperature) AS lo, max(temperature) AS hi
+  FROM silver WHERE "timestamp" IS NOT NULL GROUP BY ALL
+), numbered AS (
+  SELECT *, lead(ts) OVER d AS next_ts, count(*) FILTER (NOT a) OVER d AS calm_before
+  FROM instants WINDOW d AS (PARTITION BY deviceId ORDER BY ts)
+)
+SELECT deviceId, min(ts) AS start_ts, max(ts) AS end_ts, max_by(struct_pack(t := next_ts), ts).t AS cleared_ts,
+       sum(n)::BIGINT AS readings, min(lo) AS min_temp, max(hi) AS max_temp
+FROM numbered WHERE a GROUP BY deviceId, calm_before"""
