@@ -68,3 +68,24 @@ def publish_copy(spark: SparkSession, name: str, path: str, fmt: str = "parquet"
     else:
         spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{_quote_path(path)}'")
     return spark.table(name)
+
+
+def publish_partitions(spark: SparkSession, name: str, path: str, schema: T.StructType, column: str,
+                       folders: dict[int | None, str]) -> None:
+    """Point partitions of table ``name`` at the folders that hold them now, creating the table if needed.
+
+    ``folders`` names the folder of each value of the whole-number partition ``column``. Other partitions keep
+    their files. Readers see each partition as it was before or after, never in between.
+    """
+    if not folders:
+        return
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}, `{column}` BIGINT) USING parquet "
+              f"PARTITIONED BY (`{column}`) LOCATION '{_quote_path(path)}'")
+    places = {f"PARTITION (`{column}`={'NULL' if value is None else value})": f"LOCATION '{_quote_path(folder)}'"
+              for value, folder in folders.items()}
+    known = spark.sql(f"SHOW PARTITIONS {name}").count()
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(f"{part} {at}" for part, at in places.items()))
+    if known:
+        for part, at in places.items():
+            spark.sql(f"ALTER TABLE {name} {part} SET {at}")
+    spark.catalog.refreshTable(name)

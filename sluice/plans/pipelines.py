@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 
 from sluice import schemas
 from sluice.catalog import database_for, ensure_table, publish_copy, register_table
+from sluice.functions.columns import conform
 from sluice.operators import audit, layout, telemetry
 from sluice.plans import inputs
 from sluice.plans.audit_reports import EVENTS_CTE
 from sluice.session import new_run_dir
 from sluice.sources.audit_files import stream_audit_json
-from sluice.sources.tables import partitions_to_spread, read_table, stream_table, table_path
+from sluice.sources.tables import complete_folders, partitions_to_spread, read_table, stream_table, table_path
 from sluice.streaming import audit as audit_streams
 from sluice.streaming import telemetry as tel
-from sluice.streaming.sinks import await_all
+from sluice.streaming.clustering import HourlyCopy, start_hourly_copy
+from sluice.streaming.sinks import append_stream, await_all
 
 
 def _records_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -168,12 +170,27 @@ def run_audit_ingest(spark: SparkSession, data_dir: str) -> str:
 def ingest_json_files(spark: SparkSession, pattern: str, root: str, name: str = "logdata") -> DataFrame:
     """Add the audit JSON files that match ``pattern`` and are new since the last run to the event table.
 
+    Runs are numbered from 1, and each event keeps the number of the run that added it. A run that was
+    interrupted has no mark under ``root/runs``; the next one carries on with its work and its number.
     The table and the record of files read live under ``root``; the table is registered as ``name``.
     """
-    table = f"{root}/logdata"
-    events = audit_streams.events_from_json_files(stream_audit_json(spark, pattern))
-    await_all([audit_streams.start_ingest(events, table, f"{root}/_checkpoints/ingest")])
-    return register_table(spark, name, table, schema=schemas.AUDIT_EVENTS)
+    table, runs = f"{root}/logdata", f"{root}/runs"
+    run = len(complete_folders(spark, f"{runs}/run=*")) + 1
+    events = audit_streams.events_from_json_files(stream_audit_json(spark, pattern)).withColumn("run", F.lit(run))
+    await_all([append_stream(conform(events, schemas.AUDIT_FILE_EVENTS), table, f"{root}/_checkpoints/ingest")])
+    spark.range(1).select(F.current_timestamp().alias("finished_at")).write.parquet(f"{runs}/run={run:06d}")
+    return register_table(spark, name, table, schema=schemas.AUDIT_FILE_EVENTS)
+
+
+def cluster_new_events(spark: SparkSession, root: str, name: str = "logdata_by_hour") -> DataFrame:
+    """Bring the copy of the event table under ``root`` that is clustered by time up to date.
+
+    Only events added since the last call are read, and only the hours they fall in are rewritten.
+    """
+    copy = HourlyCopy(f"{root}/by_hour", name, schemas.AUDIT_FILE_EVENTS)
+    live = stream_table(spark, f"{root}/logdata", schemas.AUDIT_FILE_EVENTS)
+    await_all([start_hourly_copy(live, copy, f"{root}/_checkpoints/by_hour")])
+    return spark.table(name)
 
 
 def audit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,9 @@ AUDIT_ENVELOPE = _struct(("Records", T.ArrayType(AUDIT_RECORD, True)))
 # The ingested audit table: the parsed event time, then every record field.
 AUDIT_EVENTS = T.StructType([T.StructField("timestamp", TS, True)] + list(AUDIT_RECORD.fields))
 
+# The event table of delivered files also tells the file of each event and the ingest run that added it.
+AUDIT_FILE_EVENTS = T.StructType([*AUDIT_EVENTS.fields, T.StructField("file_path", S), T.StructField("run", I)])
+
 # Audit files as delivered to storage, with the decompressed text of each file.
 AUDIT_LOG_FILES = _struct(("file_path", S), ("delivered_at", TS), ("body", S))
 

@@ -52,6 +52,22 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def _children(spark: SparkSession, pattern: str) -> list[str]:
+    fs, hpath = _fs_path(spark, pattern)
+    return sorted(f.getPath().toString() for f in fs.globStatus(hpath) or [])
+
+
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern``, in name order, whose write ran to its end."""
+    return [marker.rpartition("/")[0] for marker in _children(spark, f"{pattern}/_SUCCESS")]
+
+
+def partition_folders(spark: SparkSession, path: str, column: str) -> dict[int | None, str]:
+    """The folder of each value of a whole-number partition column in the table at ``path``."""
+    found = {f.rpartition("=")[2]: f for f in _children(spark, f"{path}/{column}=*")}
+    return {None if value == "__HIVE_DEFAULT_PARTITION__" else int(value): f for value, f in found.items()}
+
+
 def stream_table(spark: SparkSession, path: str, schema: T.StructType, *,
                  max_files_per_trigger: int | None = None, fmt: str = "parquet",
                  options: dict[str, str] | None = None, partitions: int | None = None) -> DataFrame:

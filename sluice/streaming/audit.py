@@ -22,9 +22,9 @@ RATE_SCHEMA = schemas._struct(("start", schemas.TS), ("end", schemas.TS), ("even
 
 
 def events_from_json_files(envelopes: DataFrame) -> DataFrame:
-    """The event table of a frame read with the envelope schema (batch or stream)."""
-    docs = envelopes.select(F.struct(F.col("Records")).alias("envelope"))
-    return audit.events_table(audit.unnest_records(docs))
+    """One row per event of a frame of envelopes (batch or stream), with the ``file_path`` it came from."""
+    docs = envelopes.select(F.struct(F.col("Records")).alias("envelope"), "file_path")
+    return audit.unnest_records(docs, keep=["file_path"]).drop("record_no")
 
 
 def start_ingest(events: DataFrame, table_path: str, checkpoint: str, *, available_now: bool = True,

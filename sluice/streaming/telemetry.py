@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice import schemas
 from sluice.functions.columns import conform
 from sluice.operators import telemetry
-from sluice.sources.tables import stream_table
+from sluice.sources.tables import complete_folders, stream_table
 from sluice.streaming.sinks import append_stream, await_all, with_trigger
 
 BATCH_COLUMN = "batch_id"
@@ -213,9 +213,7 @@ def start_device_stats(records: DataFrame, paths: TelemetryPaths, view: str = "s
 
 def read_device_stats(spark: SparkSession, paths: TelemetryPaths) -> DataFrame:
     """The latest complete update of the per-device statistics; empty before the first."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{paths.device_stats}/update-*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    done = sorted(f.getPath().getParent().toString() for f in found or [])
+    done = complete_folders(spark, f"{paths.device_stats}/update-*")
     return (spark.read.schema(schemas.DEVICE_STATS).parquet(done[-1]) if done
             else spark.createDataFrame([], schemas.DEVICE_STATS))
 
