@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice import schemas
 from sluice.functions.columns import conform, json_object, normal_quantile, ratio, reading_time
@@ -16,6 +17,8 @@ from sluice.functions.columns import conform, json_object, normal_quantile, rati
 INFINITY = float("inf")
 # A quoted temperature value, as in {"temperature": "..."}.
 QUOTED_TEMPERATURE = r'"temperature"\s*:\s*"'
+# The text of a JSON number, or NaN.
+NUMBER_OR_NAN = r"^(-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?|NaN)\z"
 
 
 def decode_payload(messages: DataFrame) -> DataFrame:
@@ -82,6 +85,18 @@ def quarantine_reason(payload: Column, parsed: Column) -> Column:
             .otherwise(F.lit("bad_temperature")))
 
 
+def recovered_temperature(payload: Column) -> Column:
+    """The temperature of a rejected payload, if it is there as a quoted number or under a miscased key.
+
+    The payload must be one complete JSON object with exactly one key that is ``temperature`` but for its
+    case. The value must be a JSON number, or a string that is nothing but such a number or ``NaN``.
+    """
+    single = json_object(payload, T.StructType([T.StructField("timestamp", T.StringType())])).isNotNull()
+    keys = F.filter(F.json_object_keys(payload), lambda key: F.lower(key) == "temperature")
+    value = F.call_function("get_json_object", payload, F.concat(F.lit("$."), F.get(keys, F.lit(0))))
+    return F.when(single & (F.size(keys) == 1) & value.rlike(NUMBER_OR_NAN), value.try_cast("double"))
+
+
 # ---------------------------------------------------------------- dimensions
 
 def band_z(p: float) -> float:
@@ -145,14 +160,16 @@ def flag_alerts(df: DataFrame) -> DataFrame:
     })
 
 
-def silver(bronze: DataFrame, sensors: DataFrame, locs: DataFrame) -> DataFrame:
+def silver(bronze: DataFrame, sensors: DataFrame, locs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Bronze readings enriched with sensor and plant data and flagged, in the silver schema.
 
+    Further columns of ``bronze`` are added at the end if named in ``keep``.
     Callers mark the dimensions for broadcast after checking their size
     (see :func:`sluice.plans.inputs.dimensions`).
     """
     enriched = with_locations(with_sensors(bronze, sensors), locs)
-    return conform(flag_alerts(enriched), schemas.SILVER)
+    schema = T.StructType([*schemas.SILVER.fields, *(bronze.schema[name] for name in keep)])
+    return conform(flag_alerts(enriched), schema)
 
 
 # ---------------------------------------------------------------- gold

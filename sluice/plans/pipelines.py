@@ -105,6 +105,21 @@ def telemetry_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, run_medallion(spark, data_dir).gold, schemas.GOLD)
 
 
+def ingest_messages(spark: SparkSession, messages: DataFrame, root: str, database: str) -> DataFrame:
+    """Ingest what a broker's stream holds that earlier runs under ``root`` have not taken, then stop.
+
+    Readings go to table ``broker_bronze`` and rejected messages to ``broker_quarantine`` of ``database``.
+    Returns every message ingested so far with the table it went to.
+    """
+    names = [f"{database}.broker_{part}" for part in ("bronze", "quarantine")]
+    for name, frame in zip(names, tel.broker_frames(messages)):
+        register_table(spark, name, f"{root}/{name.rpartition('.')[2]}", schema=frame.schema)
+    await_all(tel.start_broker_ingest(messages, *names, f"{root}/_checkpoints"))
+    for name in names:
+        spark.catalog.refreshTable(name)
+    return tel.message_destinations(*(spark.table(name) for name in names))
+
+
 def running_device_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-device statistics kept current over the record stream, as last published."""
     paths = tel.TelemetryPaths(new_run_dir(spark, "device-stats"))

@@ -9,8 +9,20 @@ input, and readers of the table only see committed files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+BATCH_COLUMN = "batch_id"
+
+
+def replace_batch(df: DataFrame, batch_id: int, path: str) -> None:
+    """Write a micro-batch's rows to its own partition of the table at ``path``.
+
+    Writing a batch again, as after a failure, replaces its rows instead of adding them a second time.
+    """
+    (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(path))
+
 
 def with_trigger(writer: DataStreamWriter, available_now: bool = True,
                  processing_time: str | None = None) -> DataStreamWriter:

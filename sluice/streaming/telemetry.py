@@ -22,15 +22,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice import schemas
 from sluice.functions.columns import conform
 from sluice.operators import telemetry
-from sluice.sources.tables import complete_folders, stream_table
-from sluice.streaming.sinks import append_stream, await_all, with_trigger
-
-BATCH_COLUMN = "batch_id"
+from sluice.operators.joins import broadcast_if_small
+from sluice.sources.tables import complete_folders, partition_folders, stream_table
+from sluice.streaming.sinks import (BATCH_COLUMN, append_stream, append_to_table, await_all, replace_batch,
+                                    with_trigger)
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,10 @@ class TelemetryPaths:
     def gold(self) -> str:
         return f"{self.root}/gold"
 
+    @property
+    def recovered(self) -> str:
+        return f"{self.root}/recovered"
+
     @property
     def device_stats(self) -> str:
         return f"{self.root}/device_stats"
@@ -102,19 +107,12 @@ class BatchRouter:
         self.bronze_path = bronze_path
         self.quarantine_path = quarantine_path
 
-    @staticmethod
-    def _replace_partition(df: DataFrame, batch_id: int, path: str) -> None:
-        (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COLUMN).parquet(path))
-
     def write_bronze(self, parsed: DataFrame, batch_id: int) -> None:
-        self._replace_partition(conform(telemetry.valid_readings(parsed), schemas.BRONZE), batch_id,
-                                self.bronze_path)
+        replace_batch(conform(telemetry.valid_readings(parsed), schemas.BRONZE), batch_id, self.bronze_path)
 
     def write_quarantine(self, parsed: DataFrame, batch_id: int) -> None:
-        self._replace_partition(conform(telemetry.rejected_readings(parsed), schemas.QUARANTINE), batch_id,
-                                self.quarantine_path)
+        replace_batch(conform(telemetry.rejected_readings(parsed), schemas.QUARANTINE), batch_id,
+                      self.quarantine_path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         parsed = telemetry.parse_messages(batch).persist()
@@ -147,20 +145,137 @@ def routed_counts(spark: SparkSession, paths: TelemetryPaths) -> DataFrame:
     return bronze.unionByName(quarantine)
 
 
+# ---------------------------------------------------------------- working off the quarantine
+
+def recover_quarantined(spark: SparkSession, paths: TelemetryPaths) -> DataFrame:
+    """Move routed records whose temperature can be recovered from quarantine to bronze.
+
+    Each run takes the quarantined batches that no run has covered yet and writes all their records once,
+    each under the table it now belongs to. That single write takes effect as a whole when it completes:
+    :func:`current_bronze` and :func:`current_quarantine` go by completed runs only. So no record is lost,
+    doubled or in both tables, whenever a run stops, and running again without new batches changes nothing.
+
+    Returns every record worked off so far, with its ``temperature`` if recovered and its ``destination``.
+    """
+    covered = _covered(spark, paths)
+    waiting = [b for b in partition_folders(spark, paths.quarantine, BATCH_COLUMN) if b > covered]
+    if waiting:
+        records = spark.read.schema(_with_batch(schemas.QUARANTINE)).parquet(paths.quarantine)
+        temperature = telemetry.recovered_temperature(F.col("payload"))
+        (records.where(F.col(BATCH_COLUMN).between(min(waiting), max(waiting))).drop(BATCH_COLUMN)
+         .withColumn("temperature", temperature)
+         .withColumn("destination", F.when(F.col("temperature").isNull(), "quarantine").otherwise("bronze"))
+         .write.mode("overwrite").partitionBy("destination").parquet(f"{paths.recovered}/through={max(waiting):020d}"))
+    return _worked_off(spark, paths)
+
+
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+
+
+def _covered(spark: SparkSession, paths: TelemetryPaths) -> int:
+    """The last quarantined batch that a completed recovery run has covered; -1 before the first."""
+    done = complete_folders(spark, f"{paths.recovered}/through=*")
+    return int(done[-1].rpartition("=")[2]) if done else -1
+
+
+def _worked_off(spark: SparkSession, paths: TelemetryPaths) -> DataFrame:
+    schema = T.StructType([*schemas.QUARANTINE.fields, T.StructField("temperature", T.DoubleType()),
+                           T.StructField("destination", T.StringType())])
+    done = complete_folders(spark, f"{paths.recovered}/through=*")
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", paths.recovered).parquet(*done).select(*schema.names)
+
+
+def current_bronze(spark: SparkSession, paths: TelemetryPaths) -> DataFrame:
+    """The routed bronze table with all readings recovered from quarantine."""
+    recovered = _worked_off(spark, paths).where("destination = 'bronze'")
+    return read_routed(spark, paths.bronze).select(*schemas.BRONZE.names).union(recovered.select("json.timestamp", "json.deviceId", "temperature"))
+
+
+def current_quarantine(spark: SparkSession, paths: TelemetryPaths) -> DataFrame:
+    """The routed quarantine table without the records whose readings were recovered."""
+    left = _worked_off(spark, paths).where("destination = 'quarantine'")
+    routed = spark.read.schema(_with_batch(schemas.QUARANTINE)).parquet(paths.quarantine)
+    newer = routed.where(F.col(BATCH_COLUMN) > _covered(spark, paths))
+    return newer.select(*schemas.QUARANTINE.names).union(left.select(*schemas.QUARANTINE.names))
+
+
+# ---------------------------------------------------------------- messages of any broker
+
+def broker_frames(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bronze and quarantine rows of messages whose source has columns of its own.
+
+    ``messages`` comes from :func:`sluice.sources.tables.read_messages`, which names the body column ``data``.
+    Bronze keeps the other columns as the struct ``source``, apart from the parsed reading, since a broker's
+    own ``timestamp`` is not the reading's. Quarantine keeps all columns as they are.
+    """
+    parsed = telemetry.parse_messages(messages)
+    source = F.struct(*(c for c in messages.columns if c != "data")).alias("source")
+    return parsed.where(telemetry.is_valid()).select("json.*", source), telemetry.rejected_readings(parsed)
+
+
+def start_broker_ingest(messages: DataFrame, bronze_table: str, quarantine_table: str, checkpoint: str, *,
+                        available_now: bool = True, processing_time: str | None = None) -> list[StreamingQuery]:
+    """Append messages to two catalog tables by name, each with its own checkpoint below ``checkpoint``."""
+    return [append_to_table(frame, table, f"{checkpoint}/{part}", available_now=available_now,
+                            processing_time=processing_time)
+            for part, frame, table in zip(("bronze", "quarantine"), broker_frames(messages),
+                                          (bronze_table, quarantine_table))]
+
+
+def message_destinations(bronze: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Every ingested message once: its ``source`` columns, its ``destination`` and the reading parsed from it."""
+    source = F.struct(*bronze.schema["source"].dataType.names).alias("source")
+    reading = ["timestamp", "deviceId", "temperature"]
+    return (bronze.select("source", F.lit("bronze").alias("destination"), *reading)
+            .union(quarantine.select(source, F.lit("quarantine"), *(f"json.{c}" for c in reading))))
+
+
 # ---------------------------------------------------------------- silver and gold
 
 def start_silver(bronze_stream: DataFrame, sensors: DataFrame, locations: DataFrame, paths: TelemetryPaths, *,
                  available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Stream-static joins of bronze with the sensor and plant dimensions, flagged, to silver.
 
-    The dimensions are read when the query starts; restart the query to pick up
-    a changed dimension. Rows already written stay as they are.
+    The dimensions are read when the query starts. Use :func:`start_live_silver` for dimensions
+    that change while it runs. Rows already written stay as they are.
     """
     rows = telemetry.silver(bronze_stream, sensors, locations)
     return append_stream(rows, paths.silver, paths.checkpoint("silver"), name=paths.query_name("silver"),
                          available_now=available_now, processing_time=processing_time)
 
 
+class LiveSilverWriter:
+    """``foreachBatch`` writer of silver that joins each batch with the dimensions as published by then.
+
+    ``sensors`` and ``locations`` name catalog tables. They are looked up anew for every batch, so a device
+    registered while the stream runs is known from the next batch on, without a restart; rows already
+    written stay as they are. A replayed batch replaces its rows, joined with the dimensions of that time.
+    Source columns that silver lacks are kept if named in ``keep``.
+    """
+
+    def __init__(self, path: str, sensors: str, locations: str, keep: tuple[str, ...] = ()):
+        self.path, self.sensors, self.locations, self.keep = path, sensors, locations, keep
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        sensors, locations = (self._current(batch.sparkSession, name) for name in (self.sensors, self.locations))
+        replace_batch(telemetry.silver(batch, sensors, locations, self.keep), batch_id, self.path)
+
+    @staticmethod
+    def _current(spark: SparkSession, name: str) -> DataFrame:
+        spark.catalog.refreshTable(name)
+        return broadcast_if_small(spark.table(name))[0]
+
+
+def start_live_silver(bronze_stream: DataFrame, writer: LiveSilverWriter, checkpoint: str, *,
+                      available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Silver of a bronze stream, with dimensions that may change while it runs."""
+    query = bronze_stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
+    return with_trigger(query, available_now, processing_time).start()
+
+
 def gold_frame(silver_stream: DataFrame, width: str = "60 seconds", delay: str = "1 minute") -> DataFrame:
     """Gold over a silver stream: windows close once the watermark (latest time minus
     ``delay``) passes their end; rows for a closed window are dropped."""
