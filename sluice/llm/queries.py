@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm import line_quality as lines
+from sluice.llm.decontaminate import find_benchmark_passages
 from sluice.llm.merge_dropout import encode_with_dropout
 from sluice.llm.packing import pack_documents
 from sluice.llm.page_text import extract_pages
@@ -98,3 +99,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropout_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded with a tenth of the merges dropped, and whether it decodes to itself."""
     return encode_with_dropout(table(spark, data_dir, "documents"), piece_bpe_model(), with_ids=False)
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in benchmark passages, and of which items."""
+    found = find_benchmark_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span[1] - span[0])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
