@@ -30,13 +30,18 @@ SLICE = 1 << 20  # characters of a text that are split into words at a time
 
 # Runs of ASCII letters, digits and all characters beyond ASCII.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
+CAPITALS = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 
 FOUND = pa.schema([("text", pa.string()), ("n_words", pa.int64()), ("spans", pa.list_(pa.list_(pa.int64()))),
                    ("items", pa.list_(pa.string()))])
 FOUND_DDL = "text string, n_words long, spans array<array<long>>, items array<string>"
 
 
+def lower(word: str) -> str:
+    """The word with A to Z in lower case, and other letters as they are."""
+    return word.lower() if word.isascii() else word.translate(CAPITALS)
+
+
 def word_lists(text: str) -> Iterator[list[str]]:
     """The words of a text, as written, in lists of bounded size."""
     start = 0
@@ -58,7 +63,7 @@ class WordNumbers(dict):
         if len(self) > self.own + KNOWN_WORDS:  # forget the spellings met in documents
             for seen in list(self)[self.own:]:
                 del self[seen]
-        self[word] = self.get(word.translate(LOWER), 0)
+        self[word] = self.get(lower(word), 0)
         return self[word]
 
     def read(self, text: str) -> np.ndarray:
@@ -102,7 +107,8 @@ class WindowIndex:
             return []
         prints = fingerprints(numbers, self.window)
         starts = np.flatnonzero(np.concatenate([[True], prints[1:] != prints[:-1]]))
-        known = np.isin(prints[starts], self.prints)
+        changed = prints[starts]
+        known = self.prints[np.searchsorted(self.prints[:-1], changed)] == changed
         if not known.any():
             return []
         extended = np.flatnonzero(np.repeat(known, np.diff(np.append(starts, len(prints)))))
@@ -121,8 +127,8 @@ class Block:
             by_window[min(len(words), WINDOW)].append((item, numbered))
         self.indexes = [WindowIndex(window, items) for window, items in by_window.items()]
 
-    def search(self, text: str | None, spans: list[list[int]], items: list[str]) -> tuple[int, list[list[int]], list[str]]:
-        """Add what the block has in common with a text to the ``spans`` of its words and the ``items`` found before."""
+    def search(self, text: str | None, spans: list[list[int]], items: list[str]) -> tuple[int, list, list[str]]:
+        """Number of words in a text, and the ``spans`` and ``items`` found before with those of this block."""
         numbers = self.numbers.read(text or "")
         found = [(at, index.window, owners) for index in self.indexes for at, owners in index.find(numbers)]
         if found:
@@ -140,7 +146,7 @@ def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Benchmark items cut into pieces that together hold all their windows."""
     for batch in batches:
         for item, text in zip(batch.column("item").to_pylist(), batch.column("text").to_pylist()):
-            words = [word.translate(LOWER) for part in word_lists(text) for word in part]
+            words = [lower(word) for part in word_lists(text) for word in part]
             cuts = range(0, max(len(words) - WINDOW + 1, 1), PIECE_WORDS) if words else ()
             pieces = [words[i:i + PIECE_WORDS + WINDOW - 1] for i in cuts]
             yield pa.RecordBatch.from_arrays([pa.array([item] * len(pieces), pa.string()),
@@ -175,8 +181,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, block_wo
     pieces = items.mapInArrow(_pieces, "item string, words array<string>")
     total = pieces.agg(F.sum(F.size("words"))).first()[0] or 0
     blocks = max(1, -(-total // block_words))
-    nothing = (F.array().cast(kind).alias(name) for name, kind in (("spans", "array<array<long>>"), ("items", "array<string>")))
-    found = documents.select("doc_id", "text", *nothing)
+    found = documents.select("doc_id", "text", F.array().cast("array<array<long>>").alias("spans"),
+                             F.array().cast("array<string>").alias("items"))
     key = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, "
     for i in range(blocks):
         known = pieces.where(F.pmod(F.xxhash64("item", "words"), F.lit(blocks)) == i).collect()

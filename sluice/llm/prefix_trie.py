@@ -115,7 +115,8 @@ class ZFastTrie:
                 least[parent] = min((m for m in (least[parent], first) if m is not None), default=None)
             for depth in range(node.top + (node is not self.root), node.depth + 1):
                 above = [node.path[depth - (1 << k)] for k in range(depth.bit_length())]
-                yield (node.path[depth], depth, node.sizes[depth], above, n, first, node.ends if depth == node.depth else [])
+                ends = node.ends if depth == node.depth else []
+                yield node.path[depth], depth, node.sizes[depth], above, n, first, ends
 
 
 def trie_parts(batches: Iterable[pa.RecordBatch], trie_turns: int) -> Iterator[pa.RecordBatch]:
@@ -150,9 +151,9 @@ def turn_lists(rows: DataFrame) -> DataFrame:
     Turns are sorted by number, those without one first, then by role and text. A null role or text is empty.
     """
     said = F.struct("turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
-    grouped = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(said)).alias("turns"))
-    return grouped.select("conv_id", F.transform("turns", lambda t: F.struct(t.role.alias("role"), t.text.alias("text")))
-                          .alias("turns"))
+    grouped = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(said)).alias("said"))
+    turns = F.transform("said", lambda t: F.struct(t.role.alias("role"), t.text.alias("text")))
+    return grouped.select("conv_id", turns.alias("turns"))
 
 
 def conversation_trie(conversations: DataFrame, trie_turns: int = TRIE_TURNS) -> DataFrame:
@@ -160,8 +161,8 @@ def conversation_trie(conversations: DataFrame, trie_turns: int = TRIE_TURNS) ->
 
     A node stands for the first ``depth`` turns of its members; the root, for none. Returns for each: ``conv_id``, its
     smallest member; ``depth``; ``parent_conv_id``, null for the root; ``n_convs``, its members; ``n_children``;
-    ``n_leaves``, the childless nodes at or below it; ``saved_tokens``, the characters that sharing saves at or below it;
-    and ``ends_sha256``, the SHA-256 of the ids of members that end there, ascending and joined by commas.
+    ``n_leaves``, the childless nodes at or below it; ``saved_tokens``, the characters that sharing saves at or below
+    it; and ``ends_sha256``, the SHA-256 of the ids of members that end there, ascending and joined by commas.
 
     A null list is one without turns, and a null role or text is empty. Repeated rows and ids count each time; a null
     id counts as a member but is named nowhere. An empty table has no nodes; other columns are ignored. A conversation
@@ -175,8 +176,9 @@ def conversation_trie(conversations: DataFrame, trie_turns: int = TRIE_TURNS) ->
         return F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text(turn, "text"))))
 
     turns = F.coalesce("turns", F.array().cast(conversations.schema["turns"].dataType))
-    hashed = conversations.select(F.col("conv_id").cast("long").alias("conv_id"), F.transform(turns, digest).alias("digests"),
-                                  F.transform(turns, lambda t: F.length(text(t, "text")).cast("long")).alias("sizes"))
+    sizes = F.transform(turns, lambda t: F.length(text(t, "text")).cast("long"))
+    hashed = conversations.select(F.col("conv_id").cast("long").alias("conv_id"),
+                                  F.transform(turns, digest).alias("digests"), sizes.alias("sizes"))
     parts = cut_lineage(hashed.mapInArrow(partial(trie_parts, trie_turns=trie_turns), PARTS_DDL))
     node = F.struct("depth", "size", "above").alias("node")
     nodes = (parts.groupBy("id").agg(F.max(node).alias("node"), F.sum("n_convs").alias("n_convs"),
@@ -201,9 +203,11 @@ def conversation_trie(conversations: DataFrame, trie_turns: int = TRIE_TURNS) ->
 
 def _send_up(nodes: DataFrame, k: int, **sums: tuple[Column, Column]) -> DataFrame:
     """Add to each node what the nodes 2 ** k below it send: per sum, the value a node keeps and the one it sends."""
-    kept, sent = (F.struct(node.alias("node"), id.alias("id"), *(pair[i].cast("long").alias(c) for c, pair in sums.items()))
-                  for i, id, node in ((0, F.col("id"), F.col("node")),
-                                      (1, F.get("node.above", F.lit(k)), F.lit(None).cast(nodes.schema["node"].dataType))))
+    def row(id: Column, node: Column, side: int) -> Column:
+        return F.struct(node.alias("node"), id.alias("id"), *(pair[side].cast("long").alias(c) for c, pair in sums.items()))
+
+    kept = row(F.col("id"), F.col("node"), 0)
+    sent = row(F.get("node.above", F.lit(k)), F.lit(None).cast(nodes.schema["node"].dataType), 1)
     both = nodes.select(F.explode(F.array(kept, sent)).alias("x")).select("x.*").where(F.col("id").isNotNull())
     return both.groupBy("id").agg(F.max("node").alias("node"), *(F.sum(c).alias(c) for c in sums))
 
@@ -235,5 +239,5 @@ def _hash_sorted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _named(rows: list[tuple[bytes, str]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.string())],
-                                      names=["id", "ends_sha256"])
+    columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.binary(), pa.string()))]
+    return pa.RecordBatch.from_arrays(columns, names=["id", "ends_sha256"])

@@ -31,8 +31,8 @@ COSTS = {"K": 0, "R": 3, "D": 4, "I": 3}  # keep, change the role, delete, inser
 TRUNCATED_COST = 3  # of leaving a truncated turn in
 SHORT = 16
 
-REPAIRED = ("conv_id long, gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string, "
-            "turns array<struct<role: string, text: string>>")
+REPAIRED = ("conv_id long, gaps long, blank long, duplicate long, truncated long, illegal long, cost long, "
+            "audit string, turns array<struct<role: string, text: string>>")
 COLUMNS = ["conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit"]
 
 
@@ -141,7 +141,8 @@ def _repair_sorted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 start = end
         *values, repaired = zip(*done)
         said = [turn for turns in repaired for turn in turns]
-        flat = pa.StructArray.from_arrays([pa.array([t[i] for t in said], pa.string()) for i in (0, 1)], ["role", "text"])
+        parts = [pa.array([turn[i] for turn in said], pa.string()) for i in (0, 1)]
+        flat = pa.StructArray.from_arrays(parts, ["role", "text"])
         offsets = pa.array([0, *accumulate(map(len, repaired))], pa.int32())
         arrays = [pa.array(v, pa.string() if name == "audit" else pa.int64()) for name, v in zip(COLUMNS, values)]
         yield pa.RecordBatch.from_arrays([*arrays, pa.ListArray.from_arrays(offsets, flat)], names=[*COLUMNS, "turns"])

@@ -112,7 +112,8 @@ def cheapest(turns):
 
 def test_repair_equals_trying_every_edit(spark):
     rng = random.Random(6)
-    roles, texts = ["user", "assistant", "user", "assistant", "system", "tool", " ", ""], ["One.", "Two!", "three", " ", "", "Why? \n", "é."]
+    roles = ["user", "assistant", "user", "assistant", "system", "tool", " ", ""]
+    texts = ["One.", "Two!", "three", " ", "", "Why? \n", "é."]
     conversations = {i: [(rng.choice(roles), rng.choice(texts)) for _ in range(rng.randrange(1, 5))] for i in range(150)}
     rows = [(i, None if k == 0 else k * 2, role, text, "x", 1) for i, turns in conversations.items()
             for k, (role, text) in enumerate(turns)]
@@ -132,8 +133,8 @@ def test_repair_equals_trying_every_edit(spark):
 def test_long_and_odd_conversations_are_repaired(spark):
     long = [(1, k, ("user", "assistant")[k % 2], f"{k}.") for k in range(30_001)]
     odd = [(None, None, None, None), (None, 4, "user", "Hi."), (2**62 + 1, 5, "user", "Hi."), (2**62, 5, "user", "w" * 10**6)]
-    got = {r.conv_id: r for r in repair_conversations(spark.createDataFrame(long + odd, "conv_id long, turn long, role string, text string")).collect()}
+    table = spark.createDataFrame(long + odd, "conv_id long, turn long, role string, text string")
+    got = {r.conv_id: r for r in repair_conversations(table).collect()}
     assert got[1].cost == 3 and got[1].audit == "K" * 30_001 + "I" and len(got[1].turns) == 30_002
     assert (got[None].audit, got[2**62 + 1].audit, got[2**62].audit) == ("DKI", "KI", "D")
-    empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
-    assert repair_conversations(empty).count() == 0
+    assert repair_conversations(table.limit(0)).count() == 0

@@ -41,10 +41,12 @@ def test_search_equals_comparing_all_windows(spark):
     documents += [(200, None), (201, ""), (None, "x Y z n O"), (202, "k " * 30_000 + "a"), (202, "k " * 9), (203, "w" * 3_000_000)]
     docs = spark.createDataFrame([(*d, "x", 1) for d in documents], "doc_id long, text string, Items string, spans int")
     items = spark.createDataFrame(benchmark, "item_id int, text string")
-    expected = sorted(((i, *plain_search(text, [(n if n is not None else "", t) for n, t in benchmark])) for i, text in documents), key=str)
+    named = [("" if item is None else item, text) for item, text in benchmark]
+    expected = sorted(((i, *plain_search(text, named)) for i, text in documents), key=str)
     for block_words in (decontaminate.BLOCK_WORDS, 6000):
         got = find_benchmark_passages(docs, items, block_words).collect()
-        assert sorted(((r.doc_id, r.n_words, [w for a, b in r.spans for w in range(a, b)], r["items"]) for r in got), key=str) == expected
+        hits = [(r.doc_id, r.n_words, [w for a, b in r.spans for w in range(a, b)], r["items"]) for r in got]
+        assert sorted(hits, key=str) == expected
     assert sum(bool(e[2]) for e in expected) > 30
     assert find_benchmark_passages(docs.limit(0), items).count() == 0
     assert not find_benchmark_passages(docs, items.limit(0)).where("size(spans) > 0").count()
