@@ -72,10 +72,9 @@ def format_conversations(rows: DataFrame, template: ChatTemplate = INSTRUCTION_T
     are formatted all the same.
 
     Turns are sorted by number, then role, then text; those without a number come first. A null text is
-    empty, a null role is the role named by an empty string, and line breaks in a role become spaces. Rows
-    with a null id are one conversation. A conversation becomes one row, so it must fit in one.
+    empty, and a null role is the role named by an empty string. Rows with a null id are one conversation. A conversation becomes one row, so it must fit in one.
     """
-    role = F.regexp_replace(F.coalesce(F.col(f"`{role_col}`"), F.lit("")), "\n", " ")
+    role = F.coalesce(F.col(f"`{role_col}`"), F.lit(""))
     turn = F.struct(F.col(f"`{turn_col}`").alias("turn"), role.alias("role"),
                     F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
     grouped = rows.groupBy(F.col(f"`{id_col}`").alias(id_col)).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
@@ -90,12 +89,21 @@ def _segments(turn: Column, template: ChatTemplate) -> Column:
         return F.array(*(F.struct(t.alias("text"), F.lit(loss).alias("loss")) for t, loss in parts))
 
     text = escape(turn.text, template)
-    result = written(template.other, F.concat(escape(turn.role, template), F.lit("\n"), text))
+    result = written(template.other, F.concat(escape(_on_one_line(turn.role), template), F.lit("\n"), text))
     for role, marks in template.turns.items():
         result = F.when(turn.role == role, written(marks, text)).otherwise(result)
     return result
 
 
+def _on_one_line(role: Column) -> Column:
+    """A role without line breaks, from which ``_as_written`` gets it back."""
+    return F.replace(F.replace(role, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
+
+
+def _as_written(line: Column) -> Column:
+    return F.replace(F.replace(line, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
+
+
 def _in_order(turns: Column, template: ChatTemplate) -> Column:
     """Run the machine over the roles; its state is the last role, or null after a forbidden move."""
     def move(state: Column, turn: Column) -> Column:
@@ -118,7 +126,7 @@ def read_turns(formatted: Column, template: ChatTemplate = INSTRUCTION_TEMPLATE)
 
     def turn(found: Column) -> Column:
         both = inner(found, template.other)
-        result = F.struct(unescape(F.substring_index(both, "\n", 1), template).alias("role"),
+        result = F.struct(_as_written(unescape(F.substring_index(both, "\n", 1), template)).alias("role"),
                           unescape(F.regexp_replace(both, r"\A.*\n", ""), template).alias("text"))
         for role, marks in template.turns.items():
             result = F.when(F.startswith(found, F.lit(marks.begin)), F.struct(

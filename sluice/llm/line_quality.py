@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TRAINING_DOCUMENTS = 4000  # labelled documents the model is fitted on, at most
-TRAINING_LINES = 64  # lines taken of each of them, at most
+TRAINING_LINES = 4096  # a longer text gives as many lines, in runs from all parts of it
+RUN_LINES = 64
 TRAINING_STEPS = 200
 PENALTY = 1e-3  # on the squared weights
 CHUNK_CHARS = 2_000_000  # text scored at a time in one task
@@ -166,8 +167,9 @@ def train_line_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                      label_col: str = "quality", documents: int = TRAINING_DOCUMENTS) -> LineModel:
     """Fit the model on at most ``documents`` labelled documents, chosen by a hash of their id.
 
-    Rows with a null id or label are passed over. Only line features travel to Spark's driver, of at most
-    ``TRAINING_LINES`` lines a document. Without any labelled text every line counts as good as not.
+    Rows with a null id or label are passed over. Only line features travel to Spark's driver: of all lines, or
+    of evenly spread runs of them in a text of over ``TRAINING_LINES`` lines. Without any labelled text every
+    line counts as good as not.
     """
     chosen = (labels.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").cast("int").alias("good"))
               .dropna().orderBy(F.xxhash64("id"), "id", "good").limit(documents))
@@ -182,9 +184,17 @@ def train_line_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                np.array([r.good > 0 for r in sample]))
 
 
+def training_lines(features: np.ndarray) -> np.ndarray:
+    """All lines of a text, or evenly spread runs of neighbouring ones if there are over ``TRAINING_LINES``."""
+    if len(features) <= TRAINING_LINES:
+        return features
+    starts = np.linspace(0, len(features) - RUN_LINES, TRAINING_LINES // RUN_LINES).astype(np.int64)
+    return features[(starts[:, None] + np.arange(RUN_LINES)).ravel()]
+
+
 def _training_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lines = [line_features([t.as_py() or ""])[0][:TRAINING_LINES].astype(np.float32).tobytes()
+        lines = [training_lines(line_features([t.as_py() or ""])[0]).astype(np.float32).tobytes()
                  for t in batch.column("text")]
         yield pa.RecordBatch.from_arrays([batch.column("id").cast(pa.int64()), batch.column("good"),
                                           pa.array(lines, pa.binary())], ["id", "good", "lines"])

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import base64
+import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Generator, Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -17,9 +18,12 @@ from pyspark.sql import functions as F
 WINDOW = 1024
 SEPARATOR = 0  # token id that ends every document
 BATCH_PIECES = 2_000
+HELD_TOKENS = 1 << 24  # a task packs so many tokens at a time
 
 # How byte-level BPE splits a text into parts before merging inside each.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WHOLE = r"(?s).+"  # the whole text as one part
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 
 class CapacityTree:
@@ -75,16 +79,31 @@ def best_fit_decreasing(lengths: np.ndarray, size: int = WINDOW) -> tuple[np.nda
 
 
 @cache
-def load_encoding(path: str) -> tiktoken.Encoding:
+def load_encoding(path: str, split: str = SPLIT) -> tiktoken.Encoding:
     """Byte-level BPE from a file of base64 tokens and their ranks, which are the token ids."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-bpe", pat_str=split, mergeable_ranks=ranks, special_tokens={})
 
 
-def tokenise(text: str | None, encoding: tiktoken.Encoding) -> np.ndarray:
-    """Token ids of a text and the separator; a null text is empty, and control strings are ordinary text."""
-    return np.array([*encoding.encode_ordinary(text or ""), SEPARATOR], dtype="<u4")
+def encode(text: str, ranks_path: str) -> list[int]:
+    """Token ids of a text. Control strings are ordinary text.
+
+    The split pattern goes back over white space, which exhausts its stack on very long runs. Such a run is one
+    part but for its last character, which belongs to what follows it, so it is encoded on its own.
+    """
+    ids, start = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += load_encoding(ranks_path).encode_ordinary(text[start:run.start()])
+        ids += load_encoding(ranks_path, WHOLE).encode_ordinary(text[run.start():end])
+        start = end
+    return ids + load_encoding(ranks_path).encode_ordinary(text[start:])
+
+
+def tokenise(text: str | None, ranks_path: str) -> np.ndarray:
+    """Token ids of a text and the separator; a null text is empty."""
+    return np.array([*encode(text or "", ranks_path), SEPARATOR], dtype="<u4")
 
 
 def pack_documents(docs: DataFrame, ranks_path: str, size: int = WINDOW, id_col: str = "doc_id",
@@ -98,7 +117,8 @@ def pack_documents(docs: DataFrame, ranks_path: str, size: int = WINDOW, id_col:
 
     A document longer than a window is first cut into full windows; its rest and shorter documents are then
     placed from the longest down, each in the open window with the least room that still holds it. Pieces
-    are dealt over the cluster, and each task packs those it gets: only its last windows stay part-filled.
+    are dealt over the cluster, and each task packs those it gets, ``HELD_TOKENS`` tokens at a time: only the
+    last windows of each lot stay part-filled.
     ``ranks_path`` must be readable under the same name on every executor.
     """
     name = f"`{id_col}`"
@@ -112,12 +132,11 @@ def pack_documents(docs: DataFrame, ranks_path: str, size: int = WINDOW, id_col:
 
 
 def _cut(batches: Iterable[pa.RecordBatch], ranks_path: str, size: int) -> Iterator[pa.RecordBatch]:
-    encoding = load_encoding(ranks_path)
     for batch in batches:
         rows: list[tuple[int, int, int, int]] = []
         tokens = []
         for i, text in enumerate(batch.column("text")):
-            ids = tokenise(text.as_py(), encoding)
+            ids = tokenise(text.as_py(), ranks_path)
             tokens.append(ids.astype(np.int32))
             rows += [(i, start, min(size, len(ids) - start), len(ids)) for start in range(0, len(ids), size)]
         if rows:
@@ -130,14 +149,25 @@ def _cut(batches: Iterable[pa.RecordBatch], ranks_path: str, size: int) -> Itera
 
 
 def _place(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    held = [b for b in batches if b.num_rows]
-    if not held:
-        return
-    table = pa.Table.from_batches(held)
+    held, tokens = [], 0
+    number = TaskContext.get().partitionId() << 40  # numbers of different tasks never meet
+    for batch in batches:
+        held.append(batch)
+        tokens += len(batch.column("tokens").flatten())
+        if tokens >= HELD_TOKENS:
+            number = yield from _pack(pa.Table.from_batches(held), size, number)
+            held, tokens = [], 0
+    if tokens:
+        yield from _pack(pa.Table.from_batches(held), size, number)
+
+
+def _pack(table: pa.Table, size: int, number: int) -> Generator[pa.RecordBatch, None, int]:
+    """Pack pieces into windows of their own, numbered from ``number`` on; returns the next free number."""
     table = table.sort_by([("length", "descending"), ("id", "ascending"), ("start", "ascending")])
     window, offset = best_fit_decreasing(table.column("length").to_numpy(), size)
-    window += TaskContext.get().partitionId() << 40  # numbers of different tasks never meet
+    window += number
     sums = [zlib.crc32(piece.values.to_numpy().astype("<u4", copy=False)) for piece in table.column("tokens")]
     for name, values in (("ids_crc32", pa.array(sums, pa.int64())), ("sequence_id", window), ("offset", offset)):
         table = table.append_column(name, pa.array(values))
     yield from table.to_batches(max_chunksize=BATCH_PIECES)
+    return int(window.max()) + 1

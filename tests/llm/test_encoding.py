@@ -7,21 +7,23 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from sluice.llm import merge_dropout
+from sluice.llm import merge_dropout, packing
 from sluice.llm.chat_format import conversation_digests, format_conversations
 from sluice.llm.merge_dropout import DropoutEncoder, encode_with_dropout
 from sluice.llm.packing import best_fit_decreasing, pack_documents
 from sluice.llm.queries import byte_bpe_ranks, piece_bpe_model
 
 TEXTS = ["", None, "Hello  world's\n\n end ", "<|endoftext|>", "日本語☃️ ▁x\0\r\t", "a" * 3000, "word and more " * 2000]
+WHITE = ["\n" * 1500 + " a", "a" + " " * 1001, "b" + "\x1c" * 1200 + " \u3000" * 700 + ",", " " * 1000 + "\n\n1" + " " * 2500 + "\tx"]
 
 
 def test_pieces_hold_every_token_once(spark):
-    rows = [*enumerate(TEXTS), (2, TEXTS[2]), (None, "no id")]
+    rows = [*enumerate(TEXTS + WHITE), (2, TEXTS[2]), (None, "no id")]
     got = pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), byte_bpe_ranks()).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
@@ -38,6 +40,21 @@ def test_pieces_hold_every_token_once(spark):
         assert [o for o, _ in sorted(pieces)] == [0, *ends[:-1]] and ends[-1] <= 1024
 
 
+def test_a_million_spaces_are_encoded():
+    ids = packing.encode("x" + " " * 10**6 + "\n" * 10**6 + "y", byte_bpe_ranks())
+    assert packing.load_encoding(byte_bpe_ranks()).decode(ids) == "x" + " " * 10**6 + "\n" * 10**6 + "y"
+
+
+def test_lots_of_a_task_get_windows_of_their_own():
+    table = pa.table({"id": [1, 2, 3], "start": [0, 0, 0], "length": [6, 5, 3],
+                      "tokens": pa.array([[1] * 6, [2] * 5, [3] * 3], pa.list_(pa.int32()))})
+    packed = packing._pack(table, 10, 40)
+    assert next(packed).column("sequence_id").to_pylist() == [40, 41, 40]
+    with pytest.raises(StopIteration) as end:
+        next(packed)
+    assert end.value.value == 42
+
+
 def test_each_piece_goes_to_the_tightest_window():
     lengths = np.sort(np.random.default_rng(3).integers(1, 101, 400))[::-1].copy()
     window, offset = best_fit_decreasing(lengths, 100)
@@ -81,7 +98,7 @@ def turns(spark):
     return spark.createDataFrame([
         (-1, 0, "user", control, 1), (-1, 1, "assistant", control, 1), (1, 0, "system", "be kind", 1), (1, 1, "user", None, 1),
         (1, 2, "assistant", "a<\\/s>\\<s>\n", 1), (2, 0, "assistant", "first", 1), (2, 0, "assistant", "first", 1),
-        (3, None, None, "[ROLE]\nx\n", 1), (3, 5, "</s>", "", 1)], "conv_id long, turn long, role string, text string, valid int")
+        (3, None, None, "[ROLE]\nx\n", 1), (3, 5, "</s>", "", 1), (3, 6, "to\nol%0A%", "%0A", 1)], "conv_id long, turn long, role string, text string, valid int")
 
 
 def test_conversations_are_read_back_whole(turns):
