@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.functions.columns import SECONDS_PER_HOUR, count_if, floor_time, ratio, utc_day
+from sluice.functions.columns import (SECONDS_PER_DAY, SECONDS_PER_HOUR, count_if, floor_time, ratio, seconds_between,
+                                      utc_day)
 
 # Event columns read by each activity profile.
 NEEDS = {
@@ -239,3 +240,16 @@ def user_agents(events: DataFrame) -> DataFrame:
     return (events.groupBy("userAgent")
             .agg(F.count(F.lit(1)).alias("events"), F.countDistinct(_arn()).alias("principals"),
                  count_if(_error()).alias("errors")))
+
+
+def new_actions(events: DataFrame, after_seconds: int = SECONDS_PER_DAY) -> DataFrame:
+    """Actions that a caller first used ``after_seconds`` or more after it was first seen.
+
+    Events are reduced to each caller's distinct actions before these are compared.
+    """
+    arn = F.col("userIdentity.arn")
+    named = events.where(arn.isNotNull() & F.col("eventSource").isNotNull() & F.col("eventName").isNotNull())
+    first = (named.where(F.col("timestamp").isNotNull()).groupBy(arn.alias("arn"), "eventSource", "eventName")
+             .agg(F.min("timestamp").alias("first_ts")))
+    known = first.withColumn("known_since", F.min("first_ts").over(Window.partitionBy("arn")))
+    return known.where(seconds_between(F.col("first_ts"), F.col("known_since")) >= after_seconds)

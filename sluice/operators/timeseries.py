@@ -144,3 +144,29 @@ def _extent(start: str, end: str) -> list[Column]:
     """What an episode sums up, from its instants or from parts of it."""
     return [F.min(start).alias("start_ts"), F.max(end).alias("end_ts"), F.sum("readings").alias("readings"),
             F.min("min_temp").alias("min_temp"), F.max("max_temp").alias("max_temp")]
+
+
+def alert_load(alerts: DataFrame, range_seconds: int = 3600) -> DataFrame:
+    """How many devices of each plant were in alert at the same time, at every moment.
+
+    ``alerts`` holds a row for each time a device of plant ``l_id`` was in alert, from ``start_ts`` up to but not
+    including ``cleared_ts``, or for good if that is null. Returns the longest stretches with an unchanged number
+    of ``devices`` since the plant's first alert: ``from_ts``, ``to_ts`` (null for the last) and that number.
+
+    Changes are added up within time ranges of ``range_seconds`` and carried on by one row per plant and range, so
+    no task sorts all changes of a plant.
+    """
+    starts = alerts.select("l_id", F.col("start_ts").alias("from_ts"), F.lit(1).alias("change"))
+    ends = alerts.where(F.col("cleared_ts").isNotNull()).select("l_id", "cleared_ts", F.lit(-1))
+    changes = cut_lineage(starts.union(ends).groupBy("l_id", "from_ts").agg(F.sum("change").alias("change"))
+                          .where(F.col("change") != 0).withColumn("_range", floor_time(F.col("from_ts"), range_seconds)))
+    ranges = Window.partitionBy("l_id").orderBy("_range")
+    carried = (changes.groupBy("l_id", "_range").agg(F.sum("change").alias("total"), F.min("from_ts").alias("first"))
+               .select("l_id", "_range", (F.sum("total").over(ranges) - F.col("total")).alias("before"),
+                       F.lead("first").over(ranges).alias("next_first")))
+    within = Window.partitionBy("l_id", "_range").orderBy("from_ts")
+    running = F.sum("change").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (changes.withColumns({"devices": running, "to_ts": F.lead("from_ts").over(within)})
+            .join(carried, ["l_id", "_range"])
+            .select("l_id", "from_ts", F.coalesce("to_ts", "next_first").alias("to_ts"),
+                    (F.col("devices") + F.col("before")).alias("devices")))

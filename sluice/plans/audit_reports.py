@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.columns import utf8_length
-from sluice.operators import access_paths, audit
+from sluice.operators import access_paths, audit, audit_sharing
 from sluice.operators import audit_activity as activity
 from sluice.plans import inputs
 
@@ -146,6 +146,16 @@ def user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.user_agents(_unique(spark, data_dir, "user_agents"))
 
 
+def new_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actions that a caller used for the first time a day or more after it was first seen."""
+    return activity.new_actions(_events(spark, data_dir))
+
+
+def lost_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of delivered events that never reach a column of the event table."""
+    return audit_sharing.lost_fields(inputs.audit_files(spark, data_dir))
+
+
 def role_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roles each caller can reach through chains of role assumptions, and in how many steps."""
     return access_paths.reachable(access_paths.role_assumptions(_events(spark, data_dir)))
@@ -339,3 +349,26 @@ ROLE_REACH_SQL = "WITH RECURSIVE" + EVENTS_CTE + f""", steps AS (
   WHERE c.hops <= (SELECT count(DISTINCT role_arn) FROM steps)
 )
 SELECT caller_arn, role_arn, min(hops) AS hops FROM chains WHERE caller_arn <> role_arn GROUP BY ALL"""
+
+NEW_ACTIONS_SQL = "WITH" + EVENTS_CTE + """, firsts AS (
+  SELECT arn, eventSource, eventName, min("timestamp") AS first_ts FROM events
+  WHERE arn IS NOT NULL AND eventSource IS NOT NULL AND eventName IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY ALL
+)
+SELECT *, min(first_ts) OVER (PARTITION BY arn) AS known_since FROM firsts
+QUALIFY first_ts >= known_since + INTERVAL 24 HOURS"""
+
+LOST_FIELDS_SQL = "WITH" + EVENTS_CTE + f""", fields AS (
+  SELECT file_path, delivered_at, line_no, record_no, r, unnest(json_keys(r)) AS field FROM events
+), typed AS (
+  SELECT *, json_type(json_extract(r, '$."' || field || '"')) AS t FROM fields
+), lost AS (
+  SELECT *, CASE
+    WHEN field NOT IN ({", ".join(f"'{name}'" for name in audit.RECORD_FIELDS)}) THEN 'no_column'
+    WHEN field = 'readOnly' AND t <> 'BOOLEAN' OR field = 'resources' AND t <> 'ARRAY' OR t <> 'OBJECT' AND
+         field IN ('userIdentity', 'requestParameters', 'responseElements', 'serviceEventDetails') THEN 'wrong_type'
+    END AS problem
+  FROM typed WHERE t <> 'NULL'
+)
+SELECT field, problem, count(*)::BIGINT AS events, count(DISTINCT file_path)::BIGINT AS files,
+       min(delivered_at) AS first_delivered, max(delivered_at) AS last_delivered
+FROM lost WHERE problem IS NOT NULL GROUP BY ALL"""

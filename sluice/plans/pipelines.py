@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sluice import schemas
 from sluice.catalog import database_for, ensure_table, publish_copy, register_table
 from sluice.functions.columns import conform
-from sluice.operators import audit, layout, telemetry
+from sluice.operators import audit, audit_sharing, layout, telemetry
 from sluice.plans import inputs
 from sluice.plans.audit_reports import EVENTS_CTE
 from sluice.session import new_run_dir
@@ -208,6 +208,13 @@ def cluster_new_events(spark: SparkSession, root: str, name: str = "logdata_by_h
     return spark.table(name)
 
 
+def publish_shared_events(spark: SparkSession, events: DataFrame, secret: str, name: str) -> DataFrame:
+    """Publish a copy of audit events as table ``name``, with pseudonyms for who acted and from where."""
+    folder = new_run_dir(spark, "shared-events")
+    audit_sharing.shared_copy(events, secret).write.parquet(folder)
+    return publish_copy(spark, name, folder)
+
+
 def audit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingested audit event table after one incremental run over all delivered files."""
     return _read(spark, run_audit_ingest(spark, data_dir), schemas.AUDIT_EVENTS)

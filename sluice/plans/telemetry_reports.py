@@ -151,6 +151,14 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.alert_episodes(inputs.silver(spark, data_dir))
 
 
+def plant_alert_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many devices of each plant were in alert at the same time, at every moment."""
+    rows = cut_lineage(inputs.silver(spark, data_dir).where(F.col("timestamp").isNotNull())
+                       .select("deviceId", "l_id", "timestamp", "temperature", "temp_high_alert", "temp_low_alert"))
+    plants = rows.select("deviceId", "l_id").distinct()
+    return timeseries.alert_load(timeseries.alert_episodes(rows).join(plants, "deviceId"))
+
+
 def hot_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices whose mean temperature lies above the top of their type's band."""
     return stats.hot_devices(inputs.silver(spark, data_dir))
@@ -446,3 +454,16 @@ ALERT_EPISODES_SQL = "WITH" + _SILVER_CTE + """, instants AS (
 SELECT deviceId, min(ts) AS start_ts, max(ts) AS end_ts, max_by(struct_pack(t := next_ts), ts).t AS cleared_ts,
        sum(n)::BIGINT AS readings, min(lo) AS min_temp, max(hi) AS max_temp
 FROM numbered WHERE a GROUP BY deviceId, calm_before"""
+
+PLANT_ALERT_LOAD_SQL = ALERT_EPISODES_SQL.replace("\nSELECT deviceId, min(ts)", ", episodes AS (\nSELECT deviceId, min(ts)") + """
+), alerts AS (
+  SELECT l_id, e.* FROM episodes e
+  JOIN (SELECT DISTINCT deviceId, l_id FROM silver WHERE "timestamp" IS NOT NULL) USING (deviceId)
+), changes AS (
+  SELECT l_id, moment, sum(change) AS change FROM (
+    SELECT l_id, start_ts AS moment, 1 AS change FROM alerts
+    UNION ALL SELECT l_id, cleared_ts, -1 FROM alerts WHERE cleared_ts IS NOT NULL)
+  GROUP BY ALL HAVING sum(change) <> 0
+)
+SELECT l_id, moment AS from_ts, lead(moment) OVER p AS to_ts, (sum(change) OVER p)::BIGINT AS devices
+FROM changes WINDOW p AS (PARTITION BY l_id ORDER BY moment)"""

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice import schemas
 from sluice.functions.columns import conform, floor_time, ratio
 from sluice.operators.telemetry import in_alert
+from sluice.sources.tables import complete_folders
 from sluice.streaming.sinks import BATCH_COLUMN, replace_batch, with_trigger
 
 GROUP = ["start", "deviceId", "name", "latitude", "longitude"]
@@ -37,7 +38,8 @@ class MinuteWriter:
     """
 
     def __init__(self, root: str, width_seconds: int = 60, delay_seconds: int = 60):
-        self.gold, self.late, self.open = (f"{root}/{name}" for name in ("gold", "late", "open_windows"))
+        self.gold, self.late, self.open, self.corrected = (
+            f"{root}/{name}" for name in ("gold", "late", "open_windows", "corrected"))
         self.width, self.delay = (F.expr(f"INTERVAL {int(s)} SECONDS") for s in (width_seconds, delay_seconds))
         self.width_seconds = width_seconds
 
@@ -68,21 +70,25 @@ class MinuteWriter:
         return F.lit(False) if latest is None else start + self.width <= F.timestamp_micros(F.lit(latest)) - self.delay
 
     @staticmethod
-    def _merge(earlier: DataFrame, rows: DataFrame) -> DataFrame:
-        new = (rows.withColumn("in_alert", in_alert())
-               .groupBy(F.col("window_start").alias("start"), *GROUP[1:])
-               .agg(F.sum("temperature").alias("temp_sum"), F.count("temperature").alias("temp_no"),
-                    F.count(F.lit(1)).alias("event_no"), F.sum("in_alert").alias("alert_no"),
-                    F.max("timestamp").alias("latest")))
+    def _sums(rows: DataFrame) -> DataFrame:
+        sums = (rows.withColumn("in_alert", in_alert())
+                .groupBy(F.col("window_start").alias("start"), *GROUP[1:])
+                .agg(F.sum("temperature").alias("temp_sum"), F.count("temperature").alias("temp_no"),
+                     F.count(F.lit(1)).alias("event_no"), F.sum("in_alert").alias("alert_no"),
+                     F.max("timestamp").alias("latest")))
+        return conform(sums, PARTIALS)
+
+    def _merge(self, earlier: DataFrame, rows: DataFrame) -> DataFrame:
         sums = [F.sum(c).alias(c) for c in ("temp_sum", "temp_no", "event_no", "alert_no")]
-        both = conform(earlier, PARTIALS).union(conform(new, PARTIALS))
+        both = conform(earlier, PARTIALS).union(self._sums(rows))
         return both.groupBy(*GROUP).agg(*sums, F.max("latest").alias("latest"))
 
-    def _gold_rows(self, windows: DataFrame) -> DataFrame:
+    def _gold_rows(self, windows: DataFrame, *more: str) -> DataFrame:
+        schema = T.StructType([*schemas.GOLD.fields, *(windows.schema[name] for name in more)])
         return conform(windows.withColumns({
             "end": F.col("start") + self.width,
             "mean_temp": F.try_divide("temp_sum", F.col("temp_no").cast("double")),
-            "alert_share": ratio(F.col("alert_no"), F.col("event_no"))}), schemas.GOLD)
+            "alert_share": ratio(F.col("alert_no"), F.col("event_no"))}), schema)
 
     def open_windows(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The windows that batch ``batch_id`` left open."""
@@ -90,6 +96,43 @@ class MinuteWriter:
         return spark.read.schema(stored).parquet(self.open).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
 
 
+    def correct(self, spark: SparkSession) -> DataFrame:
+        """Add the late readings to the minutes that were published without them.
+
+        Returns the corrected rows, with the readings that each had before as ``published_no``. They are always
+        worked out from the rows as first published and all late readings, and written to a folder of their own
+        that counts only once complete. So another run, or one after an interruption, counts no reading twice.
+        """
+        late = self._sums(spark.read.parquet(self.late))
+        published = spark.read.schema(schemas.GOLD).parquet(self.gold).select(
+            *(F.col(c).alias(f"p_{c}") for c in (*GROUP, "mean_temp", "event_no", "alert_no")))
+        same = [F.col(c).eqNullSafe(F.col(f"p_{c}")) for c in GROUP[2:]]
+        same += [F.col("start") == F.col("p_start"), F.col("deviceId") == F.col("p_deviceId")]
+        both = late.join(published, same, "left")
+        before = F.coalesce("p_event_no", F.lit(0))
+        alerts = F.when(F.col("alert_no").isNotNull() | F.col("p_alert_no").isNotNull(),
+                        F.coalesce("alert_no", F.lit(0)) + F.coalesce("p_alert_no", F.lit(0)))
+        temperatures = F.col("temp_sum") + F.coalesce(F.col("p_mean_temp") * before, F.lit(0))
+        counts = [(F.col(c) + before).alias(c) for c in ("temp_no", "event_no")]
+        whole = both.select(*GROUP, temperatures.alias("temp_sum"), *counts, alerts.alias("alert_no"),
+                            before.alias("published_no"))
+        runs = len(complete_folders(spark, f"{self.corrected}/run=*"))
+        target = f"{self.corrected}/run={runs + 1:08d}"
+        self._gold_rows(whole, "published_no").write.mode("overwrite").parquet(target)
+        return spark.read.parquet(target)
+
+    def current_gold(self, spark: SparkSession) -> DataFrame:
+        """The gold table with corrected minutes in place of those first published."""
+        published = spark.read.schema(schemas.GOLD).parquet(self.gold).select(*schemas.GOLD.names)
+        runs = complete_folders(spark, f"{self.corrected}/run=*")
+        if not runs:
+            return published
+        corrected = spark.read.parquet(runs[-1]).select(*schemas.GOLD.names)
+        p, c = published.alias("p"), corrected.alias("c")
+        same = [F.col(f"p.{k}").eqNullSafe(F.col(f"c.{k}")) for k in GROUP]
+        return p.join(c, same, "left_anti").union(corrected)
+
+
 def start_minutes(silver: DataFrame, writer: MinuteWriter, checkpoint: str, *, available_now: bool = True,
                   processing_time: str | None = None) -> StreamingQuery:
     """Write gold and late readings from each batch of a silver stream."""

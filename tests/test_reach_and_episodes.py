@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import hmac
 import random
 from collections import defaultdict, deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from sluice import schemas
 from sluice.operators.access_paths import reachable
+from sluice.operators.audit_sharing import pseudonym
 from sluice.operators.timeseries import alert_episodes
 from sluice.plans import audit_reports, telemetry_reports
 from tests.conftest import assert_same_rows, duck_for, spark_rows
@@ -92,3 +95,19 @@ def test_reports_match_reference_sql(spark, data_root, folder):
     path = f"{data_root}/{folder}"
     assert_same_rows(telemetry_reports.alert_episodes(spark, path), duck_for(path), telemetry_reports.ALERT_EPISODES_SQL)
     assert_same_rows(audit_reports.role_reach(spark, path), duck_for(path), audit_reports.ROLE_REACH_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_loads_new_actions_and_lost_fields_match_reference_sql(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    con = duck_for(path)
+    assert_same_rows(telemetry_reports.plant_alert_load(spark, path), con, telemetry_reports.PLANT_ALERT_LOAD_SQL)
+    assert_same_rows(audit_reports.new_actions(spark, path), con, audit_reports.NEW_ACTIONS_SQL)
+    assert_same_rows(audit_reports.lost_fields(spark, path), con, audit_reports.LOST_FIELDS_SQL)
+
+
+def test_pseudonyms_are_keyed_hashes(spark):
+    texts = ["arn:a", "ARN:a", "arn:a ", "é", "", None]
+    table = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in table.select(pseudonym(F.col("t"), "made up")).collect()]
+    assert got == [t if t is None else hmac.new(b"made up", t.encode(), "sha256").hexdigest() for t in texts]

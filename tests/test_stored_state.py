@@ -56,6 +56,16 @@ def test_every_timed_row_is_in_one_window_or_late(spark):
     still_open = writer._gold_rows(writer.open_windows(spark, len(batches) - 1))
     assert gold.count() and still_open.count()
     assert same_rows(gold.union(still_open), telemetry.window_stats(spark.createDataFrame(on_time, schemas.SILVER)))
+    for _ in range(2):
+        corrected = writer.correct(spark)
+    everything = telemetry.window_stats(spark.createDataFrame(on_time + late, schemas.SILVER))
+    keys = ["start", "deviceId"]
+    now = spark_rows(writer.current_gold(spark).select(*keys, "event_no"))
+    counts = {r[:2]: r[2] for r in spark_rows(everything.select(*keys, "event_no"))}
+    open_now = {r[:2] for r in spark_rows(still_open.select(*keys))}
+    assert len(now) == len({r[:2] for r in now}) and {r[:2]: r[2] for r in now} == {
+        k: n for k, n in counts.items() if k not in open_now}
+    assert all(r["event_no"] > r["published_no"] for r in corrected.collect())
     closes = F.lit(latest) - F.expr("INTERVAL 60 SECONDS")
     assert not gold.where(F.col("end") > closes).count() and not still_open.where(F.col("end") <= closes).count()
 
