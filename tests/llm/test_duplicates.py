@@ -111,6 +111,30 @@ def test_vector_links_match_all_pairs(spark):
     assert vector_duplicates(frame.limit(0)).count() == 0
 
 
+def beside(vectors: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
+    """A neighbour of each unit vector at the given cosine."""
+    aside = random.standard_normal(vectors.shape)
+    aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+    return cosine * vectors + np.sqrt(1 - cosine ** 2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+
+
+def test_close_pairs_are_found_beside_a_shared_direction_and_at_every_length(spark):
+    random, pairs = np.random.default_rng(5), []
+    for size, count in ((96, 6000), (64, 1000), (3, 50)):
+        vectors = random.standard_normal((count, size)) * np.sqrt(0.3 / size)
+        vectors[:, 0] += np.sqrt(0.7)  # the squared length of the mean
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        pairs.append((vectors, beside(vectors, 0.955, random)))
+    rows = [(side * 10**6 + first * 10**4 + i, v.tolist()) for first, both in enumerate(pairs)
+            for side, vectors in enumerate(both) for i, v in enumerate(vectors)]
+    got = vector_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).toPandas()
+    for first, (vectors, others) in enumerate(pairs):
+        every = np.concatenate([vectors, others])
+        linked = (every @ every.T >= 0.95).sum() - len(every)
+        found = got[got.vec_id % 10**6 // 10**4 == first]
+        assert len(found) == len(every) and 0.93 * linked <= found.n_links.sum() <= linked, (first, linked)
+
+
 def test_large_buckets_are_compared_in_tiles(spark, monkeypatch):
     from sluice.llm import vector_dedup
 
