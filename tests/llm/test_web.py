@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +30,35 @@ def test_dropped_articles_do_not_hide_the_text(spark):
     assert sorted((r.page_id, r.text) for r in extract_pages(pages).collect()) == [(1, "Own text."), (2, "Other")]
 
 
+@pytest.mark.parametrize("source,text", [
+    ('<article><p class="ad">Buy<p>Real text</article>', "Real text"),
+    ('<article><ul><li id=share-1>x<li>Item</ul><div class="side-by-side" data-id="share-1">Two</div></article>', "Item Two"),
+    ('<main><div class="site-header">x</div><div title="a id=menu">Own</div><div CLASS=\'Cookie_notice big\'>y</div>', "Own"),
+    ("<main>It's <b title='>'>so</b> and <br/>so</main></div>x", "It's so and so"),
+])
+def test_elements_end_and_are_marked_as_written(source, text):
+    assert " ".join(page_blocks(source)[0]) == text
+
+
+@pytest.mark.parametrize("source", ["if x <y then " * 80_000 + "'", "<p " + "id=a " * 200_000 + ">z", "<div>" * 200_000 + "</p>" * 200_000,
+                                    '<a b="' * 150_000, "<li>" * 250_000, "<!-- " * 200_000, "</script " * 100_000, "<p class='ad" + " -" * 400_000])
+def test_a_page_of_a_million_characters_is_read_at_once(source):
+    start = time.process_time()
+    page_blocks(source)
+    assert time.process_time() - start < 5
+
+
+def test_pages_stored_twice_and_quotations_keep_their_text(spark):
+    def words(name, count=30):
+        return " ".join(f"{name}{i}" for i in range(count))
+
+    menu, quoted = words("menu", 9), words("said", 12)
+    pages = [(i, f"http://a.example/{i}", f"<div>{menu}</div><p>{words(f'own{i}x')}</p>" + f"<p>{quoted}</p>" * (i < 2)) for i in range(12)]
+    pages += [(20 + i, "http://b.example/", f"<p>{words('same')}</p>") for i in range(2)]
+    got = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: words(f"own{i}x") + f" {quoted}" * (i < 2) for i in range(12)} | {20: words("same"), 21: words("same")}
+
+
 def test_runs_shared_by_pages_of_a_host_are_removed(spark):
     shared = "<div>Welcome to the site of all good things today friends</div>"
     pages = spark.createDataFrame([
