@@ -203,11 +203,18 @@ class DropoutEncoder:
                 starts[part] = filled + np.cumsum(counts) - counts
                 pool.append(ids[real])
                 filled += len(pool[-1])
-                for row in np.flatnonzero((real & (ids < 0)).any(axis=1)):
-                    at = np.flatnonzero(real[row])
-                    pool.append(self._with_bytes(units[part[row]], ids[row, at], ends[row, at] - at))
-                    starts[part[row]], lengths[part[row]] = filled, len(pool[-1])
-                    filled += len(pool[-1])
+                odd = np.flatnonzero((real & (ids < 0)).any(axis=1))
+                written: list[int] = []
+                for i, row_ids, row_ends in zip(part[odd].tolist(), ids[odd].tolist(), ends[odd].tolist()):
+                    starts[i] = filled + len(written)
+                    at = 0
+                    while at < len(units[i]):
+                        written += ([row_ids[at]] if row_ids[at] >= 0 else
+                                    [self.bytes[b] for b in units[i][at].encode("utf-8", "surrogatepass")])
+                        at = row_ends[at]
+                    lengths[i] = filled + len(written) - starts[i]
+                pool.append(np.array(written, dtype=np.int32))
+                filled += len(written)
         for i in np.flatnonzero(sizes > LONG_UNIT):
             pool.append(self._with_bytes(units[i], *self.merge_long(
                 units[i], lambda rows, places: dropped(rows + i, places))))

@@ -98,7 +98,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropout_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded with a tenth of the merges dropped, and whether it decodes to itself."""
-    return encode_with_dropout(table(spark, data_dir, "documents"), piece_bpe_model(), with_ids=False)
+    return encode_with_dropout(table(spark, data_dir, "documents"), piece_bpe_model())
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import string
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 15
 GRAMS = (3, 4, 5)
 ALLOW, BLOCK = "allow", "block"
+TRAINING_ADDRESSES = 1500
 
 
 @dataclass(frozen=True)
@@ -27,42 +29,42 @@ class Rule:
     path: str = "/"
 
 
-# Small labelled table of invented addresses; the hosts and paths are typical of either kind.
-LABELLED_URLS = [(url, BLOCK) for url in """
-https://www.casino-bonus.example.com/play          https://online-casino.example.net/en/slots
-http://blog.casino-royal.example.org/de/12         https://m.win-casino.example.com/jackpot/
-https://free-bets.example.org/today                https://www.sports-bets.example.net/fr/331
-https://best-bets.example.com/en/77.html           http://poker-win.example.org/es/9/
-https://cheap-meds.example.com/order               https://www.discount-pills.example.net/en/5
-http://blog.diet-pills.example.org/fr/71           https://m.cheap-pharmacy.example.com/de/400/
-https://adult-video.example.net/watch              https://www.adult-chat.example.com/en/18
-http://blog.xxx-adult.example.org/es/2.html        https://m.adult-cams.example.net/fr/63
-https://link-farm.example.com/en/1                 https://www.spam-links.example.org/de/903
-http://seo-spam.example.net/es/44/                 https://blog.content-farm.example.com/fr/8
-https://ads-server.example.org/click               https://www.ads-banner.example.net/en/250
-http://m.click-track.example.com/de/31             https://user-track.example.org/es/600.html
-""".split()] + [(url, ALLOW) for url in """
-https://www.city-news.example.com/en/12            https://library.example.org/fr/catalogue
-http://blog.gardening.example.net/de/331           https://m.weather.example.com/es/today/
-https://physics.example.org/en/77.html             https://www.town-hall.example.net/fr/9/
-https://museum.example.com/de/order                http://recipes.example.org/es/5
-https://www.university.example.net/en/71           https://docs.software.example.com/fr/400/
-https://blog.travel.example.org/de/watch           http://m.history.example.com/en/18
-https://www.football-club.example.net/es/2.html    https://open-science.example.org/fr/63
-https://railway.example.com/en/1                   http://www.school.example.net/de/903
-https://blog.music.example.org/es/44/              https://m.theatre.example.com/fr/8
-https://farmers.example.net/en/250                 https://www.film-festival.example.org/de/31
-https://orthography.example.com/es/600.html        http://tradition.example.net/en/click
-https://blog.mountains.example.com/fr/slots        https://the-internet.example.org/en/3265
-https://example.com/                               http://example.net/de/7274.html
-https://www.theatre-notes.example.net/de/12        http://tenant.example.com/de/400/
-https://river.example.com/de/5.html                https://blog.thursday.example.net/de/63
-http://m.anthology.example.net/es/331              https://www.harvest.example.com/es/77.html
-https://station.example.net/en/9/                  http://blog.leather.example.com/en/600.html
-https://m.northern.example.net/fr/12               https://www.shine.example.com/fr/5
-https://other.example.net/de/250                   http://m.herald.example.com/de/18/
-https://www.inland.example.net/en/903              https://blog.heath.example.org/en/2.html
-""".split()]
+# What labelled addresses are made of: words that mark an address as unwanted or harmless, and parts that both have.
+BLOCKED_WORDS = """casino poker roulette jackpot slots betting bets bookmaker lottery gambling pills pharmacy meds
+    viagra cheapmeds steroids adult xxx porn sex nude cams escort hookup torrent warez crack keygen spam seo backlinks adserver clickbait
+    popunder tracker payday loans replica linkfarm contentfarm""".split()
+ALLOWED_WORDS = """news library garden weather physics museum recipes university software travel history football science
+    railway school music theatre film mountain river harbour station kitchen bakery hospital council parliament
+    journal archive encyclopedia atlas chemistry biology language grammar poetry painting architecture bicycle camera
+    astronomy ocean forest wildlife dentist plumber carpenter orchestra festival marathon chess parish village market
+    castle bridge airport ferry radio gazette herald tribune engineering database compiler research institute academy
+    nursery bookshop crossword knitting pottery telescope volcano glacier harvest orthography tradition thursday""".split()
+SHARED_WORDS = ["", "", "", "my", "the", "best", "online", "free", "top", "world", "city", "club", "daily", "super",
+                "new", "24"]
+SUBDOMAINS = ["", "", "www.", "www.", "m.", "blog.", "en.", "shop."]
+ENDINGS = [".com", ".com", ".org", ".net", ".co.uk", ".de", ".fr", ".es", ".io", ".info", ".edu", ".gov", ".example.com",
+           ".example.org", ".example.net"]
+PATHS = ["", "/", "/en/12", "/de/331", "/fr/catalogue", "/es/5.html", "/today", "/watch", "/order", "/a/b/c",
+         "/index.html", "/2024/03/04/", "/item?id=7", "/about"]
+
+
+def made_up_addresses(count: int, seed: int) -> list[tuple[str, str]]:
+    """Labelled addresses drawn from the parts above, a quarter of them blocked: most unknown names are harmless."""
+    rng = np.random.default_rng(seed)
+    rows = []
+    for i in range(count):
+        verdict, words = (BLOCK, BLOCKED_WORDS) if i % 4 == 0 else (ALLOW, ALLOWED_WORDS)
+        name = [str(rng.choice(words)), str(rng.choice(SHARED_WORDS if i % 3 else words))]
+        rng.shuffle(name)
+        host = str(rng.choice(["", "-"])).join(name).strip("-")
+        parts = rng.choice(SUBDOMAINS), host, rng.choice(ENDINGS), rng.choice(PATHS)
+        rows.append((f"https://{''.join(map(str, parts))}", verdict))
+    return rows
+
+
+@cache
+def standard_model() -> np.ndarray:
+    return fit_url_model(made_up_addresses(TRAINING_ADDRESSES, seed=0))
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -91,7 +93,7 @@ def gram_buckets(host: str, path: str) -> np.ndarray:
         for i in range(len(text) - n + 1)], dtype=np.int64))
 
 
-def fit_url_model(labelled: list[tuple[str, str]], steps: int = 1000, penalty: float = 3e-4) -> np.ndarray:
+def fit_url_model(labelled: list[tuple[str, str]], steps: int = 400, penalty: float = 3e-5) -> np.ndarray:
     """Logistic regression on n-grams: a weight for each bucket, then the bias; positive means block."""
     found = [re.match(r"(?s).*?://([^/?#]*)([^?#]*)", url) for url, _ in labelled]
     rows = np.zeros((len(labelled), BUCKETS + 1))
@@ -101,11 +103,11 @@ def fit_url_model(labelled: list[tuple[str, str]], steps: int = 1000, penalty: f
     rows[:, -1] = 1
     used = np.flatnonzero(rows.any(axis=0))
     x, y = rows[:, used], np.array([verdict == BLOCK for _, verdict in labelled], dtype=np.float64)
-    share = np.where(y == 1, y.mean(), 1 - y.mean()) * 2  # both verdicts weigh alike
-    weights = np.zeros(len(used))
+    weights = pace = np.zeros(len(used))
     for _ in range(steps):
         chance = 1 / (1 + np.exp(-(x @ weights)))
-        weights -= 2 * (x.T @ ((chance - y) / share) / max(1, len(y)) + penalty * weights)
+        pace = 0.95 * pace - 2 * (x.T @ (chance - y) / max(1, len(y)) + penalty * weights)
+        weights = weights + pace
     model = np.zeros(BUCKETS + 1)
     model[used] = weights
     return model
@@ -116,13 +118,14 @@ def judge_urls(pages: DataFrame, rules: list[Rule], labelled: list[tuple[str, st
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` (0 to 1) to every row.
 
     The verdict is that of the longest rule that fits, else the model's: block from a score of 0.5. The
-    other input columns stay in front; columns of the added names are replaced. An address without a
-    host, a null one included, scores 0.
+    other input columns stay in front; columns of the added names, in any case, are replaced. An address without
+    a host, a null one included, scores 0. Repeated rows each get their verdict. Without ``labelled`` addresses
+    the model is fitted to made-up ones.
     """
-    model = fit_url_model(LABELLED_URLS if labelled is None else labelled)
+    model = standard_model() if labelled is None else fit_url_model(labelled)
     host, path = url_parts(F.col(f"`{url_col}`"))
     added = ("host", "path", "rule", "verdict", "block_score")
-    parted = pages.select(*(F.col(f"`{c}`") for c in pages.columns if c not in added),
+    parted = pages.select(*(F.col(f"`{c}`") for c in pages.columns if c.lower() not in added),
                           host.alias("host"), path.alias("path"))
     scored = parted.mapInArrow(lambda batches: _scores(batches, model),
                                parted.select("*", F.lit(0.0).alias("block_score")).schema)

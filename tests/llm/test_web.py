@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sluice.llm.archive_fixity import audit_replicas, record_hashes
 from sluice.llm.page_text import extract_pages, page_blocks
 from sluice.llm.queries import URL_RULES
-from sluice.llm.url_filter import judge_urls
+from sluice.llm.url_filter import judge_urls, made_up_addresses
 
 ARTICLE = """<!DOCTYPE html><title>No</title><script>var a="</p><article>";</script><nav><a href="/x">Menu</a></nav>
 <div class="ad">Buy</div><article><h1>Head &amp; <b>sh</b>oulders</h1><p>One<br>two \n three<p>&lt;b&gt; &eacute;
@@ -85,6 +85,18 @@ def test_address_verdicts(spark, url, host, path, rule, verdict):
     assert judge_urls(pages, URL_RULES).select("host", "path", "rule", "verdict").collect() == [(host, path, rule, verdict)]
 
 
+def test_model_knows_addresses_it_was_not_fitted_to(spark):
+    held_out = made_up_addresses(1000, seed=1)
+    harmless = """en.wikipedia.org/wiki/Poke github.com/apache/spark www.bbc.co.uk/news videos.nasa.gov/x www.python.org
+        docs.oracle.com/en www.lemonde.fr/ www.spiegel.de/politik stackoverflow.com/questions/1 www.essex.ac.uk""".split()
+    rows = held_out + [(f"https://{u}", "allow") for u in harmless] + [("http://www.royal-casino77.net/", "block")]
+    table = spark.createDataFrame(rows, "url string, Host string")
+    got = judge_urls(table, []).select("url", "verdict").collect()
+    expected = dict(rows)
+    right = [r.verdict == expected[r.url] for r in got]
+    assert sum(right[:1000]) >= 970 and all(right[1000:]), (sum(right[:1000]), got[1000:])
+
+
 def test_audit_finds_exactly_the_damaged_records(spark):
     rows = spark.range(3000).select(F.concat(F.lit("f"), F.col("id") % 7).alias("file"), (F.col("id") * 9_000).alias("offset"),
                                     F.concat(F.lit("record "), "id").cast("binary").alias("record"))
