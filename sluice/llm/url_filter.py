@@ -31,8 +31,8 @@ class Rule:
 
 # What labelled addresses are made of: words that mark an address as unwanted or harmless, and parts that both have.
 BLOCKED_WORDS = """casino poker roulette jackpot slots betting bets bookmaker lottery gambling pills pharmacy meds
-    viagra cheapmeds steroids adult xxx porn sex nude cams escort hookup torrent warez crack keygen spam seo backlinks adserver clickbait
-    popunder tracker payday loans replica linkfarm contentfarm""".split()
+    viagra cheapmeds steroids adult xxx porn sex nude cams escort hookup torrent warez crack keygen spam seo
+    backlinks adserver clickbait popunder tracker payday loans replica linkfarm contentfarm""".split()
 ALLOWED_WORDS = """news library garden weather physics museum recipes university software travel history football science
     railway school music theatre film mountain river harbour station kitchen bakery hospital council parliament
     journal archive encyclopedia atlas chemistry biology language grammar poetry painting architecture bicycle camera
