@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a space in the model's pieces
 UNIT = re.compile(r" *[^ ]+| +")  # no piece goes on after a word, so merges stay inside these units
-SHORT_UNIT = 9  # what becomes of units up to this length is kept for their next occurrence
+SHORT_UNIT = 9  # what becomes of units up to this length is kept for their next occurrences
 LONG_UNIT = 48  # longer units are merged one by one
 BATCH_UNITS = 20_000
 NO_PIECE = -3  # no piece begins at this character
 CHUNK_CHARS = 4_000_000
 MAX_BRANCHES = 500_000  # kept from one call to the next
-SLOTS = 1 << 21
 ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))  # mixing constants
 
 
@@ -66,31 +65,37 @@ class DropoutEncoder:
         self.branches = Branches(self)
 
     @cached_property
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Open-addressed hash table from two piece ids to the id of their union."""
-        keys, values = np.full(SLOTS, -1, dtype=np.int64), np.full(SLOTS, -1, dtype=np.int32)
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, int]:
+        """Open-addressed hash table from two piece ids to the id of their union, and the bits to shift hashes by.
+
+        It is two to four times as large as its content, so that it stays in the processor's cache.
+        """
+        unions = {}
         for piece, union in self.known.items():
             for cut in range(1, len(piece)):
                 left, right = self.known.get(piece[:cut]), self.known.get(piece[cut:])
                 if left is not None and right is not None:
-                    key = left << 32 | right
-                    slot = key * int(ODD[0]) % 2 ** 64 >> 43
-                    while keys[slot] >= 0:
-                        slot = (slot + 1) % SLOTS
-                    keys[slot], values[slot] = key, union
-        return keys, values
+                    unions[left << 32 | right] = union
+        bits = (4 * len(unions) + 1).bit_length()
+        keys, values = np.full(1 << bits, -1, dtype=np.int64), np.full(1 << bits, -1, dtype=np.int32)
+        for key, union in unions.items():
+            slot = key * int(ODD[0]) % 2 ** 64 >> 64 - bits
+            while keys[slot] >= 0:
+                slot = (slot + 1) % len(keys)
+            keys[slot], values[slot] = key, union
+        return keys, values, 64 - bits
 
     def union(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Id of the piece that two pieces make, or -1."""
-        keys, values = self.pairs
+        keys, values, shift = self.pairs
         shape, real = left.shape, ((left >= 0) & (right >= 0)).ravel()
         key = (left.astype(np.int64) << 32 | right).ravel()[real]
-        slot = (key.view(np.uint64) * ODD[0] >> np.uint64(43)).astype(np.int64)
+        slot = (key.view(np.uint64) * ODD[0] >> np.uint64(shift)).astype(np.int64)
         found, there = values[slot], keys[slot]
         found[there != key] = -1
         searching = np.flatnonzero((there != key) & (there >= 0))
         while len(searching):
-            slot[searching] = (slot[searching] + 1) % SLOTS
+            slot[searching] = (slot[searching] + 1) % len(keys)
             there = keys[slot[searching]]
             hit = there == key[searching]
             found[searching[hit]] = values[slot[searching[hit]]]
@@ -224,16 +229,19 @@ class DropoutEncoder:
 
     def encode(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
         """Ids of every text; each occurrence of a word is segmented on its own, by the text's key and its place."""
+        if len(self.branches.units) > MAX_BRANCHES:
+            self.branches = Branches(self)
         numbers = itertools.count()
         seen: defaultdict[str, int] = defaultdict(numbers.__next__)
         words = [np.fromiter(map(seen.__getitem__, UNIT.findall(" " + t) if t else []), dtype=np.int64) for t in texts]
         units, which = list(seen), np.concatenate([np.array([], dtype=np.int64), *words])
         salts = np.concatenate([np.array([], dtype=np.uint64), *(
             np.arange(len(w), dtype=np.uint64) * ODD[0] + np.uint64(k) for w, k in zip(words, keys))])
-        is_short = np.array([len(u) <= SHORT_UNIT for u in units], dtype=bool)[which]
+        # A word met once is merged on its own, as nothing it leaves behind is likely to be used again.
+        often = np.bincount(which, minlength=len(units)) > 1
+        is_short = np.array([len(u) <= SHORT_UNIT and (again or u in self.branches.roots)
+                             for u, again in zip(units, often.tolist())], dtype=bool)[which]
         short, others = np.flatnonzero(is_short), np.flatnonzero(~is_short)
-        if len(self.branches.units) > MAX_BRANCHES:
-            self.branches = Branches(self)
         branch = self.branches.follow(units, which[short], salts[short])
         pool, first, count = self.segment([units[i] for i in which[others].tolist()],
                                           lambda at, places: self.dropped(salts[others[at]], places))
