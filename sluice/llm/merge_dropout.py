@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import heapq
 import itertools
-import re
 import zlib
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, lru_cache
 
@@ -18,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a space in the model's pieces
-UNIT = re.compile(r" *[^ ]+| +")  # no piece goes on after a word, so merges stay inside these units
 SHORT_UNIT = 9  # what becomes of units up to this length is kept for their next occurrences
 LONG_UNIT = 48  # longer units are merged one by one
 BATCH_UNITS = 20_000
@@ -37,6 +34,26 @@ def merge_place(begin: np.ndarray, middle: np.ndarray, end: np.ndarray) -> np.nd
     return (begin << 42 | middle << 21 | end).astype(np.uint64)
 
 
+def split_units(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct units of all texts, the number of each unit in turn, and how many units each text has.
+
+    A unit is a word with the spaces before it, or the spaces at a text's end; no piece goes on after a word, so
+    merges stay inside units. A space is put before every text that is not empty, as the model does.
+    """
+    whole = [(" " + t).encode() if t else b"" for t in texts]
+    text_ends = np.cumsum([len(t) for t in whole], dtype=np.int64)
+    data = b"".join(whole)
+    is_space = np.frombuffer(data, dtype=np.uint8) == ord(" ")
+    begins = is_space.copy()
+    begins[1:] &= ~is_space[:-1]
+    begins[(text_ends - [len(t) for t in whole])[[len(t) > 0 for t in whole]]] = True
+    starts = np.flatnonzero(begins)
+    offsets = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
+    found = pa.LargeStringArray.from_buffers(len(starts), offsets, pa.py_buffer(data)).dictionary_encode()
+    until = np.searchsorted(starts, text_ends)
+    return found.dictionary.to_numpy(zero_copy_only=False).tolist(), found.indices.to_numpy().astype(np.int64), np.diff(until, prepend=0)
+
+
 class DropoutEncoder:
     """Merge-type encoder over a SentencePiece BPE model with byte fallback.
 
@@ -119,44 +136,53 @@ class DropoutEncoder:
         A character outside the vocabulary has a negative id.
         """
         width = max(map(len, units))
-        codes = np.array(units, dtype=f"U{width}").view(np.uint32).reshape(len(units), width)
-        sizes = np.array([len(u) for u in units])
-        ids = np.where(np.arange(width) < sizes[:, None], self.chars[codes], NO_PIECE)
-        ends = np.tile(np.arange(1, width + 1), (len(units), 1))
-        before = ends - 2
-        union = np.full(ids.shape, -1, dtype=np.int32)
-        score = np.full(ids.shape, -np.inf, dtype=np.float32)
-        merges, step = np.zeros(ids.shape, dtype=np.uint64), 0
+        shape = len(units), width
+        codes = np.array(units, dtype=f"U{width}").view(np.uint32)
+        first = np.arange(len(units)) * width  # all arrays are flat, and pieces known by their first character there
+        last = first + np.array([len(u) for u in units])
+        places = np.arange(len(codes))
+        is_char = places < np.repeat(last, width)
+        ids = np.where(is_char, self.chars[codes], NO_PIECE)
+        ends, before = places + 1, places - 1
+        union = np.full(len(codes), -1, dtype=np.int32)
+        score = np.full(len(codes), -np.inf, dtype=np.float32)
+        table = score.reshape(shape)
+        merges, step = np.zeros(shape, dtype=np.uint64), 0
 
         def offer(rows: np.ndarray, left: np.ndarray) -> None:
             """Put the pair of the piece at ``left`` and the next one on the agenda, or take it off."""
-            right = ends[rows, left]
-            inside = right < sizes[rows]
-            score[rows[~inside], left[~inside]] = -np.inf
+            right = ends[left]
+            inside = right < last[rows]
+            score[left[~inside]] = -np.inf
             rows, left, right = rows[inside], left[inside], right[inside]
-            whole = self.union(ids[rows, left], ids[rows, right])
-            union[rows, left] = whole
-            skipped = dropped(rows, merge_place(left, right, ends[rows, right]))
-            score[rows, left] = np.where(skipped, -np.inf, self.scores[whole])
-
-        offer(*np.nonzero(np.arange(width) < sizes[:, None] - 1))
+            whole = self.union(ids[left], ids[right])
+            union[left], score[left] = whole, self.scores[whole]
+            able = np.flatnonzero(whole >= 0)
+            rows, left, right = rows[able], left[able], right[able]
+            start = first[rows]
+            skipped = dropped(rows, merge_place(left - start, right - start, ends[right] - start))
+            score[left[skipped]] = -np.inf
+
+        every = np.flatnonzero(is_char)
+        offer(every // width, every)
         live = np.arange(len(units))
         while len(live):
-            left = score[live].argmax(axis=1)
-            more = score[live, left] > -np.inf
+            left = table[live].argmax(axis=1) + first[live]
+            more = score[left] > -np.inf
             live, left = live[more], left[more]
-            right = ends[live, left]
-            end = ends[live, right]
-            merges[live, step] = merge_place(left, right, end)
+            right = ends[left]
+            end = ends[right]
+            start = first[live]
+            merges[live, step] = merge_place(left - start, right - start, end - start)
             step += 1
-            ids[live, left], ends[live, left] = union[live, left], end
-            ids[live, right], score[live, right] = NO_PIECE, -np.inf
-            follows = end < sizes[live]
-            before[live[follows], end[follows]] = left[follows]
+            ids[left], ends[left] = union[left], end
+            ids[right], score[right] = NO_PIECE, -np.inf
+            follows = end < last[live]
+            before[end[follows]] = left[follows]
             offer(live, left)
-            led = before[live, left] >= 0
-            offer(live[led], before[live[led], left[led]])
-        return ids, ends, merges
+            led = before[left] >= start
+            offer(live[led], before[left[led]])
+        return ids.reshape(shape), ends.reshape(shape) - first[:, None], merges
 
     def merge_long(self, unit: str, dropped: Dropped) -> tuple[list[int], list[int]]:
         """Pieces of one unit of any length, by a priority queue: ids and lengths in characters."""
@@ -193,7 +219,7 @@ class DropoutEncoder:
 
         ``merges``, if given, takes the places of each unit's merges; no unit may be longer than its rows.
         """
-        sizes = np.array([len(u) for u in units], dtype=np.int64)
+        sizes = np.fromiter(map(len, units), dtype=np.int64, count=len(units))
         pool, filled = [np.array([], dtype=np.int32)], 0
         starts, lengths = np.zeros(len(units), dtype=np.int64), np.zeros(len(units), dtype=np.int64)
         for low, high in itertools.pairwise((0, 5, 7, 9, 12, 16, 24, LONG_UNIT)):
@@ -231,30 +257,27 @@ class DropoutEncoder:
         """Ids of every text; each occurrence of a word is segmented on its own, by the text's key and its place."""
         if len(self.branches.units) > MAX_BRANCHES:
             self.branches = Branches(self)
-        numbers = itertools.count()
-        seen: defaultdict[str, int] = defaultdict(numbers.__next__)
-        words = [np.fromiter(map(seen.__getitem__, UNIT.findall(" " + t) if t else []), dtype=np.int64) for t in texts]
-        units, which = list(seen), np.concatenate([np.array([], dtype=np.int64), *words])
-        salts = np.concatenate([np.array([], dtype=np.uint64), *(
-            np.arange(len(w), dtype=np.uint64) * ODD[0] + np.uint64(k) for w, k in zip(words, keys))])
+        units, which, sizes = split_units(texts)
+        ends = np.cumsum(sizes)
+        salts = ((np.arange(len(which), dtype=np.uint64) - np.repeat(ends - sizes, sizes).astype(np.uint64)) * ODD[0]
+                 + np.repeat(np.array(keys, dtype=np.uint64), sizes))
         # A word met once is merged on its own, as nothing it leaves behind is likely to be used again.
-        often = np.bincount(which, minlength=len(units)) > 1
-        is_short = np.array([len(u) <= SHORT_UNIT and (again or u in self.branches.roots)
-                             for u, again in zip(units, often.tolist())], dtype=bool)[which]
+        kept = np.fromiter(map(self.branches.roots.__contains__, units), dtype=bool, count=len(units))
+        kept |= np.bincount(which, minlength=len(units)) > 1
+        is_short = (kept & (np.fromiter(map(len, units), dtype=np.int64, count=len(units)) <= SHORT_UNIT))[which]
         short, others = np.flatnonzero(is_short), np.flatnonzero(~is_short)
         branch = self.branches.follow(units, which[short], salts[short])
         pool, first, count = self.segment([units[i] for i in which[others].tolist()],
                                           lambda at, places: self.dropped(salts[others[at]], places))
         starts, lengths = np.empty(len(which), dtype=np.int64), np.empty(len(which), dtype=np.int64)
         starts[short], lengths[short] = self.branches.starts[branch], self.branches.lengths[branch]
-        starts[others], lengths[others] = first + len(self.branches.pool), count
-        flat = np.concatenate([self.branches.pool, pool])
-        result, done = [], 0
-        for size in map(len, words):
-            counts = lengths[done:done + size]
-            begin = np.repeat(starts[done:done + size] - (np.cumsum(counts) - counts), counts)
-            result.append(flat[begin + np.arange(len(begin))])
-            done += size
+        starts[others], lengths[others] = first + self.branches.filled, count
+        flat = np.concatenate([self.branches.pool[:self.branches.filled], pool])
+        result = []
+        for begin, end in zip((ends - sizes).tolist(), ends.tolist()):
+            counts = lengths[begin:end]
+            source = np.repeat(starts[begin:end] - (np.cumsum(counts) - counts), counts)
+            result.append(flat[source + np.arange(len(source))])
         return result
 
     def _with_bytes(self, unit: str, ids: Iterable[int], spans: Iterable[int]) -> np.ndarray:
@@ -283,10 +306,12 @@ class Branches:
         self.roots: dict[str, int] = {}
         self.units: list[str] = []
         self.ruled_out: list[tuple[int, ...]] = []
-        self.merges = np.zeros((0, SHORT_UNIT), dtype=np.uint64)
-        self.after = np.zeros((0, SHORT_UNIT), dtype=np.int64)
-        self.starts = self.lengths = np.zeros(0, dtype=np.int64)
-        self.pool = np.zeros(0, dtype=np.int32)
+        # These have room for more; what is in use ends with ``units``, and with ``filled`` in the pool.
+        self.merges = np.zeros((BATCH_UNITS, SHORT_UNIT), dtype=np.uint64)
+        self.after = np.zeros((BATCH_UNITS, SHORT_UNIT), dtype=np.int64)
+        self.starts = np.zeros(BATCH_UNITS, dtype=np.int64)
+        self.lengths = np.zeros(BATCH_UNITS, dtype=np.int64)
+        self.pool, self.filled = np.zeros(BATCH_UNITS, dtype=np.int32), 0
 
     def follow(self, units: list[str], which: np.ndarray, salts: np.ndarray) -> np.ndarray:
         """The branch where each occurrence ends up; ``which`` has the number of its unit."""
@@ -325,14 +350,24 @@ class Branches:
         first = len(self.units)
         self.units += units
         self.ruled_out += ruled_out
-        self.merges = np.concatenate([self.merges, merges])
-        self.after = np.concatenate([self.after, np.full(merges.shape, -1)])
-        self.starts = np.concatenate([self.starts, starts + len(self.pool)])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.pool = np.concatenate([self.pool, pool])
+        self.merges = put(self.merges, first, merges)
+        self.after = put(self.after, first, np.full(merges.shape, -1))
+        self.starts = put(self.starts, first, starts + self.filled)
+        self.lengths = put(self.lengths, first, lengths)
+        self.pool = put(self.pool, self.filled, pool)
+        self.filled += len(pool)
         return np.arange(first, len(self.units))
 
 
+def put(array: np.ndarray, at: int, rows: np.ndarray) -> np.ndarray:
+    """The array with these rows from ``at`` on, at twice its length or more if they do not fit."""
+    end = at + len(rows)
+    if end > len(array):
+        array = np.concatenate([array[:at], np.zeros((max(end, 2 * len(array)) - at, *array.shape[1:]), array.dtype)])
+    array[at:end] = rows
+    return array
+
+
 @lru_cache(maxsize=4)
 def load_encoder(model_path: str, dropout: float) -> DropoutEncoder:
     return DropoutEncoder(model_path, dropout)
