@@ -82,20 +82,25 @@ class DropoutEncoder:
         self.branches = Branches(self)
 
     @cached_property
-    def pairs(self) -> tuple[np.ndarray, np.ndarray, int]:
-        """Open-addressed hash table from two piece ids to the id of their union, and the bits to shift hashes by.
-
-        It is two to four times as large as its content, so that it stays in the processor's cache.
-        """
+    def unions(self) -> dict[int, int]:
+        """Id of the piece that two pieces make, by the ids of both in one number."""
         unions = {}
         for piece, union in self.known.items():
             for cut in range(1, len(piece)):
                 left, right = self.known.get(piece[:cut]), self.known.get(piece[cut:])
                 if left is not None and right is not None:
                     unions[left << 32 | right] = union
-        bits = (4 * len(unions) + 1).bit_length()
+        return unions
+
+    @cached_property
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, int]:
+        """Open-addressed hash table with the unions of pairs, and the bits to shift hashes by.
+
+        It is two to four times as large as its content, so that it stays in the processor's cache.
+        """
+        bits = (4 * len(self.unions) + 1).bit_length()
         keys, values = np.full(1 << bits, -1, dtype=np.int64), np.full(1 << bits, -1, dtype=np.int32)
-        for key, union in unions.items():
+        for key, union in self.unions.items():
             slot = key * int(ODD[0]) % 2 ** 64 >> 64 - bits
             while keys[slot] >= 0:
                 slot = (slot + 1) % len(keys)
@@ -189,18 +194,19 @@ class DropoutEncoder:
         ids = self.chars[[ord(c) for c in unit]].tolist()
         size = len(ids)
         after, before, ends = [*range(1, size + 1)], [*range(-1, size - 1)], [*range(1, size + 1)]
-        agenda: list[tuple[float, int, int, int, int]] = []
+        scores = self.scores
 
         def offer(left: int) -> None:
             right = after[left] if left >= 0 else size
-            if right < size:
-                union = int(self.union(np.array([ids[left]]), np.array([ids[right]]))[0])
-                place = merge_place(*np.array([[left], [right], [ends[right]]]))
-                if union >= 0 and not dropped(np.array([0]), place)[0]:
-                    heapq.heappush(agenda, (-self.scores[union], left, right, ends[right], union))
-
-        for i in range(size - 1):
-            offer(i)
+            union = self.unions.get(ids[left] << 32 | ids[right]) if right < size else None
+            if union is not None and not dropped(np.array([0]), merge_place(*np.array([[left], [right], [ends[right]]])))[0]:
+                heapq.heappush(agenda, (-scores[union], left, right, ends[right], union))
+
+        chars, at = np.array(ids), np.arange(size - 1)
+        whole = self.union(chars[:-1], chars[1:])
+        at = at[(whole >= 0) & ~dropped(np.zeros(size - 1, dtype=np.int64), merge_place(at, at + 1, at + 2))]
+        agenda = [(-scores[u], i, i + 1, i + 2, u) for i, u in zip(at.tolist(), whole[at].tolist())]
+        heapq.heapify(agenda)
         while agenda:
             _, left, right, end, union = heapq.heappop(agenda)
             if ends[left] != right or ends[right] != end or NO_PIECE in (ids[left], ids[right]):

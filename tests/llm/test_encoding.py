@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import zlib
 
 import numpy as np
@@ -91,6 +92,37 @@ def test_every_occurrence_of_a_word_drops_merges_of_its_own(spark, monkeypatch):
     assert (DropoutEncoder(piece_bpe_model(), 0.3).encode([text], [7])[0] == ids).all()
 
 
+def plain_agenda(encoder: DropoutEncoder, text: str, key: int) -> list[int]:
+    """Every word merged by looking through all its neighbouring pieces again after each merge."""
+    ids = []
+    for number, unit in enumerate(re.findall(" *[^ ]+| +", " " + text)):
+        salt = np.array([(number * int(merge_dropout.ODD[0]) + key) % 2**64], dtype=np.uint64)
+        cuts = [*range(len(unit) + 1)]
+        while True:
+            able = []
+            for a, b, c in zip(cuts, cuts[1:], cuts[2:]):
+                parts = [encoder.known.get(unit[x:y].replace(" ", "▁")) for x, y in ((a, b), (b, c), (a, c))]
+                place = merge_dropout.merge_place(*np.array([[a], [b], [c]]))
+                if None not in parts and "▁" not in unit[a:c] and not encoder.dropped(salt, place)[0]:
+                    able.append((-encoder.scores[parts[2]], a, b))
+            if not able:
+                break
+            cuts.remove(min(able)[2])
+        for a, b in zip(cuts, cuts[1:]):
+            piece = encoder.known.get(unit[a:b].replace(" ", "▁")) if unit[a:b] != "▁" else None
+            ids += [piece] if piece is not None else [encoder.bytes[x] for x in unit[a:b].encode()]
+    return ids
+
+
+def test_dropout_gives_the_ids_of_a_plain_agenda():
+    encoder = DropoutEncoder(piece_bpe_model(), 0.2)
+    texts = ["the morning train  leaves late, the morning train returns ", "x", "  ", "日本語の文章には空白がありません。" * 5,
+             "internationalisation" * 4 + " ▁ ☃️", "the morning " * 60]
+    for _ in range(2):  # the second time with what was kept from the first
+        got = encoder.encode(texts, [*range(5, 11)])
+        assert [ids.tolist() for ids in got] == [plain_agenda(encoder, t, k) for k, t in enumerate(texts, 5)]
+
+
 @pytest.fixture()
 def turns(spark):
     """Conversations made up for the test: control strings in texts, odd roles, nulls, tied turns."""
