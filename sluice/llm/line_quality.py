@@ -203,9 +203,10 @@ def _training_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def score_documents(docs: DataFrame, model: LineModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """Add ``score_col`` (0 to 1) to every document; all other columns pass through unchanged.
 
-    A null text is scored as an empty one. An input column named like the score is replaced.
+    A null text is scored as an empty one. An input column named like the score, in whatever case, is replaced.
+    Repeated rows each get their score.
     """
-    kept = docs.drop(score_col) if score_col in docs.columns else docs
+    kept = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c.lower() != score_col.lower()))
     schema = kept.select("*", F.lit(0.0).alias(score_col)).schema
     place = kept.columns.index(text_col)
 
