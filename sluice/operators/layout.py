@@ -18,7 +18,9 @@ from pyspark.ml.feature import Bucketizer
 from sluice.functions.zorder import as_long, interleave, quantile_splits
 
 ZORDER_KEY = "_zorder_key"
-TARGET_FILE_BYTES = 1 << 30
+TIE_KEY = "_tie_key"
+# One task sorts the rows of a file in memory, where they take 10 to 20 times the room they do in Parquet.
+TARGET_FILE_BYTES = 1 << 25
 
 
 def files_for(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> int:
@@ -31,9 +33,13 @@ def files_for(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BY
 def clustered(df: DataFrame, by: list[str], files: int) -> DataFrame:
     """``df`` in at most ``files`` partitions, range-clustered and sorted on ``by``; rows unchanged.
 
-    Nulls sort first, so rows with a null key sit together in the first partition.
+    Nulls sort first, so rows with a null key sit together in the first partitions. Rows with equal keys are
+    told apart by a hash of their plain columns, so that a frequent key can fill several partitions.
     """
-    return df.repartitionByRange(files, *by).sortWithinPartitions(*by)
+    plain = [F.col(f"`{f.name}`") for f in df.schema.fields
+             if not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType, T.VariantType))]
+    tied = df.withColumn(TIE_KEY, F.xxhash64(*plain))
+    return tied.repartitionByRange(files, *by, TIE_KEY).sortWithinPartitions(*by).drop(TIE_KEY)
 
 
 def zorder_key(df: DataFrame, by: list[str], bits: int | None = None) -> DataFrame:

@@ -89,6 +89,20 @@ def test_file_count_follows_the_stored_bytes(spark):
     assert 1 <= small < large and layout.files_for(spark, f"{root}/large") == 1
 
 
+def test_files_fit_the_task_that_sorts_them(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    noise = F.concat_ws("", *(F.sha2(F.concat("id", F.lit(f"/{i}")), 512) for i in range(16)))
+    spark.range(80_000).select(noise.alias("noise")).write.parquet(f"{root}/large")  # about 90 MB when stored
+    assert layout.files_for(spark, f"{root}/large") > 1
+
+
+def test_a_frequent_key_fills_several_files(spark):
+    df = spark.range(20_000).select("id", F.when(F.col("id") % 10 == 0, F.col("id")).alias("at"), F.create_map("id", "id").alias("more"))
+    sizes = layout.clustered(df, ["at"], 8).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.count("at").alias("timed")).collect()
+    assert len(sizes) == 8 and max(r.n for r in sizes) < 5_000
+    assert sum(0 < r.timed < r.n for r in sizes) <= 1  # rows without a time sit together
+
+
 def test_zorder_of_empty_constant_and_null_columns(spark):
     df = spark.range(100).select("id", F.lit(7).alias("same"), F.when(F.col("id") % 10 > 0, F.col("id")).alias("some"),
                                  F.lit(None).cast("timestamp").alias("none"))
