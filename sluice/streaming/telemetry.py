@@ -370,10 +370,14 @@ def run_medallion_backlog(spark: SparkSession, records: DataFrame, sensors: Data
     Each stage runs with an available-now trigger and waits for its input stage,
     so every stage sees its whole input. With ``files_per_batch`` each stage
     takes its input a few files per micro-batch, as a long-running pipeline would.
+    Each batch is dealt over as many tasks as it has files, so it is written to as many
+    and the next stage takes the same rows together.
     """
-    done = start_bronze(records, paths)
+    tasks = files_per_batch if files_per_batch and files_per_batch > 1 else None
+    done = start_bronze(records.repartition(tasks) if tasks else records, paths)
     await_all(done)
-    bronze_stream = stream_table(spark, paths.bronze, schemas.BRONZE, max_files_per_trigger=files_per_batch)
+    bronze_stream = stream_table(spark, paths.bronze, schemas.BRONZE, max_files_per_trigger=files_per_batch,
+                                 partitions=tasks)
     silver_q = start_silver(bronze_stream, sensors, locations, paths)
     await_all([silver_q])
     silver_stream = stream_table(spark, paths.silver, schemas.SILVER, max_files_per_trigger=files_per_batch)
