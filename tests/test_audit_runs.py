@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.plans import pipelines
+from sluice.sources.audit_files import read_audit_json
 from sluice.streaming import clustering
 
 
@@ -44,6 +45,14 @@ def job(spark):
     return root, run
 
 
+def test_files_are_found_below_the_folders_of_a_pattern(spark, job):
+    root, _ = job
+    deliver(root, "a/1", document(("a", "junk")))
+    deliver(root, "b/c/2", document(("b", "junk")))
+    found = read_audit_json(spark, f"{root}/logs/*").collect()
+    assert sorted(r["file_path"].rpartition("/03/")[2] for r in found) == ["a/1.json.gz", "b/c/2.json.gz"]
+
+
 def test_each_run_adds_new_files_and_rewrites_their_hours_only(spark, job):
     root, run = job
     ten, eleven, one = "2024-03-04T10:00:00Z", "2024-03-04T11:59:59Z", "2024-03-05T01:00:00Z"
