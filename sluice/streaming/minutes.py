@@ -18,6 +18,7 @@ from sluice.operators.telemetry import in_alert
 from sluice.sources.tables import complete_folders
 from sluice.streaming.sinks import BATCH_COLUMN, replace_batch, with_trigger
 
+WINDOWS_PER_FILE = 500_000
 GROUP = ["start", "deviceId", "name", "latitude", "longitude"]
 # Sums over the readings of an open window, which later batches add to.
 PARTIALS = T.StructType([*(schemas.GOLD[name] for name in GROUP), *T.StructType()
@@ -50,23 +51,30 @@ class MinuteWriter:
                  .withColumn("window_start", floor_time(F.col("timestamp"), self.width_seconds))).persist()
         merged = None
         try:
-            closed = self._closed(F.col("window_start"), earlier)
+            closed = self._closed(F.col("window_start"), self._extent(earlier)[0])
             replace_batch(timed.where(closed), batch_id, self.late)
             merged = self._merge(earlier, timed.where(~closed)).persist()
-            ended = self._closed(F.col("start"), merged)
-            replace_batch(self._gold_rows(merged.where(ended)), batch_id, self.gold)
-            replace_batch(merged.where(~ended), batch_id, self.open)
+            latest, count = self._extent(merged)
+            ended = self._closed(F.col("start"), latest)
+            # Files for the windows there are, not one for each shuffle partition: every later batch reads them.
+            windows = merged.coalesce(max(spark.sparkContext.defaultParallelism, count // WINDOWS_PER_FILE))
+            replace_batch(self._gold_rows(windows.where(ended)), batch_id, self.gold)
+            replace_batch(windows.where(~ended), batch_id, self.open)
         finally:
             timed.unpersist()
             if merged is not None:
                 merged.unpersist()
 
-    def _closed(self, start: Column, windows: DataFrame) -> Column:
-        """Whether the window beginning at ``start`` has closed, going by the latest reading in ``windows``.
+    @staticmethod
+    def _extent(windows: DataFrame) -> tuple[int | None, int]:
+        """The time of the latest reading in ``windows``, in microseconds, and how many windows there are."""
+        return tuple(windows.agg(F.unix_micros(F.max("latest")), F.count(F.lit(1))).first())
+
+    def _closed(self, start: Column, latest: int | None) -> Column:
+        """Whether the window beginning at ``start`` has closed, going by the time of the latest reading.
 
         The window of the latest reading is always open, so the open windows know its time.
         """
-        latest = windows.agg(F.unix_micros(F.max("latest"))).first()[0]
         return F.lit(False) if latest is None else start + self.width <= F.timestamp_micros(F.lit(latest)) - self.delay
 
     @staticmethod

@@ -148,3 +148,22 @@ def test_messages_of_any_source_survive_a_restart(spark):
     assert sorted(r[0] for r in results[0]) == [*range(10), *range(50, 60)]
     assert {r[:4] for r in results[0] if r[1] == "bronze"} == {(0, "bronze", 1, 1.5), (50, "bronze", 1, 1.5)}
     assert all(r[4] is None for r in results[0])  # the broker's own time never stands in for the reading's
+
+
+def test_open_windows_get_few_files_however_finely_they_were_shuffled(spark):
+    """Every later batch reads the files of all batches before it."""
+    writer = MinuteWriter(tempfile.mkdtemp(prefix="run-"))
+    silver = spark.range(2000).select(
+        F.timestamp_seconds(F.col("id") % 50).alias("timestamp"), F.col("id").alias("deviceId"), F.lit(20.0).alias("temperature"),
+        F.lit("p").alias("name"), *(F.lit(1.0).alias(c) for c in ("latitude", "longitude")),
+        *(F.lit(False).alias(c) for c in ("temp_high_alert", "temp_low_alert")))
+    previous = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as it is inside a stream
+    try:
+        writer(silver, 0)
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+    assert writer.open_windows(spark, 0).count() == 2000
+    assert len(spark.read.parquet(writer.open).inputFiles()) <= spark.sparkContext.defaultParallelism
