@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from sluice.llm import queries
+from sluice.llm import components, queries
 from sluice.llm.components import connected_components, merge_labels
 from sluice.llm.simhash import band_masks, fingerprint, linked_in_buckets, one_of_each_group, simhash_duplicates
 from sluice.llm.vector_dedup import vector_duplicates
@@ -32,6 +32,21 @@ def test_components(spark, edges):
     assert got == {n: min(g) for n, g in groups.items()}
 
 
+def test_few_edges_take_few_steps_and_give_the_same_components(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    pairs = random.integers(0, 1500, (900, 2)) * 7919 - 5_000_000
+    edges = spark.createDataFrame([*pairs.tolist(), *([n, n + 1] for n in range(700))], "a long, b long")
+    steps = []
+    monkeypatch.setattr(components, "cut_lineage", lambda df, store=components.cut_lineage: steps.append(1) or store(df))
+    found, counts = [], []
+    for last_edges in (components.LAST_EDGES, 100, 0):
+        steps.clear()
+        found.append(sorted(map(tuple, connected_components(edges, last_edges).collect())))
+        counts.append(len(steps))
+    assert found[0] == found[1] == found[2]
+    assert counts[0] == 4 < counts[1] < counts[2]
+
+
 @pytest.mark.parametrize("near,buckets", [(1, 3), (3, 1), (6, 2)])
 def test_index_finds_every_group(near, buckets):
     random = np.random.default_rng(near)
