@@ -21,13 +21,15 @@ ZORDER_KEY = "_zorder_key"
 TIE_KEY = "_tie_key"
 # One task sorts the rows of a file in memory, where they take 10 to 20 times the room they do in Parquet.
 TARGET_FILE_BYTES = 1 << 25
+TARGET_FILE_ROWS = 1_000_000  # repetitive rows take next to no room in Parquet, but as much as others in memory
 
 
 def files_for(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """How many files of about ``target_bytes`` the table stored at ``path`` needs."""
+    """How many files of about ``target_bytes``, or ``TARGET_FILE_ROWS`` if that is less, the table at ``path`` needs."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return max(1, -(-fs.getContentSummary(folder).getLength() // target_bytes))
+    rows = spark.read.schema(T.StructType()).parquet(path).count()  # from the files' footers
+    return max(1, -(-fs.getContentSummary(folder).getLength() // target_bytes), -(-rows // TARGET_FILE_ROWS))
 
 
 def clustered(df: DataFrame, by: list[str], files: int) -> DataFrame:

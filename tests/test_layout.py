@@ -96,6 +96,13 @@ def test_files_fit_the_task_that_sorts_them(spark):
     assert layout.files_for(spark, f"{root}/large") > 1
 
 
+def test_rows_that_compress_well_still_fill_several_files(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    spark.range(0, 2_500_000, 1, 2).select(F.lit("the same in every row").alias("text")).write.parquet(f"{root}/alike")
+    spark.range(0).write.parquet(f"{root}/empty")
+    assert layout.files_for(spark, f"{root}/alike") == 3 and layout.files_for(spark, f"{root}/empty") == 1
+
+
 def test_a_frequent_key_fills_several_files(spark):
     df = spark.range(20_000).select("id", F.when(F.col("id") % 10 == 0, F.col("id")).alias("at"), F.create_map("id", "id").alias("more"))
     sizes = layout.clustered(df, ["at"], 8).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.count("at").alias("timed")).collect()
