@@ -49,26 +49,26 @@ class MinuteWriter:
         earlier = self.open_windows(spark, batch_id - 1) if batch_id else spark.createDataFrame([], PARTIALS)
         timed = (batch.where(F.col("timestamp").isNotNull())
                  .withColumn("window_start", floor_time(F.col("timestamp"), self.width_seconds))).persist()
-        merged = None
         try:
-            closed = self._closed(F.col("window_start"), self._extent(earlier)[0])
+            before, open_no = self._extent(earlier, "latest")
+            closed = self._closed(F.col("window_start"), before)
             replace_batch(timed.where(closed), batch_id, self.late)
-            merged = self._merge(earlier, timed.where(~closed)).persist()
-            latest, count = self._extent(merged)
-            ended = self._closed(F.col("start"), latest)
-            # Files for the windows there are, not one for each shuffle partition: every later batch reads them.
-            windows = merged.coalesce(max(spark.sparkContext.defaultParallelism, count // WINDOWS_PER_FILE))
-            replace_batch(self._gold_rows(windows.where(ended)), batch_id, self.gold)
-            replace_batch(windows.where(~ended), batch_id, self.open)
+            on_time = timed.where(~closed)
+            latest, reading_no = self._extent(on_time, "timestamp")
+            ended = self._closed(F.col("start"), max((t for t in (before, latest) if t is not None), default=None))
+            # Files for the windows there may be, not one for each shuffle partition: every later batch reads them.
+            files = max(spark.sparkContext.defaultParallelism, (open_no + reading_no) // WINDOWS_PER_FILE)
+            # Whether a window has ended depends on its start alone, so each of the two writes sums only its own windows.
+            windows = self._sums(earlier.unionByName(self._readings(on_time)))
+            replace_batch(self._gold_rows(windows.where(ended).coalesce(files)), batch_id, self.gold)
+            replace_batch(windows.where(~ended).coalesce(files), batch_id, self.open)
         finally:
             timed.unpersist()
-            if merged is not None:
-                merged.unpersist()
 
     @staticmethod
-    def _extent(windows: DataFrame) -> tuple[int | None, int]:
-        """The time of the latest reading in ``windows``, in microseconds, and how many windows there are."""
-        return tuple(windows.agg(F.unix_micros(F.max("latest")), F.count(F.lit(1))).first())
+    def _extent(rows: DataFrame, time: str) -> tuple[int | None, int]:
+        """The latest ``time`` in ``rows``, in microseconds, and how many rows there are."""
+        return tuple(rows.agg(F.unix_micros(F.max(time)), F.count(F.lit(1))).first())
 
     def _closed(self, start: Column, latest: int | None) -> Column:
         """Whether the window beginning at ``start`` has closed, going by the time of the latest reading.
@@ -78,18 +78,18 @@ class MinuteWriter:
         return F.lit(False) if latest is None else start + self.width <= F.timestamp_micros(F.lit(latest)) - self.delay
 
     @staticmethod
-    def _sums(rows: DataFrame) -> DataFrame:
-        sums = (rows.withColumn("in_alert", in_alert())
-                .groupBy(F.col("window_start").alias("start"), *GROUP[1:])
-                .agg(F.sum("temperature").alias("temp_sum"), F.count("temperature").alias("temp_no"),
-                     F.count(F.lit(1)).alias("event_no"), F.sum("in_alert").alias("alert_no"),
-                     F.max("timestamp").alias("latest")))
-        return conform(sums, PARTIALS)
-
-    def _merge(self, earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    def _readings(rows: DataFrame) -> DataFrame:
+        """Each silver row as the sums of a window that holds no other."""
+        return conform(rows.select(
+            F.col("window_start").alias("start"), *GROUP[1:], F.col("temperature").alias("temp_sum"),
+            F.col("temperature").isNotNull().cast("long").alias("temp_no"), F.lit(1).alias("event_no"),
+            in_alert().alias("alert_no"), F.col("timestamp").alias("latest")), PARTIALS)
+
+    @staticmethod
+    def _sums(partials: DataFrame) -> DataFrame:
+        """One row for each group of a window, from any number of them."""
         sums = [F.sum(c).alias(c) for c in ("temp_sum", "temp_no", "event_no", "alert_no")]
-        both = conform(earlier, PARTIALS).union(self._sums(rows))
-        return both.groupBy(*GROUP).agg(*sums, F.max("latest").alias("latest"))
+        return partials.groupBy(*GROUP).agg(*sums, F.max("latest").alias("latest"))
 
     def _gold_rows(self, windows: DataFrame, *more: str) -> DataFrame:
         schema = T.StructType([*schemas.GOLD.fields, *(windows.schema[name] for name in more)])
@@ -111,7 +111,7 @@ class MinuteWriter:
         worked out from the rows as first published and all late readings, and written to a folder of their own
         that counts only once complete. So another run, or one after an interruption, counts no reading twice.
         """
-        late = self._sums(spark.read.parquet(self.late))
+        late = self._sums(self._readings(spark.read.parquet(self.late)))
         published = spark.read.schema(schemas.GOLD).parquet(self.gold).select(
             *(F.col(c).alias(f"p_{c}") for c in (*GROUP, "mean_temp", "event_no", "alert_no")))
         same = [F.col(c).eqNullSafe(F.col(f"p_{c}")) for c in GROUP[2:]]

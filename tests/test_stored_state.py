@@ -167,3 +167,28 @@ def test_open_windows_get_few_files_however_finely_they_were_shuffled(spark):
             spark.conf.set(key, value)
     assert writer.open_windows(spark, 0).count() == 2000
     assert len(spark.read.parquet(writer.open).inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
+def test_a_batch_sums_its_windows_in_as_many_tasks_as_the_cluster_runs_at_once(spark):
+    """Short of that, a small batch spends its time on starting a task for each shuffle partition."""
+    writer = MinuteWriter(tempfile.mkdtemp(prefix="run-"))
+    batches = [spark.createDataFrame([silver_row(d, at + d) for d in range(50)], schemas.SILVER) for at in (0, 300)]
+    context, previous = spark.sparkContext, {
+        k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as it is inside a stream
+    group = uuid.uuid4().hex
+    context.setJobGroup(group, "two batches")
+    try:
+        for i, batch in enumerate(batches):
+            writer(batch, i)
+    finally:
+        context._jsc.clearJobGroup()
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+    context._jsc.sc().listenerBus().waitUntilEmpty(30_000)
+    status = context.statusTracker()
+    stages = {s for job in status.getJobIdsForGroup(group) for s in status.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for info in map(status.getStageInfo, stages) if info]
+    assert tasks and max(tasks) < 40
+    assert spark.read.parquet(writer.gold).count() == 50 and writer.open_windows(spark, 1).count() == 50
